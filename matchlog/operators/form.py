@@ -81,16 +81,17 @@ def latest_by_seq(rated: DataFrame, n: int, keys: Sequence[str] = ("team_id",))
 
 
 RECENT_COLUMNS = (
-    "team_id", "row_id", "recency", "date_str", "opponent", "home_or_away", "result", "p_win_pre", "p_win_pct",
+    "recency", "date_str", "opponent", "home_or_away", "result", "p_win_pre", "p_win_pct",
     "delta", "favored_loss", "underdog_win", "map", "score", "ot", "goals_for", "goals_against",
 )
 
 
-def recent_matches(recent: DataFrame, rated: bool = True) -> DataFrame:
+def recent_matches(recent: DataFrame, rated: bool = True, keys: Sequence[str] = ("team_id",),
+                   ids: Sequence[str] = ("row_id",)) -> DataFrame:
     """The recent-matches card: date text, probability shown and upset flags.
 
     With ``rated`` false the probability columns are null, the flags false,
-    and nothing is filled in.
+    and nothing is filled in. ``ids`` name the columns identifying a match.
     """
     if rated:
         p = F.col("p_win_pre")
@@ -108,7 +109,7 @@ def recent_matches(recent: DataFrame, rated: bool = True) -> DataFrame:
             "p_win_pre": F.lit(None).cast("double"), "p_win_pct": F.lit(None).cast("int"),
             "delta": F.lit(None).cast("double"), "favored_loss": F.lit(False), "underdog_win": F.lit(False),
         })
-    return out.withColumn("date_str", format_day(F.col("date"))).select(*RECENT_COLUMNS)
+    return out.withColumn("date_str", format_day(F.col("date"))).select(*keys, *ids, *RECENT_COLUMNS)
 
 
 def recent_form(recent_card: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
