@@ -27,22 +27,36 @@ def latest_forecasts(messages: DataFrame) -> DataFrame:
     return agg.select("row_id", "model", "_best.forecast_id", "_best.p_win", "_best.issued_at", "revisions")
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Fold new messages into a stored latest-forecast table.
+def latest_state(messages: DataFrame) -> DataFrame:
+    """Latest forecast per (row_id, model) plus the set of forecast_ids seen.
 
-    ``stored`` holds the latest-forecast columns; ``incoming`` raw messages.
-    A later issued_at (then a larger forecast_id) replaces the stored value.
-    ``revisions`` adds the incoming distinct forecast_ids not yet seen; the
-    caller keeps the ids of merged messages so replays are recognised.
+    Keeping the seen ids (a handful per match and model) makes merges
+    idempotent: merging the same messages again changes nothing.
     """
-    fresh = latest_forecasts(incoming)
-    both = stored.select(*LATEST_COLUMNS).unionByName(fresh.select(*LATEST_COLUMNS))
+    agg = messages.groupBy("row_id", "model").agg(
+        F.max(F.struct("issued_at", "forecast_id", "p_win")).alias("_best"),
+        F.collect_set("forecast_id").alias("seen_ids"),
+    )
+    return agg.select("row_id", "model", "_best.forecast_id", "_best.p_win", "_best.issued_at",
+                      F.size("seen_ids").cast("bigint").alias("revisions"), "seen_ids")
+
+
+def merge_latest_state(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Fold new messages into a stored latest-state table.
+
+    A later issued_at (then a larger forecast_id) replaces the stored value;
+    revisions count distinct forecast_ids over everything merged so far.
+    """
+    fresh = latest_state(incoming)
+    if stored is None:
+        return fresh
+    both = stored.select(*fresh.columns).unionByName(fresh)
     agg = both.groupBy("row_id", "model").agg(
         F.max(F.struct("issued_at", "forecast_id", "p_win")).alias("_best"),
-        F.sum("revisions").alias("revisions"),
+        F.array_distinct(F.flatten(F.collect_list("seen_ids"))).alias("seen_ids"),
     )
     return agg.select("row_id", "model", "_best.forecast_id", "_best.p_win", "_best.issued_at",
-                      F.col("revisions").cast("bigint").alias("revisions"))
+                      F.size("seen_ids").cast("bigint").alias("revisions"), "seen_ids")
 
 
 def clipped_probabilities(latest: DataFrame) -> DataFrame:

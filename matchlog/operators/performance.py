@@ -45,6 +45,16 @@ def win_loss_counts(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> Dat
     )
 
 
+def kpi_totals(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per log: games, wins, losses and goal sums (the additive part of the KPIs)."""
+    return clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.col("result") == "W").alias("wins"),
+        F.count_if(F.col("result") == "L").alias("losses"),
+        *_goal_sums(),
+    )
+
+
 def overall_kpis(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
     """Per log, the headline numbers.
 
@@ -52,12 +62,11 @@ def overall_kpis(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFr
     over all rows; rates are rounded half-even (win rate to 3 places as a
     fraction, goals per game and goal shares to 2).
     """
-    agg = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("games"),
-        F.count_if(F.col("result") == "W").alias("wins"),
-        F.count_if(F.col("result") == "L").alias("losses"),
-        *_goal_sums(),
-    )
+    return kpis_from_totals(kpi_totals(clean, keys), keys)
+
+
+def kpis_from_totals(agg: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """The headline numbers from additive totals (see ``kpi_totals``)."""
     return agg.select(
         *keys, "games", "wins", "losses", *GOAL_COLUMNS,
         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
