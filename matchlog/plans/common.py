@@ -57,3 +57,82 @@ def full_clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["LANDING_COLUMNS", "REQUIRED_COLUMNS", "clean_lines", "full_clean_log", "rated_lines", "raw_columns_for"]
+
+
+# Reference SQL (DuckDB) for the cleaned match log, used by tests to check
+# the jobs. The fragments below spell out each cleaning rule in SQL.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_strip(col: str) -> str:
+    return f"regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def sql_int(col: str) -> str:
+    s = sql_strip(col)
+    d = f"TRY_CAST({s} AS DECIMAL(38,18))"
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"AND {d} = floor({d}) AND {d} BETWEEN -9223372036854775808 AND 9223372036854775807 "
+        f"THEN CAST({d} AS BIGINT) END)"
+    )
+
+
+def sql_date(col: str) -> str:
+    s = sql_strip(col)
+    return (
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?)?') "
+        f"THEN try_strptime(replace({s}, 'T', ' '), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) END)"
+    )
+
+
+def sql_result(col: str) -> str:
+    s = f"upper({sql_strip(col)})"
+    return f"(CASE WHEN starts_with({s}, 'W') THEN 'W' WHEN starts_with({s}, 'L') THEN 'L' END)"
+
+
+def sql_ot(col: str) -> str:
+    s = f"upper({sql_strip(col)})"
+    return (f"(CASE WHEN {s} IN ('YES','Y','1','OT','O/T','T','TRUE') THEN true "
+            f"WHEN {s} IN ('NO','N','0','F','FALSE') THEN false END)")
+
+
+def sql_venue(col: str) -> str:
+    s = f"upper(substring({sql_strip(col)}, 1, 1))"
+    return f"(CASE WHEN {s} IN ('H','A') THEN {s} END)"
+
+
+def sql_phase(col: str) -> str:
+    s = f"upper({sql_strip(col)})"
+    return f"(CASE WHEN {s} IN ('SF','SEMIFINAL','SEMI-FINAL','FINAL','F') THEN 'Knockout' ELSE 'Group' END)"
+
+
+def sql_rnd(expr: str, places: int) -> str:
+    """Half-even rounding at ``places`` decimals, in DuckDB SQL."""
+    scale = 10**places
+    return f"(round_even(({expr}) * {scale}.0, 0) / {scale}.0)"
+
+
+CLEAN_LOG_SQL = f"""
+SELECT row_id, team_id, source_file, line_no, loaded_at,
+  {sql_date('date')} AS date,
+  {sql_int('tournament_no')} AS tournament_no,
+  round,
+  {sql_int('game_no')} AS game_no,
+  map, opponent,
+  {sql_venue('home_or_away')} AS home_or_away,
+  win_or_loss,
+  {sql_ot('ot')} AS ot,
+  score,
+  {sql_int('goals_for')} AS goals_for,
+  {sql_int('goals_against')} AS goals_against,
+  {sql_int('player_1_goals')} AS player_1_goals,
+  {sql_int('player_2_goals')} AS player_2_goals,
+  {sql_int('shots_for')} AS shots_for,
+  {sql_int('shots_against')} AS shots_against,
+  notes,
+  {sql_result('win_or_loss')} AS result,
+  {sql_int('goals_for')} - {sql_int('goals_against')} AS goal_diff,
+  {sql_phase('round')} AS phase
+FROM (SELECT DISTINCT * FROM match_rows)
+"""

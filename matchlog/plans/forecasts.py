@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators import forecasts as fc
-from matchlog.plans.common import clean_lines, rated_lines
+from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines, sql_rnd
 from matchlog.sources.tables import read_table
 
 
@@ -42,3 +42,44 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _messages(spark, tables_dir)
     clean = clean_lines(spark, tables_dir, ["row_id", "team_id", "result"])
     return fc.compare_models(fc.latest_forecasts(messages), clean, rated_lines(spark, tables_dir), messages)
+
+
+# Reference SQL (DuckDB) for the forecast jobs, used by tests.
+FORECAST_LATEST_SQL = """
+SELECT row_id, model, best.fid AS forecast_id, best.p AS p_win, best.ts AS issued_at, revisions FROM (
+  SELECT row_id, model,
+    arg_max({'fid': forecast_id, 'p': p_win, 'ts': issued_at}, (issued_at, forecast_id)) AS best,
+    count(DISTINCT forecast_id) AS revisions
+  FROM forecasts GROUP BY row_id, model
+)
+"""
+
+PROBABILITY_CLIP_SQL = f"""
+WITH l AS ({FORECAST_LATEST_SQL}),
+c AS (SELECT row_id, model, p_win,
+  least(1.0, greatest(0.0, CASE WHEN p_win IS NULL OR isnan(p_win) THEN 0.0 ELSE p_win END)) AS p_clipped FROM l)
+SELECT row_id, model, p_win, p_clipped, CAST(round_even(p_clipped * 100.0, 0) AS INTEGER) AS p_win_pct FROM c
+"""
+
+_FORECAST_PAIRS_SQL = f"""
+SELECT l.row_id, l.model, l.p_win AS p, CASE WHEN c.result = 'W' THEN 1.0 ELSE 0.0 END AS y
+FROM ({FORECAST_LATEST_SQL}) l JOIN ({CLEAN_LOG_SQL}) c ON l.row_id = c.row_id
+WHERE l.p_win IS NOT NULL AND NOT isnan(l.p_win)
+"""
+
+FORECAST_CALIBRATION_SQL = f"""
+SELECT model, count(*) AS n, {sql_rnd('avg((p - y) * (p - y))', 4)} AS brier,
+  count_if(p < 0 OR p > 1) AS out_of_range
+FROM ({_FORECAST_PAIRS_SQL}) GROUP BY model
+"""
+
+FORECAST_RELIABILITY_SQL = f"""
+WITH pr AS ({_FORECAST_PAIRS_SQL}),
+b AS (SELECT *, CASE WHEN p >= 0 AND p <= 1 THEN
+        (SELECT count(*) FROM range(1, 10) r(i) WHERE i / 10.0 < p) END AS bin_idx FROM pr),
+spine AS (SELECT DISTINCT model, i AS bin_idx FROM pr, range(0, 10) r(i)),
+agg AS (SELECT model, bin_idx, count(*) AS n, avg(p) AS mean_p, avg(y) AS emp_rate FROM b WHERE bin_idx IS NOT NULL GROUP BY model, bin_idx)
+SELECT s.model, CAST(s.bin_idx AS INTEGER) AS bin_idx, s.bin_idx / 10.0 AS lo, (s.bin_idx + 1) / 10.0 AS hi,
+  coalesce(a.n, 0) AS n, a.mean_p, a.emp_rate, a.emp_rate - a.mean_p AS gap
+FROM spine s LEFT JOIN agg a ON s.model = a.model AND s.bin_idx = a.bin_idx
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlog.operators import form
 from matchlog.operators.ordering import last_n
-from matchlog.plans.common import clean_lines, rated_lines
+from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines, sql_rnd
 
 CARD_COLUMNS = ["map", "score", "ot", "goals_for", "goals_against"]
 
@@ -78,3 +78,39 @@ def form_vs_expectation_by_tournament(spark: SparkSession, tables_dir: str) -> D
 def opponent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and opponent: head-to-head record, opponent rating and latest meeting."""
     return form.head_to_head(rated_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs that need no ratings, used by tests.
+_RECENT_WINDOW_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY date DESC NULLS FIRST, tournament_no DESC NULLS FIRST,
+                                                     game_no DESC NULLS FIRST, row_id DESC) AS recency,
+       count(*) OVER (PARTITION BY team_id) AS log_rows
+FROM ({CLEAN_LOG_SQL})
+"""
+
+LAST_N_MATCHES_SQL = f"""
+SELECT row_id, team_id, log_rows - recency + 1 AS seq, CAST(recency AS INTEGER) AS recency
+FROM ({_RECENT_WINDOW_SQL}) WHERE recency <= 10
+"""
+
+SCOUTING_SQL = f"""
+SELECT team_id, opponent, count(*) AS n, count(*) FILTER (WHERE result = 'W') AS wins,
+  {sql_rnd("count(*) FILTER (WHERE result = 'W') / count(*)", 3)} AS win_pct,
+  arg_min(result, recency) FILTER (WHERE result IS NOT NULL) AS last_result,
+  max(date) AS last_date
+FROM ({_RECENT_WINDOW_SQL}) WHERE recency <= 10
+GROUP BY team_id, opponent
+"""
+
+RANK_SCOUTING_SQL = f"""
+SELECT team_id, opponent, n, wins, win_pct,
+  CAST(row_number() OVER (PARTITION BY team_id ORDER BY n DESC, win_pct DESC, opponent COLLATE "binary" ASC NULLS LAST) AS INTEGER) AS rank
+FROM ({SCOUTING_SQL})
+"""
+
+RECENT_MATCHES_UNRATED_SQL = f"""
+SELECT team_id, row_id, CAST(recency AS INTEGER) AS recency, strftime(date, '%Y-%m-%d') AS date_str, opponent,
+  home_or_away, result, NULL::DOUBLE AS p_win_pre, NULL::INTEGER AS p_win_pct, NULL::DOUBLE AS delta,
+  false AS favored_loss, false AS underdog_win, map, score, ot, goals_for, goals_against
+FROM ({_RECENT_WINDOW_SQL}) WHERE recency <= 10
+"""

@@ -1,0 +1,51 @@
+"""Every job with reference SQL returns exactly what the SQL returns, on real and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from matchlog.plans import breakdowns, cleaning, form, forecasts, incremental
+from tests.conftest import assert_same_rows, duck_tables
+
+CASES = [
+    ("clean_match_log", cleaning.clean_match_log, cleaning.CLEAN_MATCH_LOG_SQL, ["row_id"]),
+    ("clean_result", cleaning.clean_result, cleaning.CLEAN_RESULT_SQL, ["row_id"]),
+    ("clean_integers", cleaning.clean_integers, cleaning.CLEAN_INTEGERS_SQL, ["row_id"]),
+    ("clean_overtime", cleaning.clean_overtime, cleaning.CLEAN_OVERTIME_SQL, ["row_id"]),
+    ("clean_date", cleaning.clean_date, cleaning.CLEAN_DATE_SQL, ["row_id"]),
+    ("clean_venue", cleaning.clean_venue, cleaning.CLEAN_VENUE_SQL, ["row_id"]),
+    ("goal_diff", cleaning.goal_diff, cleaning.GOAL_DIFF_SQL, ["row_id"]),
+    ("derive_phase", cleaning.derive_phase, cleaning.DERIVE_PHASE_SQL, ["row_id"]),
+    ("coercion_report", cleaning.coercion_report, cleaning.COERCION_REPORT_SQL, ["team_id", "column_name"]),
+    ("match_sequence", cleaning.match_sequence, cleaning.MATCH_SEQUENCE_SQL, ["row_id"]),
+    ("win_loss_counts", breakdowns.win_loss_counts, breakdowns.WIN_LOSS_COUNTS_SQL, ["team_id"]),
+    ("overall_kpis", breakdowns.overall_kpis, breakdowns.OVERALL_KPIS_SQL, ["team_id"]),
+    ("by_opponent", breakdowns.by_opponent, breakdowns.BY_OPPONENT_SQL, ["team_id", "opponent"]),
+    ("by_map", breakdowns.by_map, breakdowns.BY_MAP_SQL, ["team_id", "map"]),
+    ("by_tournament", breakdowns.by_tournament, breakdowns.BY_TOURNAMENT_SQL, ["team_id", "tournament_no"]),
+    ("by_phase", breakdowns.by_phase, breakdowns.BY_PHASE_SQL, ["team_id", "phase"]),
+    ("by_venue", breakdowns.by_venue, breakdowns.BY_VENUE_SQL, ["team_id", "venue"]),
+    ("by_tournament_phase", breakdowns.by_tournament_phase, breakdowns.BY_TOURNAMENT_PHASE_SQL,
+     ["team_id", "tournament_no", "phase"]),
+    ("rank_breakdowns", breakdowns.rank_breakdowns, breakdowns.RANK_BREAKDOWNS_SQL, ["team_id", "dimension", "key"]),
+    ("player_scoring", breakdowns.player_scoring, breakdowns.PLAYER_SCORING_SQL, ["team_id", "slot"]),
+    ("last_n_matches", form.last_n_matches, form.LAST_N_MATCHES_SQL, ["row_id"]),
+    ("scouting", form.scouting, form.SCOUTING_SQL, ["team_id", "opponent"]),
+    ("rank_scouting", form.rank_scouting, form.RANK_SCOUTING_SQL, ["team_id", "opponent"]),
+    ("recent_matches_unrated", form.recent_matches_unrated, form.RECENT_MATCHES_UNRATED_SQL, ["row_id"]),
+    ("forecast_latest", incremental.forecast_latest, forecasts.FORECAST_LATEST_SQL, ["row_id", "model"]),
+    ("probability_clip", forecasts.probability_clip, forecasts.PROBABILITY_CLIP_SQL, ["row_id", "model"]),
+    ("forecast_calibration", forecasts.forecast_calibration, forecasts.FORECAST_CALIBRATION_SQL, ["model"]),
+    ("forecast_reliability", forecasts.forecast_reliability, forecasts.FORECAST_RELIABILITY_SQL, ["model", "bin_idx"]),
+]
+
+TABLES = ["match_rows", "teams", "forecasts"]
+
+
+@pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_job_matches_sql(spark, request, which, name, job, sql, keys):
+    tables_dir = request.getfixturevalue(which)
+    expected = duck_tables(tables_dir, TABLES).execute(sql).df()
+    actual = job(spark, tables_dir).toPandas()
+    assert_same_rows(actual, expected, keys, columns=list(actual.columns))
