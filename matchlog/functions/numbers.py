@@ -41,3 +41,20 @@ def rnd(col: Column, places: int) -> Column:
 def safe_ratio(num: Column, den: Column, default: float = 0.0) -> Column:
     """``num / den`` as a double, or ``default`` when ``den`` is zero or null."""
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(default))
+
+
+def exact_mean_rounded(values: Column, places: int) -> Column:
+    """Aggregate: mean of ``values`` rounded half-even at ``places``, computed in decimal.
+
+    Double sums depend on the order rows are added, so a mean that lies
+    exactly on a rounding midpoint could round either way depending on
+    partitioning. Summing in DECIMAL(38,16) is exact for inputs with up
+    to 16 decimals, so the result is the same however the rows are split.
+    """
+    return F.bround(F.avg(values.cast("decimal(38,16)")), places).cast("double")
+
+
+def exact_squared_error(p: Column, y: Column) -> Column:
+    """``(p - y)^2`` in DECIMAL, exact for probabilities with up to 8 decimals."""
+    diff = (p - y).cast("decimal(18,8)")
+    return diff * diff

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlog.functions import rnd
+from matchlog.functions.numbers import exact_mean_rounded, exact_squared_error
 
 
 def forecast_pairs(rated: DataFrame, prob: str = "p_win_pre", keep: Sequence[str] = ("row_id", "team_id")) -> DataFrame:
@@ -136,15 +137,18 @@ def reliability_quantile(pairs: DataFrame, bins: int = 10, keys: Sequence[str] =
     Brier to 4.
     """
     keys = list(keys)
-    err = F.col("p") - F.col("y")
     hist = pairs.groupBy(*keys, "p").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_y"), F.sum(err * err).alias("_se"),
+        F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_y"),
+        F.sum(exact_squared_error(F.col("p"), F.col("y"))).alias("_se"),
     )
     edges = _quantile_edges(hist, bins, keys).filter(F.size("_edges") > 1)
-    scores = hist.groupBy(*keys).agg((F.sum("_se") / F.sum("_n")).alias("_brier"))
+    scores = hist.groupBy(*keys).agg(
+        F.bround(F.sum("_se") / F.sum("_n"), 4).cast("double").alias("_brier"))
     binned = hist.join(edges, keys).withColumn("bin_idx", _bins_from_edges(F.col("_edges"), F.col("p")))
     agg = binned.groupBy(*keys, "bin_idx").agg(
-        F.sum("_n").alias("n"), F.sum(F.col("p") * F.col("_n")).alias("_ps"), F.sum("_y").alias("_ys"),
+        F.sum("_n").alias("n"),
+        F.sum(F.col("p").cast("decimal(38,16)") * F.col("_n")).alias("_ps"),
+        F.sum("_y").alias("_ys"),
     )
     spine = edges.select(
         *keys, "_edges", F.posexplode(F.slice(F.col("_edges"), 1, F.size("_edges") - 1)).alias("bin_idx", "lo"),
@@ -153,9 +157,9 @@ def reliability_quantile(pairs: DataFrame, bins: int = 10, keys: Sequence[str] =
     return out.select(
         *keys, F.col("bin_idx").cast("int").alias("bin_idx"), "lo", "hi",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        rnd(F.col("_ps") / F.col("n"), 3).alias("p_mean"),
+        F.bround(F.col("_ps") / F.col("n"), 3).cast("double").alias("p_mean"),
         rnd(F.col("_ys") / F.col("n"), 3).alias("win_rate"),
-        rnd(F.col("_brier"), 4).alias("brier"),
+        F.col("_brier").alias("brier"),
     )
 
 
@@ -194,7 +198,10 @@ def calibration_summary(pairs: DataFrame, logs: DataFrame, bins: int = 10, keys:
     keys = list(keys)
     table = reliability_table(pairs, bins, keys)
     nonempty = table.groupBy(*keys).agg(F.count_if(F.col("n") > 0).alias("nonempty"))
-    scores = brier(pairs, keys)
+    scores = pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        exact_mean_rounded(exact_squared_error(F.col("p"), F.col("y")), 4).alias("brier"),
+    )
     return (
         logs.select(*keys).distinct()
         .join(scores, keys, "left")
@@ -202,7 +209,7 @@ def calibration_summary(pairs: DataFrame, logs: DataFrame, bins: int = 10, keys:
         .select(
             *keys,
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            F.when(F.col("n") > 0, rnd(F.col("brier"), 4)).alias("brier"),
+            F.when(F.col("n") > 0, F.col("brier")).alias("brier"),
             F.when(F.col("n") > 0, F.lit(bins)).cast("int").alias("bins_count"),
             F.coalesce(F.col("nonempty"), F.lit(0)).cast("bigint").alias("nonempty"),
         )

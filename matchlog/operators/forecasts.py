@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.functions import rnd
+from matchlog.functions.numbers import exact_mean_rounded, exact_squared_error
 from matchlog.operators.calibration import reliability_table
 from matchlog.operators.form import shown_probability, whole_percent
 
@@ -82,10 +82,9 @@ def scored_forecasts(latest: DataFrame, clean: DataFrame) -> DataFrame:
 
 def model_calibration(pairs: DataFrame) -> DataFrame:
     """Per model: pairs, Brier to 4 places and out-of-range probabilities."""
-    err = F.col("p") - F.col("y")
     return pairs.groupBy("model").agg(
         F.count(F.lit(1)).alias("n"),
-        rnd(F.avg(err * err), 4).alias("brier"),
+        exact_mean_rounded(exact_squared_error(F.col("p"), F.col("y")), 4).alias("brier"),
         F.count_if((F.col("p") < 0) | (F.col("p") > 1)).alias("out_of_range"),
     )
 
