@@ -69,7 +69,7 @@ WHERE l.p_win IS NOT NULL AND NOT isnan(l.p_win)
 
 FORECAST_CALIBRATION_SQL = f"""
 SELECT model, count(*) AS n,
-  CAST(round_even(avg(CAST(p - y AS DECIMAL(18,8)) * CAST(p - y AS DECIMAL(18,8))), 4) AS DOUBLE) AS brier,
+  CAST(round_even(avg(CAST(CAST(p - y AS DECIMAL(18,8)) AS DECIMAL(38,8)) * CAST(p - y AS DECIMAL(18,8))), 4) AS DOUBLE) AS brier,
   count_if(p < 0 OR p > 1) AS out_of_range
 FROM ({_FORECAST_PAIRS_SQL}) GROUP BY model
 """
