@@ -8,6 +8,10 @@ from matchlog.functions.text import strip
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Fast paths: plain integers, and integers with an all-zero fraction, short
+# enough to fit a 64-bit integer without any check.
+INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
+ZERO_FRACTION_TEXT = r"^[+-]?[0-9]{1,18}\.0*$"
 
 _INT64_MIN = -(2**63)
 _INT64_MAX = 2**63 - 1
@@ -19,13 +23,20 @@ def lenient_int(col: Column) -> Column:
     Stripped decimal text whose value is a whole number inside the signed
     64-bit range gives that number (``' 5 '``, ``'5.0'`` and ``'1e2'`` all
     work); anything else, such as ``'2.5'``, ``'5d'`` or ``'3+'``, is null.
-    The value goes through DECIMAL(38,18), which holds every 64-bit integer
-    exactly, so nothing is lost to floating point.
+    Plain integers and integers with a zero fraction are cast directly;
+    other decimal text goes through DECIMAL(38,18), which holds every 64-bit
+    integer exactly, so nothing is lost to floating point. Casts only see
+    text that matched its pattern, since a failing cast is slow.
     """
     s = strip(col)
     d = F.when(s.rlike(DECIMAL_TEXT), s).try_cast("decimal(38,18)")
     whole = (d == F.floor(d)) & (d >= F.lit(_INT64_MIN)) & (d <= F.lit(_INT64_MAX))
-    return F.when(whole, d.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    general = F.when(whole, d.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    return (
+        F.when(s.rlike(INTEGER_TEXT), s.cast("bigint"))
+        .when(s.rlike(ZERO_FRACTION_TEXT), F.substring_index(s, ".", 1).cast("bigint"))
+        .otherwise(general)
+    )
 
 
 def rnd(col: Column, places: int) -> Column:

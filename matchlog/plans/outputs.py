@@ -11,7 +11,7 @@ from matchlog.operators import performance as perf
 from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import match_sequence
-from matchlog.operators.ratings import RatingParams, rate_logs
+from matchlog.operators.ratings import RatingParams, rate_wide
 from matchlog.plans.common import clean_lines, rated_lines
 from matchlog.plans.summary import build_summary, report_rows
 from matchlog.schema import CLEAN_LOG_COLUMNS, RATED_LOG_COLUMNS, REQUIRED_COLUMNS
@@ -58,9 +58,17 @@ def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
     return spark.createDataFrame(written, "kind string, rows bigint")
 
 
-def _rated_full_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    extra = [c for c in CLEAN_LOG_COLUMNS if c not in ("row_id", "team_id")]
-    return rated_lines(spark, tables_dir, extra=extra).select(*RATED_LOG_COLUMNS)
+def rated_full_log(spark: SparkSession, tables_dir: str, params: RatingParams = RatingParams()) -> DataFrame:
+    """Every cleaned column plus the ratings, one row per distinct row_id.
+
+    Lines are hash-partitioned on row_id and de-duplicated there, so the
+    join that brings the ratings back needs no second shuffle of the wide
+    rows.
+    """
+    raw_cols = [c for c in CLEAN_LOG_COLUMNS if c not in ("result", "goal_diff", "phase")]
+    lines = read_table(spark, tables_dir, "match_rows").select(*raw_cols).repartition("row_id").distinct()
+    clean = normalize(lines).select(*CLEAN_LOG_COLUMNS)
+    return rate_wide(clean, params).select(*RATED_LOG_COLUMNS)
 
 
 def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -71,7 +79,7 @@ def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None =
     team is created, which would mean millions of small folders at scale.
     """
     path = out or f"{run_dir(spark, 'matches_table')}/matches"
-    return write_table(_rated_full_log(spark, tables_dir), path)
+    return write_table(rated_full_log(spark, tables_dir), path)
 
 
 def ratings_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -134,7 +142,7 @@ def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions(
     tiebreak = ("file_id", "line_no")
     if options.use_elo:
         params = RatingParams(options.k, options.base, options.home_adv, options.mov)
-        rated = rate_logs(clean, params, tiebreak=tiebreak, dedupe_key=None)
+        rated = rate_wide(clean, params, ids=tiebreak, tiebreak=tiebreak)
     else:
         rated = match_sequence(clean, tiebreak=tiebreak).withColumns({
             c: F.lit(None).cast("double") for c in ("elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post")})

@@ -23,36 +23,44 @@ _COMMIT_SCHEMA = "batch_id bigint, folder string, schema string"
 
 
 class CommittedTable:
-    """Versioned Parquet table at ``path`` with a commit log."""
+    """Versioned Parquet table at ``path`` with a commit log.
+
+    One writer at a time: the object remembers the commits it has read or
+    made; a restarted job builds a new object and reads the log again.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known = None
 
     def _commits(self):
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted(rows, key=lambda r: r["batch_id"])
+        """Commit records, read once per table object and extended by its own commits."""
+        if self._known is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._known = sorted(((r["batch_id"], r["folder"], r["schema"]) for r in rows), key=lambda r: r[0])
+        return self._known
 
     def committed(self, batch_id: int) -> bool:
         """Whether ``batch_id`` has been committed."""
-        return any(r["batch_id"] == batch_id for r in self._commits())
+        return any(r[0] == batch_id for r in self._commits())
 
     def last_batch(self) -> int | None:
         """The highest committed batch id, or None."""
         commits = self._commits()
-        return commits[-1]["batch_id"] if commits else None
+        return commits[-1][0] if commits else None
 
     def current(self) -> DataFrame | None:
         """The latest committed version, or None before the first commit."""
         commits = self._commits()
         if not commits:
             return None
-        last = commits[-1]
-        schema = T.StructType.fromJson(json.loads(last["schema"]))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{last['folder']}")
+        _, folder, schema_json = commits[-1]
+        schema = T.StructType.fromJson(json.loads(schema_json))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
 
     def commit(self, batch_id: int, version: DataFrame) -> DataFrame:
         """Write ``version`` as batch ``batch_id`` and publish it; returns it as read back."""
@@ -60,4 +68,6 @@ class CommittedTable:
         version.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         record = self.spark.createDataFrame([(batch_id, folder, version.schema.json())], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        self._commits().append((batch_id, folder, version.schema.json()))
+        self._known.sort(key=lambda r: r[0])
         return self.spark.read.schema(version.schema).parquet(f"{self.path}/{folder}")
