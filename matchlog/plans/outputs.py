@@ -21,6 +21,10 @@ from matchlog.sources.tables import read_table
 
 RATINGS_CSV_SCHEMA = "team_id bigint, entity string, is_focal boolean, rating double"
 
+# CSV options for text that must survive a round trip: Spark trims leading
+# and trailing spaces on write unless told not to.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing whatever the folder held, and read it back."""
@@ -40,8 +44,8 @@ def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
     ordered = finals.select("team_id", "entity", "is_focal", "rating").orderBy(
         F.col("team_id").asc(), F.col("rating").desc(), F.col("is_focal").desc(), F.col("entity").asc_nulls_first(),
     )
-    ordered.write.mode("overwrite").option("header", True).csv(path)
-    return finals.sparkSession.read.option("header", True).schema(RATINGS_CSV_SCHEMA).csv(path)
+    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    return finals.sparkSession.read.options(**CSV_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
 
 
 def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -51,8 +55,8 @@ def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
         if df.isEmpty():
             continue
         path = f"{folder}/{kind}"
-        df.write.mode("overwrite").option("header", True).csv(path)
-        rows = df.sparkSession.read.option("header", True).csv(path).count()
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        rows = df.sparkSession.read.options(**CSV_OPTIONS).csv(path).count()
         written.append((kind, rows))
     spark = next(iter(outputs.values())).sparkSession
     return spark.createDataFrame(written, "kind string, rows bigint")

@@ -33,6 +33,11 @@ def _unquote(field: Column) -> Column:
         .otherwise(field)
 
 
+def field_count(line: Column) -> Column:
+    """Number of fields on a CSV line."""
+    return F.size(split_fields(line))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of strings.
 
