@@ -193,16 +193,21 @@ def final_ratings(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataF
     """Per log, the final rating of the focal team and of every opponent entity.
 
     The focal team (``is_focal``, entity null) takes the last ``elo_post``;
-    each opponent takes its rating after its last row. Partial aggregates
-    with ``max_by`` keep the shuffle small even for a very large log.
+    each opponent takes its rating after its last row. One partial
+    aggregate per (log, opponent) also keeps the focal rating at that
+    opponent's last row; a second, small aggregate picks the latest of those
+    per log. Both outputs come from the same shuffle, so the walk runs once.
     """
     keys = list(keys)
-    focal = rated.groupBy(*keys).agg(F.max_by("elo_post", "seq").alias("rating")).select(
-        *keys, F.lit(None).cast("string").alias("entity"), F.lit(True).alias("is_focal"), "rating"
+    per_opponent = rated.groupBy(*keys, "opponent").agg(
+        F.max_by("opp_elo_post", "seq").alias("rating"),
+        F.max("seq").alias("_last_seq"),
+        F.max_by("elo_post", "seq").alias("_focal_then"),
     )
-    others = rated.groupBy(*keys, "opponent").agg(F.max_by("opp_elo_post", "seq").alias("rating")).select(
-        *keys, F.col("opponent").alias("entity"), F.lit(False).alias("is_focal"), "rating"
+    focal = per_opponent.groupBy(*keys).agg(F.max_by("_focal_then", "_last_seq").alias("rating")).select(
+        *keys, F.lit(None).cast("string").alias("entity"), F.lit(True).alias("is_focal"), "rating"
     )
+    others = per_opponent.select(*keys, F.col("opponent").alias("entity"), F.lit(False).alias("is_focal"), "rating")
     return focal.unionByName(others)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlog.operators import calibration as cal
 from matchlog.plans.common import clean_lines, rated_lines
+from matchlog.session import materialize
 
 
 def _pairs(spark, tables_dir):
@@ -41,7 +42,7 @@ def reliability_quantile(spark: SparkSession, tables_dir: str, bins: int = 10) -
 def calibration_summary(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
     """Per team: scored matches, Brier to 4 places, bin count and non-empty bins."""
     logs = clean_lines(spark, tables_dir, ["row_id", "team_id"])
-    return cal.calibration_summary(_pairs(spark, tables_dir), logs, bins)
+    return cal.calibration_summary(materialize(_pairs(spark, tables_dir)), logs, bins)
 
 
 def approx_reliability_quantile(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:

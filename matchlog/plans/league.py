@@ -10,16 +10,17 @@ from matchlog.operators import performance as perf
 from matchlog.operators import ratings as elo
 from matchlog.operators.ordering import position_in_order
 from matchlog.plans.common import rated_lines
+from matchlog.session import materialize
 from matchlog.sources.tables import read_table
 
 
 def team_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team ranked by current rating, overall and within its league, with record and Brier.
 
-    All inputs come from one rating walk. The two rankings are computed by
+    All inputs come from one rating walk, checkpointed once. The two rankings are computed by
     range-partitioned numbering, so no single task ever holds all teams.
     """
-    rated = rated_lines(spark, tables_dir, extra=["goals_for", "goals_against", "player_1_goals", "player_2_goals"])
+    rated = materialize(rated_lines(spark, tables_dir, extra=["goals_for", "goals_against", "player_1_goals", "player_2_goals"]))
     kpis = perf.overall_kpis(rated).select("team_id", "games", "wins", "win_pct")
     current = elo.current_rating(rated).select("team_id", "current_rating")
     pairs = cal.forecast_pairs(rated)

@@ -8,6 +8,7 @@ from matchlog.operators import ratings as elo
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
 from matchlog.plans.common import rated_lines
+from matchlog.session import materialize
 from matchlog.sources.tables import read_table
 
 
@@ -43,7 +44,7 @@ def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matchup_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and opponent met, the chance of winning a next match by venue."""
-    return elo.matchup_probabilities(elo.final_ratings(rated_lines(spark, tables_dir)))
+    return elo.matchup_probabilities(materialize(elo.final_ratings(rated_lines(spark, tables_dir))))
 
 
 def elo_home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from matchlog.operators import performance as perf
 from matchlog.operators import ratings as elo
 from matchlog.operators import report
 from matchlog.plans.common import rated_lines
+from matchlog.session import materialize
 
 SUMMARY_INPUTS = ["map", "score", "ot", "goals_for", "goals_against", "player_1_goals", "player_2_goals", "phase"]
 
@@ -106,7 +107,7 @@ def report_rows(parts: dict[str, DataFrame], keys: Sequence[str] = ("team_id",))
 
 
 def _rated(spark, tables_dir):
-    return rated_lines(spark, tables_dir, extra=SUMMARY_INPUTS)
+    return materialize(rated_lines(spark, tables_dir, extra=SUMMARY_INPUTS))
 
 
 def match_summary_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,3 +54,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where several consumers read an expensive result (such as the
+    rating walk), so the work runs once. The checkpoint goes to the
+    session's shared checkpoint folder, so lost executors do not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
