@@ -77,26 +77,67 @@ def kpis_from_totals(agg: DataFrame, keys: Sequence[str] = ("team_id",)) -> Data
     )
 
 
-def breakdown(clean: DataFrame, dims: Sequence[str], keys: Sequence[str] = ("team_id",)) -> DataFrame:
-    """Results and goals per log and group of ``dims``.
-
-    ``games`` counts rows that have a result; goal sums cover every row of
-    the group; ``win_pct`` is rounded to 3 places, goal shares to 1.
-    """
-    group = [*keys, *dims]
-    agg = clean.groupBy(*group).agg(
+def _breakdown_measures() -> list[Column]:
+    return [
         F.count(F.col("result")).alias("games"),
         F.count_if(F.col("result") == "W").alias("wins"),
         F.count_if(F.col("result") == "L").alias("losses"),
         *_goal_sums(),
-    )
-    return agg.select(
+    ]
+
+
+def _breakdown_rates(group: Sequence[str]) -> list:
+    return [
         *group, "games", "wins", "losses", *GOAL_COLUMNS,
         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
         rnd(safe_ratio(F.col("wins"), F.col("games")), 3).alias("win_pct"),
         _share("player_1_goals", 1).alias("p1_goal_pct"),
         _share("player_2_goals", 1).alias("p2_goal_pct"),
-    )
+    ]
+
+
+def breakdown(clean: DataFrame, dims: Sequence[str], keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Results and goals per log and group of ``dims``.
+
+    ``games`` counts rows that have a result; goal sums cover every row of
+    the group; ``win_pct`` is rounded to 3 places, goal shares to 1.
+    """
+    group = [*keys, *dims]
+    return clean.groupBy(*group).agg(*_breakdown_measures()).select(*_breakdown_rates(group))
+
+
+# The five display breakdowns: dimension name, the grouping column, and
+# whether rows with a null key are left out.
+DISPLAY_DIMENSIONS = (
+    ("opponent", "opponent", True),
+    ("map", "map", True),
+    ("tournament", "tournament_no", True),
+    ("phase", "phase", False),
+    ("venue", "venue", False),
+)
+
+
+def breakdowns_one_pass(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> dict[str, DataFrame]:
+    """The five display breakdowns from one scan and one aggregate.
+
+    Grouping sets expand each row once per dimension before the map-side
+    partial aggregate, so the log is read and shuffled once instead of five
+    times; ``grouping_id`` tells the dimensions apart (a real null key
+    cannot be confused with an aggregated-away column).
+    """
+    keys = list(keys)
+    cols = [c for _, c, _ in DISPLAY_DIMENSIONS]
+    with_venue = clean.withColumn("venue", F.coalesce(F.col("home_or_away"), F.lit("Unknown")))
+    sets = [[*keys, c] for c in cols]
+    agg = with_venue.groupingSets(sets, *keys, *cols).agg(*_breakdown_measures(), F.grouping_id().alias("_gid"))
+    out = {}
+    for i, (name, col, drop_null) in enumerate(DISPLAY_DIMENSIONS):
+        gid = sum(1 << (len(cols) - 1 - j) for j in range(len(cols)) if j != i)
+        part = agg.filter(F.col("_gid") == F.lit(gid))
+        if drop_null:
+            part = part.filter(F.col(col).isNotNull())
+        out[name] = part.select(*_breakdown_rates([*keys, col]))
+    return out
 
 
 def by_opponent(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:

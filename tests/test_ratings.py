@@ -114,13 +114,62 @@ def test_upsets(spark, tables, expected):
 
 def test_parameter_sweep_and_fit(spark, tables_small):
     clean = bf.clean_log(tables_small)
-    params = read_table(spark, tables_small, "rating_params").toPandas().sort_values("param_id").head(6)
+    params = read_table(spark, tables_small, "rating_params").toPandas().sort_values("param_id")
+    assert set(params["mov"]) == {"none", "simple"}
     scores = bf.sweep(clean, params)
     totals = scores.groupby("param_id").agg(n=("n", "sum"), sse=("sse", "sum")).reset_index()
     totals["brier"] = totals["sse"] / totals["n"]
     got = ratings.elo_parameter_sweep(spark, tables_small).toPandas()
-    got = got[got["param_id"].isin(params["param_id"])]
     assert_same_rows(got, totals[["param_id", "n", "brier"]], ["param_id"])
+    scores["brier"] = scores["sse"] / scores["n"]
+    fits = []
+    for team, g in scores[scores["n"] > 0].groupby("team_id"):
+        best = g["brier"].min()
+        pick = g[g["brier"] <= best + 1e-12].sort_values("param_id").iloc[0]
+        setting = params.set_index("param_id").loc[pick["param_id"]]
+        fits.append({"team_id": team, "param_id": pick["param_id"], "k": setting["k"], "home_adv": setting["home_adv"],
+                     "mov": setting["mov"], "n": pick["n"], "brier": pick["brier"]})
+    assert_same_rows(ratings.elo_parameter_fit(spark, tables_small).toPandas(), pd.DataFrame(fits), ["team_id"])
+
+
+def test_head_to_head_and_expectation(spark, tables, expected):
+    clean, rated, _ = expected
+    rated = rated.merge(clean[["row_id", "date"]].rename(columns={"date": "d"}), on="row_id")
+    rows, exp_rows = [], []
+    for (team, opp), g in rated[rated["opponent"].notna()].groupby(["team_id", "opponent"]):
+        g = g.sort_values("seq")
+        res = g[g["result"].notna()]
+        wins, losses = (g["result"] == "W").sum(), (g["result"] == "L").sum()
+        rows.append({"team_id": team, "opponent": opp, "meetings": len(g), "games": len(res), "wins": wins,
+                     "losses": losses, "win_pct": bf.rnd(wins / len(res), 3) if len(res) else 0.0,
+                     "opponent_rating": g["opp_elo_post"].iloc[-1],
+                     "last_date": g["d"].max() if g["d"].notna().any() else None,
+                     "last_result": res["result"].iloc[-1] if len(res) else None})
+    assert_same_rows(form.opponent_report(spark, tables).toPandas(), pd.DataFrame(rows), ["team_id", "opponent"])
+    for (team, tn), g in rated[rated["tournament_no"].notna()].groupby(["team_id", "tournament_no"]):
+        wins = int((g["result"] == "W").sum())
+        exp = float(np.rint(g["p_win_pre"] * 1000).sum() / 1000)
+        exp_rows.append({"team_id": team, "tournament_no": int(tn), "games": len(g), "wins": wins,
+                         "exp_wins": exp, "over_under": wins - exp})
+    assert_same_rows(form.form_vs_expectation_by_tournament(spark, tables).toPandas(), pd.DataFrame(exp_rows),
+                     ["team_id", "tournament_no"])
+
+
+def test_approximate_quantile_bins(spark, tables, expected):
+    _, rated, _ = expected
+    ps = np.sort(rated["p_win_pre"].to_numpy())
+    n = len(ps)
+    bins = calibration.approx_reliability_quantile(spark, tables).toPandas().sort_values("bin_idx")
+    assert bins["n"].sum() == n
+    assert bins["lo"].iloc[0] == ps.min() and bins["hi"].iloc[-1] == ps.max()
+    for v in bins["hi"].iloc[:-1]:
+        below, upto = (ps < v).sum(), (ps <= v).sum()
+        assert any(below - 0.001 * n <= j * n / 10 <= upto + 0.001 * n for j in range(1, 10))
+    for r in bins.itertuples():
+        sel = rated[(rated["p_win_pre"] > r.lo) & (rated["p_win_pre"] <= r.hi)] if r.bin_idx > 0 else \
+            rated[(rated["p_win_pre"] >= r.lo) & (rated["p_win_pre"] <= r.hi)]
+        assert len(sel) == r.n
+
 
 
 def test_leaderboard_ranks(spark, tables):
