@@ -11,7 +11,7 @@ from matchlog.operators import performance as perf
 from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import match_sequence
-from matchlog.operators.ratings import RatingParams, rate_wide
+from matchlog.operators.ratings import RatingParams, rate_logs, rate_wide
 from matchlog.plans.common import clean_lines, rated_lines
 from matchlog.plans.summary import build_summary, report_rows
 from matchlog.schema import CLEAN_LOG_COLUMNS, RATED_LOG_COLUMNS, REQUIRED_COLUMNS
@@ -146,13 +146,15 @@ def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions(
     tiebreak = ("file_id", "line_no")
     if options.use_elo:
         params = RatingParams(options.k, options.base, options.home_adv, options.mov)
-        rated = rate_wide(clean, params, ids=tiebreak, tiebreak=tiebreak)
+        # The cleaned rows come from parsing file text, which is costly to
+        # repeat, so they pass through the fold instead of being joined back.
+        rated = rate_logs(clean, params, tiebreak=tiebreak, dedupe_key=None)
     else:
         rated = match_sequence(clean, tiebreak=tiebreak).withColumns({
             c: F.lit(None).cast("double") for c in ("elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post")})
-    stored = write_table(rated, f"{out}/matches_full")
-    matches = stored.select(*JOB_COLUMNS)
-    matches.write.mode("overwrite").parquet(f"{out}/matches")
+    # The written table keeps the opponent ratings too, so the final ratings
+    # and summaries read it instead of walking the logs again.
+    stored = write_table(rated, f"{out}/matches")
 
     paths = {"rejected": f"{out}/rejected", "matches": f"{out}/matches"}
     if options.use_elo:
@@ -176,4 +178,4 @@ def match_report_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     folder = out or run_dir(spark, "match_report")
     files = read_table(spark, tables_dir, "log_files").select("file_id", "team_id", "content")
     paths = run_report_job(files, folder, options)
-    return spark.read.parquet(paths["matches"])
+    return spark.read.parquet(paths["matches"]).select(*JOB_COLUMNS)

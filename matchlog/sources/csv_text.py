@@ -43,9 +43,11 @@ def split_fields(line: Column) -> Column:
 
     Separators are commas outside double quotes; quoted fields lose their
     quotes and doubled quotes inside become one. Text is otherwise kept
-    verbatim, spaces included.
+    verbatim, spaces included. Lines without any quote, the common case, are
+    split on plain commas; only quoted lines pay for the quote-aware pattern.
     """
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    quoted = F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
 def headers(files: DataFrame) -> DataFrame:
