@@ -58,10 +58,14 @@ FOLD_FIELDS = (
     ("opp_elo_post", T.DoubleType()),
 )
 
-_HELPERS = ("_h", "_y", "_margin")
+_HELPERS = ("_h", "_y", "_margin", "_seed_kind", "_seed_rating", "_seed_seq", "_seed_first")
 
+# Seed rows resume a walk part-way: 'focal' sets the focal rating and the
+# number of rows already walked, 'opponent' sets one opponent's rating.
+SEED_COLUMNS = ("_seed_kind", "_seed_rating", "_seed_seq")
 
-def _fold_batches(keys, dedupe_key, params: RatingParams, out_names):
+
+def _fold_batches(keys, dedupe_key, params: RatingParams, out_names, seeded: bool = False):
     """Build the per-partition fold. Self-contained: workers need only pyarrow."""
     k, base, home_adv, simple = params.k, params.base, params.home_adv, params.mov == "simple"
 
@@ -86,6 +90,9 @@ def _fold_batches(keys, dedupe_key, params: RatingParams, out_names):
             hs = batch.column("_h").to_pylist()
             ys = batch.column("_y").to_pylist()
             margins = batch.column("_margin").to_pylist() if simple else None
+            kinds = batch.column("_seed_kind").to_pylist() if seeded else None
+            seed_ratings = batch.column("_seed_rating").to_pylist() if seeded else None
+            seed_seqs = batch.column("_seed_seq").to_pylist() if seeded else None
             keep = [True] * n
             o_seq = [0] * n
             o_pre = [0.0] * n
@@ -101,6 +108,14 @@ def _fold_batches(keys, dedupe_key, params: RatingParams, out_names):
                     opponents = {}
                     seq = 0
                     last_id = object()
+                if kinds is not None and kinds[i] is not None:
+                    keep[i] = False
+                    if kinds[i] == "focal":
+                        rating = seed_ratings[i]
+                        seq = seed_seqs[i]
+                    else:
+                        opponents[opps[i]] = seed_ratings[i]
+                    continue
                 if ids is not None:
                     rid = ids[i]
                     if rid == last_id:
@@ -149,6 +164,7 @@ def rate_logs(
     keys: Sequence[str] = ("team_id",),
     tiebreak: Sequence[str] = ("row_id",),
     dedupe_key: str | None = "row_id",
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Walk every log in match order and attach its ratings.
 
@@ -162,6 +178,10 @@ def rate_logs(
     Opponents are told apart by exact text; all null opponents share one
     entity. With ``dedupe_key``, repeated rows with the same key (identical
     copies, adjacent after the sort) are rated once.
+
+    ``seeds`` resumes walks part-way: rows of (keys, ``_seed_kind``,
+    ``opponent``, ``_seed_rating``, ``_seed_seq``) sort ahead of their log's
+    matches and set the state the walk starts from (see ``SEED_COLUMNS``).
     """
     keys = list(keys)
     margin = (
@@ -178,8 +198,17 @@ def rate_logs(
         [f for f in prepared.schema.fields if f.name not in _HELPERS]
         + [T.StructField(name, dtype, False) for name, dtype in FOLD_FIELDS]
     )
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*[F.col(k) for k in keys], *match_order(tiebreak))
-    return ordered.mapInArrow(_fold_batches(keys, dedupe_key, params, out_names), schema)
+    order = [F.col(k) for k in keys]
+    if seeds is not None:
+        seed_rows = seeds.select(
+            *keys, "opponent", F.col("_seed_kind").cast("string"), F.col("_seed_rating").cast("double"),
+            F.col("_seed_seq").cast("bigint"), F.lit(0).alias("_seed_first"),
+        )
+        prepared = prepared.withColumn("_seed_first", F.lit(1)).unionByName(seed_rows, allowMissingColumns=True)
+        order.append(F.col("_seed_first").asc())
+    ordered = prepared.repartition(*keys).sortWithinPartitions(*order, *match_order(tiebreak))
+    fold = _fold_batches(keys, dedupe_key, params, out_names, seeded=seeds is not None)
+    return ordered.mapInArrow(fold, schema)
 
 
 def elo_columns(rated: DataFrame) -> DataFrame:

@@ -124,3 +124,44 @@ def test_report_job_over_made_up_files(spark):
     assert len(ratings_back) == 3
     report = spark.read.parquet(paths["report"])
     assert report.filter("section = 'kpis' AND label = 'Record'").first()["value"] == "1-1"
+
+
+def _lines(spark, rows):
+    cols = ("row_id", "team_id", "source_file", "line_no", "loaded_at", "date", "tournament_no", "round", "game_no",
+            "map", "opponent", "home_or_away", "win_or_loss", "ot", "score", "goals_for", "goals_against",
+            "player_1_goals", "player_2_goals", "shots_for", "shots_against", "notes")
+    import datetime as dt
+
+    full = []
+    for row_id, team, day, opp, venue, res, landed in rows:
+        full.append((row_id, team, "made-up.csv", row_id, dt.datetime(2025, 1, landed), f"2025-01-{day:02d}", "1",
+                     "Group", str(day), "Dome", opp, venue, res, "no", "1-0", "1", "0", "1", "0", "3", "2", None))
+    schema = ", ".join(f"{c} {'bigint' if c in ('row_id', 'team_id', 'line_no') else 'timestamp' if c == 'loaded_at' else 'string'}"
+                       for c in cols)
+    return spark.createDataFrame(full, schema)
+
+
+def test_late_line_moves_only_later_ratings_of_its_log(spark):
+    # Made-up logs: team 1 plays on days 1, 3 and 5; team 2 on days 2 and 4.
+    first = [(1, 1, 1, "A", "H", "W", 1), (2, 1, 3, "B", "A", "L", 1), (3, 1, 5, "A", "H", "W", 1),
+             (4, 2, 2, "C", None, "W", 1), (5, 2, 4, "C", "A", "W", 1)]
+    # A line for team 1 dated day 2 lands late, with a copy of an already stored line.
+    late = [(6, 1, 2, "B", "H", "L", 9), (2, 1, 3, "B", "A", "L", 1)]
+    table = CommittedTable(spark, f"{fresh_dir()}/rated")
+    before = {r["row_id"]: r for r in update_ratings(table, 0, _lines(spark, first)).collect()}
+    after = {r["row_id"]: r for r in update_ratings(table, 1, _lines(spark, late)).collect()}
+    assert sorted(after) == [1, 2, 3, 4, 5, 6]
+    assert [after[i]["seq"] for i in (1, 6, 2, 3)] == [1, 2, 3, 4]
+    assert after[1]["elo_post"] == before[1]["elo_post"]
+    assert after[2]["elo_pre"] != before[2]["elo_pre"]
+    for i in (4, 5):
+        assert after[i].asDict() == before[i].asDict()
+    from tests import brute_force as bf
+
+    lines = _lines(spark, first + late)
+    from matchlog.operators.clean import normalize
+
+    clean = normalize(lines.distinct()).toPandas()
+    walked = bf.walk(clean).set_index("row_id")
+    for i, r in after.items():
+        assert r["elo_post"] == walked.loc[i, "elo_post"] and r["p_win_pre"] == walked.loc[i, "p_win_pre"]
