@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlog.functions import rnd
 from matchlog.functions.numbers import exact_mean_rounded, exact_squared_error
+from matchlog.session import materialize
 
 
 def forecast_pairs(rated: DataFrame, prob: str = "p_win_pre", keep: Sequence[str] = ("row_id", "team_id")) -> DataFrame:
@@ -132,15 +133,16 @@ def reliability_quantile(pairs: DataFrame, bins: int = 10, keys: Sequence[str] =
     Edges are linearly interpolated quantiles at j/bins, duplicates kept
     once; a group whose ``p`` is constant gets no rows. The pairs are first
     reduced to a histogram of distinct (group, p) values with partial
-    aggregation, and everything else runs on that histogram, so no group's
-    raw rows are gathered in one place. Means are rounded to 3 places and
-    Brier to 4.
+    aggregation and checkpointed (it has at most one row per group and
+    distinct probability), and everything else runs on that histogram, so
+    no group's raw rows are gathered in one place and the pairs are computed
+    once. Means are rounded to 3 places and Brier to 4.
     """
     keys = list(keys)
-    hist = pairs.groupBy(*keys, "p").agg(
+    hist = materialize(pairs.groupBy(*keys, "p").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_y"),
         F.sum(exact_squared_error(F.col("p"), F.col("y"))).alias("_se"),
-    )
+    ))
     edges = _quantile_edges(hist, bins, keys).filter(F.size("_edges") > 1)
     scores = hist.groupBy(*keys).agg(
         F.bround(F.sum("_se") / F.sum("_n"), 4).cast("double").alias("_brier"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators import forecasts as fc
-from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines, sql_rnd
+from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines
 from matchlog.sources.tables import read_table
 
 
