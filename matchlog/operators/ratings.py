@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlog.functions import rnd
+from matchlog.functions.elo import expected_score
 from matchlog.operators.ordering import match_order
 
 MARGIN_MODES = ("none", "simple")
@@ -278,7 +279,7 @@ def home_advantage(rated: DataFrame, home_adv: float = 50.0) -> DataFrame:
 
 def win_probability(rating: str, opponent_rating: str, offset: float):
     """Column: focal win probability for a rating pair and a venue offset."""
-    return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (F.col(opponent_rating) - F.col(rating) - F.lit(float(offset))) / 400.0))
+    return expected_score(F.col(rating) + F.lit(float(offset)), F.col(opponent_rating))
 
 
 def matchup_probabilities(finals: DataFrame, home_adv: float = 50.0, keys: Sequence[str] = ("team_id",)) -> DataFrame:
@@ -321,3 +322,45 @@ def rate_wide(
     narrow = clean.select(*dict.fromkeys(needed))
     walked = rate_logs(narrow, params, keys, tiebreak, dedupe_key=None).select(*ids, *RATING_OUTPUTS)
     return clean.join(walked, ids)
+
+
+def strength_of_schedule(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per log: how strong the opponents were, judged by their ratings before each match.
+
+    ``mean_opponent_rating`` averages the opponent's pre-match rating over
+    all rows; ``tougher_matches`` counts rows where the opponent was rated
+    above the team before the match, ``tougher_games`` those with a result,
+    ``tougher_wins`` the wins among them and ``tougher_win_pct`` their rate
+    (3 places, null without such games). One partial aggregate per log.
+    """
+    tougher = F.col("opp_elo_pre") > F.col("elo_pre")
+    agg = rated.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("opp_elo_pre").alias("mean_opponent_rating"),
+        F.count_if(tougher).alias("tougher_matches"),
+        F.count_if(tougher & F.col("result").isNotNull()).alias("tougher_games"),
+        F.count_if(tougher & (F.col("result") == "W")).alias("tougher_wins"),
+    )
+    return agg.withColumn(
+        "tougher_win_pct",
+        F.when(F.col("tougher_games") > 0, rnd(F.col("tougher_wins") / F.col("tougher_games"), 3)),
+    )
+
+
+def rating_volatility(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per log: how much the team's rating moves on its rated (W or L) matches.
+
+    ``rated_games`` counts them; ``mean_abs_change`` is the mean absolute
+    rating change, ``stddev_change`` the sample standard deviation of the
+    signed change (null below two games), ``max_gain`` and ``max_drop`` the
+    largest rise and fall (``max_drop`` as a positive number, 0 if none).
+    """
+    change = F.col("elo_post") - F.col("elo_pre")
+    moved = rated.filter(F.col("result").isin("W", "L"))
+    return moved.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rated_games"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.stddev_samp(change).alias("stddev_change"),
+        F.greatest(F.max(change), F.lit(0.0)).alias("max_gain"),
+        F.greatest(-F.min(change), F.lit(0.0)).alias("max_drop"),
+    )

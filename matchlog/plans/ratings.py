@@ -68,3 +68,13 @@ def elo_parameter_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team, the rating parameter set whose probabilities fit its results best."""
     lines, params = _sweep_inputs(spark, tables_dir)
     return fit_per_log(lines, params)
+
+
+def strength_of_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, the strength of the opponents it met and its record against higher-rated ones."""
+    return elo.strength_of_schedule(rated_lines(spark, tables_dir))
+
+
+def rating_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team, how much its rating moves per rated match."""
+    return elo.rating_volatility(rated_lines(spark, tables_dir))

@@ -83,3 +83,14 @@ def test_csv_fields(spark, line, fields):
     row = df.select(split_fields(F.col("v")).alias("f"), field_count(F.col("v")).alias("n")).first()
     assert row["f"] == fields
     assert row["n"] == len(fields)
+
+
+def test_elo_expressions(spark):
+    from matchlog.functions.elo import elo_update, expected_score
+
+    df = spark.createDataFrame([(1500.0, 1500.0, 1.0), (1600.0, 1500.0, 0.5)], "a double, b double, s double")
+    rows = df.select(expected_score(F.col("a"), F.col("b")).alias("e"),
+                     elo_update(F.col("a"), F.col("b"), F.col("s")).alias("u")).collect()
+    assert rows[0]["e"] == 0.5 and rows[0]["u"]["rating_a"] == 1510.0 and rows[0]["u"]["rating_b"] == 1490.0
+    assert round(rows[1]["e"], 3) == 0.64
+    assert abs(rows[1]["u"]["rating_a"] + rows[1]["u"]["rating_b"] - 3100.0) < 1e-9

@@ -165,3 +165,14 @@ def test_late_line_moves_only_later_ratings_of_its_log(spark):
     walked = bf.walk(clean).set_index("row_id")
     for i, r in after.items():
         assert r["elo_post"] == walked.loc[i, "elo_post"] and r["p_win_pre"] == walked.loc[i, "p_win_pre"]
+
+
+def test_report_job_with_ratings_off(spark):
+    files = spark.createDataFrame([(1, 10, GOOD)], "file_id bigint, team_id bigint, content string")
+    paths = outputs.run_report_job(files, fresh_dir(), outputs.JobOptions(use_elo=False))
+    matches = spark.read.parquet(paths["matches"]).orderBy("seq").collect()
+    assert [r["seq"] for r in matches] == [1, 2]
+    assert all(r["p_win_pre"] is None and r["elo_pre"] is None for r in matches)
+    assert "ratings" not in paths
+    recent = spark.read.parquet(paths["report"]).filter("section = 'recent'").collect()
+    assert len(recent) == 2 and all("p " not in r["value"] for r in recent)

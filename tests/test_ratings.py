@@ -179,3 +179,25 @@ def test_leaderboard_ranks(spark, tables):
     assert board.sort_values("overall_rank")["team_id"].tolist() == expected_order
     for _, g in board.groupby(board["league"].fillna("\u0000")):
         assert sorted(g["league_rank"]) == list(range(1, len(g) + 1))
+
+
+def test_schedule_strength_and_volatility(spark, tables, expected):
+    _, rated, _ = expected
+    rows, vol = [], []
+    for team, g in rated.groupby("team_id"):
+        tough = g[g["opp_elo_pre"] > g["elo_pre"]]
+        games = tough[tough["result"].notna()]
+        wins = int((tough["result"] == "W").sum())
+        rows.append({"team_id": team, "matches": len(g), "mean_opponent_rating": g["opp_elo_pre"].mean(),
+                     "tougher_matches": len(tough), "tougher_games": len(games), "tougher_wins": wins,
+                     "tougher_win_pct": bf.rnd(wins / len(games), 3) if len(games) else None})
+        moved = g[g["result"].isin(["W", "L"])]
+        if len(moved):
+            ch = moved["elo_post"] - moved["elo_pre"]
+            vol.append({"team_id": team, "rated_games": len(moved), "mean_abs_change": ch.abs().mean(),
+                        "stddev_change": ch.std(ddof=1) if len(moved) > 1 else None,
+                        "max_gain": max(ch.max(), 0.0), "max_drop": max(-ch.min(), 0.0)})
+    got = ratings.strength_of_schedule(spark, tables).toPandas()
+    assert_same_rows(got, pd.DataFrame(rows), ["team_id"])
+    got = ratings.rating_volatility(spark, tables).toPandas()
+    assert_same_rows(got, pd.DataFrame(vol), ["team_id"])
