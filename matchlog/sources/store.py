@@ -1,8 +1,9 @@
 """A Parquet table whose versions are published by commit records.
 
-Each batch writes a complete new version into a fresh folder; only when
-that write has finished is a commit record (batch id, folder, schema)
-appended under ``_commits``. Readers take the highest committed batch. A
+Each batch writes into a fresh folder, either a complete new version or
+rows added to the current one; only when that write has finished is a
+commit record (batch id, folder, schema, and the folders that make up the
+table) appended under ``_commits``. Readers take the highest committed batch. A
 batch that stopped midway left no record, so running it again simply
 writes another folder; a batch that committed is skipped on rerun. This
 gives restartable, exactly-once batch merges on any file system Spark
@@ -19,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = "batch_id bigint, folder string, schema string"
+_COMMIT_SCHEMA = "batch_id bigint, folder string, schema string, parts string"
 
 
 class CommittedTable:
@@ -41,7 +42,8 @@ class CommittedTable:
                 rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits").collect()
             except AnalysisException:
                 rows = []
-            self._known = sorted(((r["batch_id"], r["folder"], r["schema"]) for r in rows), key=lambda r: r[0])
+            self._known = sorted(((r["batch_id"], r["folder"], r["schema"], json.loads(r["parts"])) for r in rows),
+                                 key=lambda r: r[0])
         return self._known
 
     def committed(self, batch_id: int) -> bool:
@@ -58,16 +60,24 @@ class CommittedTable:
         commits = self._commits()
         if not commits:
             return None
-        _, folder, schema_json = commits[-1]
+        _, _, schema_json, parts = commits[-1]
         schema = T.StructType.fromJson(json.loads(schema_json))
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def commit(self, batch_id: int, version: DataFrame) -> DataFrame:
-        """Write ``version`` as batch ``batch_id`` and publish it; returns it as read back."""
+    def commit(self, batch_id: int, rows: DataFrame, append: bool = False) -> DataFrame:
+        """Write ``rows`` for batch ``batch_id`` and publish; returns the table as read back.
+
+        By default ``rows`` is the complete new version. With ``append`` the
+        rows are added to the current version: only the new folder is
+        written, and the commit record lists it beside the earlier ones.
+        """
         folder = f"v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
-        version.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        record = self.spark.createDataFrame([(batch_id, folder, version.schema.json())], _COMMIT_SCHEMA)
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        commits = self._commits()
+        parts = (commits[-1][3] if append and commits else []) + [folder]
+        schema_json = rows.schema.json()
+        record = self.spark.createDataFrame([(batch_id, folder, schema_json, json.dumps(parts))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
-        self._commits().append((batch_id, folder, version.schema.json()))
-        self._known.sort(key=lambda r: r[0])
-        return self.spark.read.schema(version.schema).parquet(f"{self.path}/{folder}")
+        commits.append((batch_id, folder, schema_json, parts))
+        commits.sort(key=lambda r: r[0])
+        return self.spark.read.schema(rows.schema).parquet(*[f"{self.path}/{p}" for p in parts])
