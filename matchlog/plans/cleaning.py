@@ -75,7 +75,7 @@ def match_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_matches(log).select("row_id", "team_id", "seq")
 
 
-# Reference SQL (DuckDB) for the cleaning jobs, used by tests.
+# DuckDB SQL stating what the cleaning jobs return, used by tests.
 CLEAN_MATCH_LOG_SQL = CLEAN_LOG_SQL
 
 CLEAN_RESULT_SQL = f"SELECT row_id, team_id, win_or_loss AS raw, {sql_result('win_or_loss')} AS result FROM (SELECT DISTINCT * FROM match_rows)"

@@ -59,7 +59,7 @@ def full_clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = ["LANDING_COLUMNS", "REQUIRED_COLUMNS", "clean_lines", "full_clean_log", "rated_lines", "raw_columns_for"]
 
 
-# Reference SQL (DuckDB) for the cleaned match log, used by tests to check
+# DuckDB SQL stating what the cleaned match log holds, used by tests to check
 # the jobs. The fragments below spell out each cleaning rule in SQL.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

@@ -44,7 +44,7 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.compare_models(fc.latest_forecasts(messages), clean, rated_lines(spark, tables_dir), messages)
 
 
-# Reference SQL (DuckDB) for the forecast jobs, used by tests.
+# DuckDB SQL stating what the forecast jobs return, used by tests.
 FORECAST_LATEST_SQL = """
 SELECT row_id, model, best.fid AS forecast_id, best.p AS p_win, best.ts AS issued_at, revisions FROM (
   SELECT row_id, model,

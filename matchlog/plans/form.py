@@ -80,7 +80,7 @@ def opponent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return form.head_to_head(rated_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs that need no ratings, used by tests.
+# DuckDB SQL stating what the jobs that need no ratings return, used by tests.
 _RECENT_WINDOW_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY date DESC NULLS FIRST, tournament_no DESC NULLS FIRST,
                                                      game_no DESC NULLS FIRST, row_id DESC) AS recency,

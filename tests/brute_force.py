@@ -1,6 +1,6 @@
 """Plain-Python versions of the rating-based jobs, row by row, for tests.
 
-They read the cleaned log produced by the reference SQL (checked
+They read the cleaned log produced by the DuckDB SQL (checked
 separately against the cleaning job) and follow the written rules
 directly, one log at a time, with no Spark.
 """

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on real and odd tables."""
+"""Every job with DuckDB SQL returns exactly what the SQL returns, on real and odd tables."""
 
 from __future__ import annotations
 

@@ -23,7 +23,7 @@ def same(df_a, df_b, keys):
     assert_same_rows(df_a.toPandas(), df_b.toPandas(), keys, list(df_b.columns))
 
 
-def test_matches_table_write_replaces_and_matches_contracts(spark, tables_small):
+def test_matches_table_write_replaces_and_equals_clean_and_rated_logs(spark, tables_small):
     out = f"{fresh_dir()}/matches"
     first_count = outputs.matches_table_write(spark, tables_small, out).count()
     again = outputs.matches_table_write(spark, tables_small, out)
