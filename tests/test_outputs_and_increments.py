@@ -176,3 +176,23 @@ def test_report_job_with_ratings_off(spark):
     assert "ratings" not in paths
     recent = spark.read.parquet(paths["report"]).filter("section = 'recent'").collect()
     assert len(recent) == 2 and all("p " not in r["value"] for r in recent)
+
+
+def test_streaming_restart_on_same_checkpoint_changes_nothing(spark, tables_small):
+    out = fresh_dir()
+    first = streaming.streaming_team_kpis(spark, tables_small, out).toPandas()
+    commits_before = spark.read.json(f"{out}/team_totals/_commits").count()
+    again = streaming.streaming_team_kpis(spark, tables_small, out).toPandas()
+    assert spark.read.json(f"{out}/team_totals/_commits").count() == commits_before
+    assert_same_rows(again, first, ["team_id"])
+
+
+def test_empty_summaries_are_not_written(spark):
+    import os
+
+    full = spark.createDataFrame([(1, "x")], "team_id bigint, map string")
+    empty = full.limit(0)
+    folder = fresh_dir()
+    got = {r["kind"]: r["rows"] for r in outputs.write_summary_csvs({"maps": full, "opponents": empty}, folder).collect()}
+    assert got == {"maps": 1}
+    assert not os.path.exists(f"{folder}/opponents")
