@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators.clean import normalize
 from matchlog.operators.ratings import RatingParams, rate_logs
-from matchlog.schema import CLEAN_LOG_COLUMNS, LANDING_COLUMNS, REQUIRED_COLUMNS
+from matchlog.schema import CLEAN_LOG_COLUMNS
 from matchlog.sources.tables import match_lines, read_table
 
 # Raw columns that feed each derived column.
@@ -56,8 +56,6 @@ def full_clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_lines(spark, tables_dir, CLEAN_LOG_COLUMNS)
 
 
-__all__ = ["LANDING_COLUMNS", "REQUIRED_COLUMNS", "clean_lines", "full_clean_log", "rated_lines", "raw_columns_for"]
-
 
 # DuckDB SQL stating what the cleaned match log holds, used by tests to check
 # the jobs. The fragments below spell out each cleaning rule in SQL.
