@@ -22,8 +22,14 @@ from matchlog.sources.tables import read_table
 RATINGS_CSV_SCHEMA = "team_id bigint, entity string, is_focal boolean, rating double"
 
 # CSV options for text that must survive a round trip: Spark trims leading
-# and trailing spaces on write unless told not to.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# and trailing spaces on write unless told not to, escapes quotes with a
+# backslash unless told to double them (the standard form), and reads a
+# field holding a line break only in multi-line mode. Nulls are written as
+# empty fields and empty text as "", so the reader must not treat "" as
+# null: it gets a null token no field holds.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "escape": '"'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -45,7 +51,7 @@ def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
         F.col("team_id").asc(), F.col("rating").desc(), F.col("is_focal").desc(), F.col("entity").asc_nulls_first(),
     )
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return finals.sparkSession.read.options(**CSV_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
+    return finals.sparkSession.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
 
 
 def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -56,7 +62,7 @@ def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
             continue
         path = f"{folder}/{kind}"
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        rows = df.sparkSession.read.options(**CSV_OPTIONS).csv(path).count()
+        rows = df.sparkSession.read.options(**CSV_READ_OPTIONS).csv(path).count()
         written.append((kind, rows))
     spark = next(iter(outputs.values())).sparkSession
     return spark.createDataFrame(written, "kind string, rows bigint")

@@ -196,3 +196,16 @@ def test_empty_summaries_are_not_written(spark):
     got = {r["kind"]: r["rows"] for r in outputs.write_summary_csvs({"maps": full, "opponents": empty}, folder).collect()}
     assert got == {"maps": 1}
     assert not os.path.exists(f"{folder}/opponents")
+
+
+def test_ratings_csv_keeps_awkward_names(spark):
+    # Made-up entity names with quotes, commas, a line break, padding and an empty name.
+    names = ['He said "hi", FC', "Two\nLines", "  padded  ", "", None]
+    finals = spark.createDataFrame([(1, n, n is None, 1500.0 + i) for i, n in enumerate(names)],
+                                   "team_id bigint, entity string, is_focal boolean, rating double")
+    out = f"{fresh_dir()}/ratings"
+    back = outputs.write_ratings_csv(finals, out).collect()
+    assert sorted((r["entity"] is None, r["entity"] or "") for r in back) == \
+        sorted((n is None, n or "") for n in names)
+    text = "".join(r["value"] + "\n" for r in spark.read.text(out).collect())
+    assert '"He said ""hi"", FC"' in text
