@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators.clean import normalize
-from matchlog.operators.ratings import RatingParams, rate_logs
+from matchlog.operators.long_logs import rate_with_long_logs
+from matchlog.operators.ratings import RatingParams
+from matchlog.session import run_dir
 from matchlog.schema import CLEAN_LOG_COLUMNS
 from matchlog.sources.tables import match_lines, read_table
 
@@ -34,21 +36,29 @@ def clean_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] | N
     return cleaned.select(*wanted)
 
 
+# Logs with more rows than this are walked in ordered pieces of about this size.
+MAX_LOG_ROWS = 20_000_000
+
+
 def rated_lines(
     spark: SparkSession, tables_dir: str, extra: Sequence[str] = (), params: RatingParams = RatingParams(),
+    max_log_rows: int = MAX_LOG_ROWS,
 ) -> DataFrame:
     """Rated match log: the rating inputs, ``extra`` cleaned columns and the fold outputs.
 
     Raw lines go into the fold without a separate de-duplication shuffle:
     repeated lines are identical, so they sit next to each other after the
-    sort into match order and the fold rates each row_id once.
+    sort into match order and the fold rates each row_id once. Logs above
+    ``max_log_rows`` are walked in ordered pieces (see
+    ``matchlog.operators.long_logs``).
     """
     needed = ["row_id", "team_id", "date", "tournament_no", "game_no", "opponent", "home_or_away", "result"]
     if params.mov == "simple":
         needed += ["goals_for", "goals_against"]
     needed += [c for c in extra if c not in needed]
     raw = read_table(spark, tables_dir, "match_rows").select(*raw_columns_for(needed))
-    return rate_logs(normalize(raw).select(*needed), params)
+    return rate_with_long_logs(normalize(raw).select(*needed), lambda: run_dir(spark, "long_logs"), params,
+                               max_log_rows=max_log_rows)
 
 
 def full_clean_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,3 +201,19 @@ def test_schedule_strength_and_volatility(spark, tables, expected):
     assert_same_rows(got, pd.DataFrame(rows), ["team_id"])
     got = ratings.rating_volatility(spark, tables).toPandas()
     assert_same_rows(got, pd.DataFrame(vol), ["team_id"])
+
+
+def test_long_logs_walked_in_pieces_equal_one_walk(spark, tables, expected):
+    import tempfile
+
+    from matchlog.operators.clean import normalize
+    from matchlog.operators.long_logs import rate_with_long_logs
+
+    _, rated, _ = expected
+    cols = ["row_id", "team_id", "date", "tournament_no", "game_no", "opponent", "home_or_away", "win_or_loss"]
+    clean = normalize(read_table(spark, tables, "match_rows").select(*cols))
+    # Pieces small enough that the longest logs are split into several.
+    limit = max(120, len(rated) // 25)
+    pieces = rate_with_long_logs(clean, tempfile.mkdtemp(prefix="matchlog-test-"), max_log_rows=limit)
+    out = ["row_id", "team_id", "seq", "elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post"]
+    assert_same_rows(pieces.select(*out).toPandas(), rated[out], ["row_id"], out)
