@@ -11,8 +11,9 @@ from matchlog.operators import performance as perf
 from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import match_sequence
-from matchlog.operators.ratings import RatingParams, rate_logs, rate_wide
-from matchlog.plans.common import clean_lines, rated_lines
+from matchlog.operators.long_logs import rate_with_long_logs
+from matchlog.operators.ratings import RatingParams, rate_wide
+from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
 from matchlog.plans.summary import build_summary, report_rows
 from matchlog.schema import CLEAN_LOG_COLUMNS, RATED_LOG_COLUMNS, REQUIRED_COLUMNS
 from matchlog.session import run_dir
@@ -78,7 +79,12 @@ def rated_full_log(spark: SparkSession, tables_dir: str, params: RatingParams =
     raw_cols = [c for c in CLEAN_LOG_COLUMNS if c not in ("result", "goal_diff", "phase")]
     lines = read_table(spark, tables_dir, "match_rows").select(*raw_cols).repartition("row_id").distinct()
     clean = normalize(lines).select(*CLEAN_LOG_COLUMNS)
-    return rate_wide(clean, params).select(*RATED_LOG_COLUMNS)
+
+    def walk(narrow, p, keys, tiebreak, dedupe_key):
+        return rate_with_long_logs(narrow, lambda: run_dir(spark, "long_logs"), p, keys, tiebreak, dedupe_key,
+                                   max_log_rows=MAX_LOG_ROWS)
+
+    return rate_wide(clean, params, walk=walk).select(*RATED_LOG_COLUMNS)
 
 
 def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -154,7 +160,8 @@ def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions(
         params = RatingParams(options.k, options.base, options.home_adv, options.mov)
         # The cleaned rows come from parsing file text, which is costly to
         # repeat, so they pass through the fold instead of being joined back.
-        rated = rate_logs(clean, params, tiebreak=tiebreak, dedupe_key=None)
+        rated = rate_with_long_logs(clean, f"{out}/long_logs", params, tiebreak=tiebreak, dedupe_key=None,
+                                    max_log_rows=MAX_LOG_ROWS)
     else:
         rated = match_sequence(clean, tiebreak=tiebreak).withColumns({
             c: F.lit(None).cast("double") for c in ("elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post")})
