@@ -72,3 +72,24 @@ def test_csv_ingest(spark, case):
     tables, (_, _, rows) = case
     got = files.csv_ingest(spark, tables).toPandas()
     assert_same_rows(got, rows, ["file_id", "line_no"], list(got.columns))
+
+
+def test_report_job_rows_equal_a_plain_walk_over_ingested_lines(spark, case):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from matchlog.operators.clean import normalize
+    from matchlog.plans import outputs
+    from tests import brute_force as bf
+
+    tables, _ = case
+    ingested = normalize(files.csv_ingest(spark, tables))
+    # The plain walk breaks ties by row_id; file_id and line_no fold into one id in the same order.
+    keyed = ingested.withColumn("row_id", F.col("file_id") * 10_000_000 + F.col("line_no")).toPandas()
+    walked = bf.walk(keyed)
+    job = outputs.match_report_job(spark, tables, tempfile.mkdtemp(prefix="matchlog-test-"))
+    got = job.withColumn("row_id", F.col("file_id") * 10_000_000 + F.col("line_no")).toPandas()
+    cols = ["row_id", "team_id", "seq", "opponent", "home_or_away", "result", "elo_pre", "elo_post", "p_win_pre"]
+    assert_same_rows(got[cols], walked[cols], ["row_id"], cols)
+    assert len(got) == len(ingested.toPandas())
