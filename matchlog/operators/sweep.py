@@ -15,6 +15,7 @@ checked before it is shipped to the tasks inside the fold's closure.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,6 +33,9 @@ SCORE_SCHEMA_FIELDS = (
     ("param_id", T.LongType()),
     ("n", T.LongType()),
     ("sse", T.DoubleType()),
+    ("_seed_kind", T.StringType()),
+    ("opponent", T.StringType()),
+    ("_seed_vec", T.ArrayType(T.DoubleType())),
 )
 
 
@@ -45,7 +49,7 @@ def _load_params(params: DataFrame):
     return sorted(rows, key=lambda r: r["param_id"])
 
 
-def _sweep_fold(keys, param_rows):
+def _sweep_fold(keys, param_rows, seeded: bool = False, emit_state: bool = False):
     ids = [int(r["param_id"]) for r in param_rows]
     ks = [float(r["k"]) for r in param_rows]
     advs = [float(r["home_adv"]) for r in param_rows]
@@ -66,28 +70,39 @@ def _sweep_fold(keys, param_rows):
 
         state = {"key": object(), "R": None, "opp": None, "n": 0, "sse": None, "last": object()}
         out_keys = [[] for _ in keys]
-        out_pid, out_n, out_sse = [], [], []
+        out_pid, out_n, out_sse, out_kind, out_opp, out_vec = [], [], [], [], [], []
+
+        def add(key, count, param_ids, ns, sses, kind, opponent, vectors):
+            for j, kv in enumerate(key):
+                out_keys[j].extend([kv] * count)
+            out_pid.extend(param_ids)
+            out_n.extend(ns)
+            out_sse.extend(sses)
+            out_kind.extend([kind] * count)
+            out_opp.extend([opponent] * count)
+            out_vec.extend(vectors)
 
         def flush():
-            if state["R"] is None or state["n"] == 0:
+            if state["R"] is None:
                 return
             key = state["key"] if len(keys) > 1 else (state["key"],)
-            for j, kv in enumerate(key):
-                out_keys[j].extend([kv] * width)
-            out_pid.extend(pid.tolist())
-            out_n.extend([state["n"]] * width)
-            out_sse.extend(state["sse"].tolist())
+            if state["n"] > 0:
+                add(key, width, pid.tolist(), [state["n"]] * width, state["sse"].tolist(), None, None, [None] * width)
+            if emit_state:
+                add(key, 1, [None], [None], [None], "focal", None, [state["R"].tolist()])
+                for name, vec in state["opp"].items():
+                    add(key, 1, [None], [None], [None], "opponent", name, [vec.tolist()])
 
         def emit():
             arrays = [pa.array(v) for v in out_keys] + [
-                pa.array(out_pid, pa.int64()), pa.array(out_n, pa.int64()), pa.array(out_sse, pa.float64())]
-            names = list(keys) + ["param_id", "n", "sse"]
+                pa.array(out_pid, pa.int64()), pa.array(out_n, pa.int64()), pa.array(out_sse, pa.float64()),
+                pa.array(out_kind, pa.string()), pa.array(out_opp, pa.string()),
+                pa.array(out_vec, pa.list_(pa.float64())),
+            ]
+            names = list(keys) + ["param_id", "n", "sse", "_seed_kind", "opponent", "_seed_vec"]
             batch = pa.RecordBatch.from_arrays(arrays, names=names)
-            for v in out_keys:
+            for v in (*out_keys, out_pid, out_n, out_sse, out_kind, out_opp, out_vec):
                 v.clear()
-            out_pid.clear()
-            out_n.clear()
-            out_sse.clear()
             return batch
 
         for batch in batches:
@@ -100,11 +115,19 @@ def _sweep_fold(keys, param_rows):
             hs = batch.column("_h").to_pylist()
             ys = batch.column("_y").to_pylist()
             margins = batch.column("_margin").to_pylist()
+            kinds = batch.column("_seed_kind").to_pylist() if seeded else None
+            vecs = batch.column("_seed_vec").to_pylist() if seeded else None
             for i in range(batch.num_rows):
                 key = log_keys[i]
                 if key != state["key"]:
                     flush()
                     state.update(key=key, R=base.copy(), opp={}, n=0, sse=np.zeros(width), last=object())
+                if kinds is not None and kinds[i] is not None:
+                    if kinds[i] == "focal":
+                        state["R"] = np.array(vecs[i])
+                    else:
+                        state["opp"][opps[i]] = np.array(vecs[i])
+                    continue
                 if row_ids[i] == state["last"]:
                     continue
                 state["last"] = row_ids[i]
@@ -137,33 +160,89 @@ def _sweep_fold(keys, param_rows):
     return fold
 
 
-def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
-    """Per log and parameter set: rows scored (``n``) and sum of squared errors (``sse``).
-
-    ``lines`` are raw landed match lines; they are cleaned here, and
-    repeated row_ids are scored once.
-    """
-    keys = list(keys)
-    param_rows = _load_params(params)
+def _prepare(lines: DataFrame, keys: list[str]) -> DataFrame:
     clean = normalize(lines.select(
         *keys, "row_id", "date", "tournament_no", "game_no", "opponent", "home_or_away", "win_or_loss",
         "goals_for", "goals_against",
     ))
-    prepared = clean.select(
+    return clean.select(
         *keys, "row_id", "date", "tournament_no", "game_no", "opponent",
         F.when(F.col("home_or_away") == "H", 1).when(F.col("home_or_away") == "A", -1).otherwise(0).cast("int").alias("_h"),
         F.when(F.col("result") == "W", 1.0).when(F.col("result") == "L", 0.0).cast("double").alias("_y"),
         (F.col("goals_for") - F.col("goals_against")).cast("double").alias("_margin"),
     )
+
+
+def _walk(prepared: DataFrame, keys: list[str], param_rows, seeds: DataFrame | None = None,
+          emit_state: bool = False) -> DataFrame:
     key_fields = [f for f in prepared.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField(n, t, False) for n, t in SCORE_SCHEMA_FIELDS])
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*[F.col(k) for k in keys], *match_order(("row_id",)))
-    return ordered.mapInArrow(_sweep_fold(keys, param_rows), schema)
+    schema = T.StructType(key_fields + [T.StructField(n, t, True) for n, t in SCORE_SCHEMA_FIELDS])
+    order = [F.col(k) for k in keys]
+    if seeds is not None:
+        prepared = prepared.withColumn("_seed_first", F.lit(1)).unionByName(
+            seeds.select(*keys, "opponent", "_seed_kind", "_seed_vec", F.lit(0).alias("_seed_first")),
+            allowMissingColumns=True)
+        order.append(F.col("_seed_first"))
+    ordered = prepared.repartition(*keys).sortWithinPartitions(*order, *match_order(("row_id",)))
+    return ordered.mapInArrow(_sweep_fold(keys, param_rows, seeds is not None, emit_state), schema)
+
+
+def _scores(walked: DataFrame, keys: list[str]) -> DataFrame:
+    return walked.filter(F.col("_seed_kind").isNull()).select(*keys, "param_id", "n", "sse")
+
+
+def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team_id",),
+               work_dir=None, max_log_rows: int = 20_000_000) -> DataFrame:
+    """Per log and parameter set: rows scored (``n``) and sum of squared errors (``sse``).
+
+    ``lines`` are raw landed match lines; they are cleaned here, and
+    repeated row_ids are scored once. With ``work_dir`` (a shared folder, or
+    a function returning one), logs above ``max_log_rows`` are walked in
+    ordered pieces: each piece starts from the vectors of ratings where the
+    previous one ended, and the pieces' scores add up to the log's.
+    """
+    keys = list(keys)
+    param_rows = _load_params(params)
+    prepared = _prepare(lines, keys)
+    if work_dir is None:
+        return _scores(_walk(prepared, keys, param_rows), keys)
+    spark = lines.sparkSession
+    long_logs = (prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+                 .filter(F.col("_rows") > max_log_rows).limit(10_001).collect())
+    if len(long_logs) > 10_000:
+        raise ValueError(f"more than 10000 logs exceed {max_log_rows} rows; raise max_log_rows")
+    if not long_logs:
+        return _scores(_walk(prepared, keys, param_rows), keys)
+    folder = work_dir() if callable(work_dir) else work_dir
+    long_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in long_logs], prepared.select(*keys).schema)
+    short = prepared.join(F.broadcast(long_keys), keys, "left_anti").select(*prepared.columns)
+    parts = [_scores(_walk(short, keys, param_rows), keys)]
+    for n, log in enumerate(long_logs):
+        cond = None
+        for k in keys:
+            c = F.col(k).eqNullSafe(F.lit(log[k]))
+            cond = c if cond is None else cond & c
+        pieces = max(1, math.ceil(log["_rows"] / max_log_rows))
+        base = f"{folder}/sweep-log-{n:05d}"
+        (prepared.filter(cond).repartitionByRange(pieces, *match_order(("row_id",)))
+         .withColumn("_piece", F.spark_partition_id()).write.partitionBy("_piece").parquet(f"{base}/rows"))
+        placed = spark.read.parquet(f"{base}/rows")
+        seeds = None
+        for i in range(pieces):
+            walked = _walk(placed.filter(F.col("_piece") == i).drop("_piece"), keys, param_rows, seeds, emit_state=True)
+            walked.write.parquet(f"{base}/walked-{i:05d}")
+            walked = spark.read.parquet(f"{base}/walked-{i:05d}")
+            parts.append(_scores(walked, keys))
+            seeds = walked.filter(F.col("_seed_kind").isNotNull())
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy(*keys, "param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
 
 
-def sweep_scores(lines: DataFrame, params: DataFrame) -> DataFrame:
+def sweep_scores(lines: DataFrame, params: DataFrame, work_dir=None, max_log_rows: int = 20_000_000) -> DataFrame:
     """Per parameter set over all logs: ``n`` and Brier score (null when ``n`` is 0)."""
-    totals = log_scores(lines, params).groupBy("param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    totals = log_scores(lines, params, work_dir=work_dir, max_log_rows=max_log_rows).groupBy("param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
     return (
         params.select("param_id")
         .join(totals, "param_id", "left")
@@ -172,14 +251,15 @@ def sweep_scores(lines: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def fit_per_log(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team_id",), tolerance: float = 1e-12) -> DataFrame:
+def fit_per_log(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team_id",), tolerance: float = 1e-12,
+                work_dir=None, max_log_rows: int = 20_000_000) -> DataFrame:
     """Per log with scored rows, the parameter set with the lowest Brier score.
 
     Scores within ``tolerance`` of the best count as tied; ties go to the
     smallest param_id.
     """
     keys = list(keys)
-    scored = log_scores(lines, params, keys).filter(F.col("n") > 0).withColumn("brier", F.col("sse") / F.col("n"))
+    scored = log_scores(lines, params, keys, work_dir, max_log_rows).filter(F.col("n") > 0).withColumn("brier", F.col("sse") / F.col("n"))
     best = Window.partitionBy(*keys)
     pick = Window.partitionBy(*keys).orderBy("param_id")
     chosen = (

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlog.operators import ratings as elo
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
-from matchlog.plans.common import rated_lines
-from matchlog.session import materialize
+from matchlog.plans.common import MAX_LOG_ROWS, rated_lines
+from matchlog.session import materialize, run_dir
 from matchlog.sources.tables import read_table
 
 
@@ -61,13 +61,13 @@ def _sweep_inputs(spark, tables_dir):
 def elo_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brier score of every rating parameter set over all logs."""
     lines, params = _sweep_inputs(spark, tables_dir)
-    return sweep_scores(lines, params)
+    return sweep_scores(lines, params, work_dir=lambda: run_dir(spark, "sweep"), max_log_rows=MAX_LOG_ROWS)
 
 
 def elo_parameter_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team, the rating parameter set whose probabilities fit its results best."""
     lines, params = _sweep_inputs(spark, tables_dir)
-    return fit_per_log(lines, params)
+    return fit_per_log(lines, params, work_dir=lambda: run_dir(spark, "sweep"), max_log_rows=MAX_LOG_ROWS)
 
 
 def strength_of_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,3 +217,15 @@ def test_long_logs_walked_in_pieces_equal_one_walk(spark, tables, expected):
     pieces = rate_with_long_logs(clean, tempfile.mkdtemp(prefix="matchlog-test-"), max_log_rows=limit)
     out = ["row_id", "team_id", "seq", "elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post"]
     assert_same_rows(pieces.select(*out).toPandas(), rated[out], ["row_id"], out)
+
+
+def test_sweep_in_pieces_equals_one_walk(spark, tables_small):
+    import tempfile
+
+    from matchlog.operators.sweep import log_scores
+
+    lines = read_table(spark, tables_small, "match_rows")
+    params = read_table(spark, tables_small, "rating_params")
+    whole = log_scores(lines, params).toPandas()
+    pieces = log_scores(lines, params, work_dir=tempfile.mkdtemp(prefix="matchlog-test-"), max_log_rows=150).toPandas()
+    assert_same_rows(pieces, whole, ["team_id", "param_id"], ["team_id", "param_id", "n", "sse"])
