@@ -24,18 +24,44 @@ WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class TrainingParams:
-    """Bound on the training sample, and how the sentence model is fitted."""
+    """Bound on the training sample, and how the sentence model is fitted.
 
-    documents: int = 8000
-    min_documents: int = 5
-    steps: int = 250
+    A trait takes part if ``min_documents`` toxic documents have it, and a
+    toxic document has it ``lift`` times as often as a harmless one.
+    """
+
+    documents_per_label: int = 2000
+    min_documents: int = 3
+    lift: float = 3.0
+    steps: int = 300
     rate: float = 0.1
-    penalty: float = 2e-4
+    penalty: float = 2e-5
+
+
+def traits(word: str) -> list[str]:
+    """A word and its beginnings, which inflected forms of one insult share."""
+    return [word, *[word[:n] + "-" for n in (4, 5, 6) if len(word) >= n]]
+
+
+class WordWeights(dict):
+    """The weight of each word: the sum over its traits, computed when a word is first met."""
+
+    most = 500_000
+
+    def __init__(self, weights: dict[str, float]):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = total = sum(self.weights.get(t, 0.0) for t in traits(word))
+        return total
 
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds of a toxic sentence: a bias and a weight for each distinct word."""
+    """Log-odds of a toxic sentence: a bias and a weight for each trait of its distinct words."""
 
     bias: float
     weights: dict[str, float]
@@ -45,57 +71,65 @@ def _softplus(z):
     return np.logaddexp(0, z)
 
 
-def fit(texts: list[str], labels: np.ndarray, params: TrainingParams) -> SentenceModel:
+def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray, params: TrainingParams) -> SentenceModel:
     """Fit the sentence model to document ``labels`` by gradient descent on the noisy-or likelihood."""
-    bags = [[b for s in SENTENCE.findall(t) if (b := set(WORD.findall(s.lower())))] or [set()] for t in texts]
-    seen = Counter(w for bag in bags for w in set().union(*bag))
-    words = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= params.min_documents))}
+    bags = [[set(WORD.findall(s.lower())) for s in SENTENCE.findall(t)] or [set()] for t in texts]
+    seen = Counter(), Counter()
+    for bag, label in zip(bags, labels):
+        seen[label].update({t for w in set().union(*bag) for t in traits(w)})
+    harmless, toxic = np.bincount(labels, minlength=2)
+    chosen = {t: i for i, t in enumerate(sorted(t for t, n in seen[1].items() if n >= params.min_documents
+                                                and n * harmless > params.lift * seen[0][t] * toxic))}
     features, sentence_of, document_of = [], [], []
     for d, bag in enumerate(bags):
-        for sentence in bag:
-            known = [words[w] for w in sentence if w in words]
-            features += known
-            sentence_of += repeat(len(document_of), len(known))
+        for words in bag:
+            found = [chosen[t] for w in words for t in traits(w) if t in chosen]
+            features += found
+            sentence_of += repeat(len(document_of), len(found))
             document_of.append(d)
     features, sentence_of, document_of = (np.array(x, np.int64) for x in (features, sentence_of, document_of))
-    weights, bias = np.zeros(len(words)), -4.0
-    first, second = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
+    weights, bias = np.zeros(len(chosen)), -4.0
+    first, second = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, params.steps + 1):
         z = bias + np.bincount(sentence_of, weights[features], len(document_of))
-        harmless = np.exp(-np.bincount(document_of, _softplus(z), len(texts)))
-        pull = np.where(labels == 1, -harmless / np.maximum(1 - harmless, 1e-9), 1.0)
-        slope = pull[document_of] * np.exp(-_softplus(-z)) / len(texts)
-        grad = np.append(np.bincount(features, slope[sentence_of], len(words)) + params.penalty * weights, slope.sum())
+        clean = np.exp(-np.bincount(document_of, _softplus(z), len(texts)))
+        pull = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * importance / importance.sum()
+        slope = pull[document_of] * np.exp(-_softplus(-z))
+        grad = np.append(np.bincount(features, slope[sentence_of], len(chosen)) + params.penalty * weights, slope.sum())
         first += 0.1 * (grad - first)
         second += 0.01 * (grad * grad - second)
         move = params.rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return SentenceModel(float(bias), {w: float(weights[i]) for w, i in words.items() if abs(weights[i]) > 1e-3})
+    return SentenceModel(float(bias), {t: float(weights[i]) for t, i in chosen.items() if abs(weights[i]) > 1e-3})
 
 
 def train(docs: DataFrame, labels: DataFrame, params: TrainingParams = TrainingParams()) -> SentenceModel | None:
     """Fit on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``documents`` labelled documents are used, chosen by a hash of
-    doc_id. None if there is no labelled document of either kind.
+    At most ``documents_per_label`` documents of each label are used, chosen
+    by a hash of doc_id and weighted by how many they stand for. None if
+    either label has no document. A document with both labels is toxic.
     """
-    chosen = (labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(params.documents))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").filter("text is not null")
+    marks = (labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    by_label = [marks.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(params.documents_per_label) for y in (0, 1)]
+    rows = (docs.select("doc_id", "text").join(F.broadcast(by_label[0].union(by_label[1])), "doc_id").filter("text is not null")
             .select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"]))
     if rows["toxic"].nunique() < 2:
         return None
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(), params)
+    stands_for = dict(marks.groupBy("toxic").count().collect())
+    used = rows["toxic"].value_counts()
+    importance = rows["toxic"].map({y: stands_for[y] / used[y] for y in (0, 1)}).to_numpy()
+    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(), importance, params)
 
 
-def judge(text: str, model: SentenceModel, offending_from: float) -> tuple[float, list[dict]]:
+def judge(text: str, bias: float, weights: WordWeights, offending_from: float) -> tuple[float, list[dict]]:
     """Probability that ``text`` is toxic, and its sentences with a probability of ``offending_from`` or more."""
-    get, z, spans = model.weights.get, [], []
+    get, z, spans = weights.__getitem__, [], []
     for m in SENTENCE.finditer(text):
-        z.append(model.bias + sum(map(get, set(WORD.findall(m[0].lower())), repeat(0.0))))
+        z.append(bias + sum(map(get, set(WORD.findall(m[0].lower())))))
         spans.append(m.span())
     if not z:
-        z, spans = [model.bias], [(0, 0)]
+        z, spans = [bias], [(0, 0)]
     z = np.array(z)
     chance = np.exp(-_softplus(-z))
     found = [{"start": spans[i][0], "end": spans[i][1], "score": float(chance[i])} for i in np.flatnonzero(chance >= offending_from)]
@@ -115,8 +149,9 @@ def score(docs: DataFrame, model: SentenceModel | None, offending_from: float =
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
     def compute(batches):
+        weights = WordWeights(model.weights if model else {})
         for batch in batches:
-            judged = [judge(t or "", model, offending_from) if model else (0.0, []) for t in batch.column(1).to_pylist()]
+            judged = [judge(t or "", model.bias, weights, offending_from) if model else (0.0, []) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([p for p, _ in judged], pa.float64()), pa.array([s for _, s in judged], spans)],
                 ["doc_id", "score", "offending"])
