@@ -7,7 +7,7 @@ from matchlog.functions.text import strip
 
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE]([+-]?[0-9]+))?$"
 # Fast paths: plain integers, and integers with an all-zero fraction, short
 # enough to fit a 64-bit integer without any check.
 INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
@@ -23,15 +23,23 @@ def lenient_int(col: Column) -> Column:
     Stripped decimal text whose value is a whole number inside the signed
     64-bit range gives that number (``' 5 '``, ``'5.0'`` and ``'1e2'`` all
     work); anything else, such as ``'2.5'``, ``'5d'`` or ``'3+'``, is null.
-    Plain integers and integers with a zero fraction are cast directly;
-    other decimal text goes through DECIMAL(38,18), which holds every 64-bit
-    integer exactly, so nothing is lost to floating point. Casts only see
-    text that matched its pattern, since a failing cast is slow.
+    Plain integers and integers with a zero fraction are cast directly. For
+    other decimal text the digits decide whether the value is whole: the
+    exponent must reach the last digit of the fraction that isn't zero. Only
+    then is it cast, to DECIMAL(38,0), so no fraction is rounded away. Casts
+    only see text that matched its pattern, since a failing cast is slow.
     """
     s = strip(col)
-    d = F.when(s.rlike(DECIMAL_TEXT), s).try_cast("decimal(38,18)")
-    whole = (d == F.floor(d)) & (d >= F.lit(_INT64_MIN)) & (d <= F.lit(_INT64_MAX))
-    general = F.when(whole, d.try_cast("bigint")).otherwise(F.lit(None).cast("bigint"))
+    mantissa, exponent = F.regexp_extract(s, DECIMAL_TEXT, 1), F.regexp_extract(s, DECIMAL_TEXT, 4)
+    zero = ~mantissa.rlike("[1-9]")
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    fraction = F.when(F.instr(mantissa, ".") > 0, F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
+    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    shift = F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("bigint"))
+    whole = s.rlike(DECIMAL_TEXT) & ~zero & (shift >= fraction - trailing_zeros) & (shift <= 40 + fraction)
+    d = F.when(whole, s).try_cast("decimal(38,0)")
+    fits = (d >= F.lit(_INT64_MIN)) & (d <= F.lit(_INT64_MAX))
+    general = F.when(s.rlike(DECIMAL_TEXT) & zero, F.lit(0).cast("bigint")).when(fits, d.try_cast("bigint"))
     return (
         F.when(s.rlike(INTEGER_TEXT), s.cast("bigint"))
         .when(s.rlike(ZERO_FRACTION_TEXT), F.substring_index(s, ".", 1).cast("bigint"))

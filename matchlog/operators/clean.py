@@ -36,7 +36,7 @@ def normalize(df: DataFrame) -> DataFrame:
 
     Converts the numeric columns, ``ot``, ``date`` and ``home_or_away`` in
     place; adds ``result`` (from ``win_or_loss``), ``goal_diff`` (when both
-    goal columns are present) and ``phase`` (from ``round``, or 'Group' for
+    goal columns are present; null if out of range) and ``phase`` (from ``round``, or 'Group' for
     every row when there is no round column). Rows are never dropped.
     """
     present = set(df.columns)
@@ -46,7 +46,7 @@ def normalize(df: DataFrame) -> DataFrame:
     converted["phase"] = phase_label(F.col("round")) if "round" in present else F.lit("Group")
     out = df.withColumns(converted)
     if {"goals_for", "goals_against"} <= present:
-        out = out.withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
+        out = out.withColumn("goal_diff", F.try_subtract("goals_for", "goals_against"))
     return out
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.functions.numbers import exact_mean_rounded, exact_squared_error
-from matchlog.operators.calibration import reliability_table
+from matchlog.operators.calibration import equal_width_bin, reliability_table
 from matchlog.operators.form import shown_probability, whole_percent
 
 LATEST_COLUMNS = ("row_id", "model", "forecast_id", "p_win", "issued_at", "revisions")
@@ -126,3 +126,18 @@ def compare_models(latest: DataFrame, clean: DataFrame, rated: DataFrame, models
         names.join(outside.unionByName(elo), "model", "left")
         .select("model", F.lit(n).cast("bigint").alias("n"), F.when(F.lit(n) > 0, F.col("brier")).alias("brier"))
     )
+
+
+def supplied_summary(latest: DataFrame, clean: DataFrame, bins: int = 10) -> DataFrame:
+    """Per team and outside model: how its probabilities fit the team's results.
+
+    Every matched row counts as a win or not; probabilities that are null or
+    NaN are left out, others are taken as sent. ``nonempty`` counts the
+    equal-width bins in use.
+    """
+    p, y = F.col("p_win"), F.col("result").eqNullSafe("W").cast("double")
+    scored = lambda value: F.when(p.isNotNull() & ~F.isnan(p), value)
+    return latest.join(clean.select("row_id", "team_id", "result"), "row_id").groupBy("team_id", "model").agg(
+        F.count(scored(p)).alias("n"), F.avg(scored(p)).alias("mean_p"), F.avg(scored(y)).alias("emp_rate"),
+        F.avg(scored((p - y) * (p - y))).alias("brier"),
+        F.size(F.collect_set(scored(equal_width_bin(p, bins)))).cast("bigint").alias("nonempty"))

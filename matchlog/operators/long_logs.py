@@ -1,38 +1,45 @@
-"""Rating walks for logs too large for one task.
+"""Rating walks in rounds, so that no task holds more than a bounded piece of a log.
 
-The Elo recurrence is sequential within a log, so a log holding a large
-share of all rows cannot be rated in parallel. What can be bounded is the
-work per task: logs above ``max_log_rows`` are range-partitioned on match
-order into pieces of about that size (the sort is spread over many
-tasks), the pieces are written once, and then walked one after another.
-Each piece starts from seed rows holding the state where the previous piece
-ended (focal rating, rows walked, every opponent's rating), so the result
-is exactly that of one walk. A lost executor costs one piece, and no task
-sorts or holds more than one piece. All other logs are rated in one
-ordinary pass.
+The Elo recurrence is sequential within a log, so a log that holds a large
+share of all rows can't be rated in parallel. What can be bounded is the work
+of a task: every log is cut into pieces of ``max_log_rows`` rows in match
+order, and round i walks piece i of all logs together. A round starts from
+seed rows with the state where the round before it ended (focal rating, rows
+walked, every opponent's rating), so the result is exactly that of one walk.
+Tables whose longest log is a single piece take one round and are not cut.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.operators.ordering import match_order
+from matchlog.operators.ordering import match_sequence
 from matchlog.operators.ratings import RatingParams, rate_logs
 
-# Upper bound on the number of oversized logs handled one by one.
-MAX_LONG_LOGS = 10_000
+
+def rounds_needed(rows: DataFrame, keys: Sequence[str], max_log_rows: int) -> int:
+    """How many pieces the longest log has."""
+    longest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-longest // max_log_rows))
+
+
+def cut_into_pieces(rows: DataFrame, folder: str, keys: Sequence[str], tiebreak: Sequence[str], max_log_rows: int) -> DataFrame:
+    """``rows`` with the number ``_piece`` of each row's piece, stored by piece."""
+    numbered = match_sequence(rows, keys, tiebreak).withColumn("_piece", F.floor((F.col("seq") - 1) / max_log_rows).cast("int"))
+    numbered.drop("seq").write.partitionBy("_piece").parquet(f"{folder}/rows")
+    return rows.sparkSession.read.parquet(f"{folder}/rows")
 
 
 def _seeds_after(rated: DataFrame, previous: DataFrame | None, keys: list[str]) -> DataFrame:
-    """The walk's state after ``rated`` (one piece), carrying forward ``previous`` seeds."""
+    """The walk's state after ``rated`` (one round), carrying forward ``previous`` seeds."""
     focal = rated.groupBy(*keys).agg(
         F.max_by("elo_post", "seq").alias("_seed_rating"), F.max("seq").alias("_seed_seq"),
     ).select(*keys, F.lit(None).cast("string").alias("opponent"), F.lit("focal").alias("_seed_kind"),
-             "_seed_rating", "_seed_seq")
+             "_seed_rating", "_seed_seq").filter("_seed_seq is not null")
     opponents = rated.groupBy(*keys, "opponent").agg(F.max_by("opp_elo_post", "seq").alias("_seed_rating")).select(
         *keys, "opponent", F.lit("opponent").alias("_seed_kind"), "_seed_rating",
         F.lit(None).cast("bigint").alias("_seed_seq"),
@@ -57,54 +64,24 @@ def rate_with_long_logs(
     dedupe_key: str | None = "row_id",
     max_log_rows: int = 20_000_000,
 ) -> DataFrame:
-    """``rate_logs``, with logs above ``max_log_rows`` walked in ordered pieces.
+    """``rate_logs`` in as many rounds as the longest log has pieces of ``max_log_rows`` rows.
 
     ``work_dir`` is a shared folder for the pieces and their results (or a
-    function returning one, called only when a log is oversized). Only the
-    row counts of the oversized logs (at most total rows / ``max_log_rows``
-    of them) are read back to plan the pieces.
+    function returning one); each call makes a new folder in it.
     """
     keys = list(keys)
-    spark = clean.sparkSession
-    sizes = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    long_logs = sizes.filter(F.col("_rows") > max_log_rows).limit(MAX_LONG_LOGS + 1).collect()
-    if len(long_logs) > MAX_LONG_LOGS:
-        raise ValueError(f"more than {MAX_LONG_LOGS} logs exceed {max_log_rows} rows; raise max_log_rows")
-    if not long_logs:
+    rounds = rounds_needed(clean, keys, max_log_rows)
+    if rounds == 1:
         return rate_logs(clean, params, keys, tiebreak, dedupe_key)
-    work_dir = work_dir() if callable(work_dir) else work_dir
-    long_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in long_logs],
-                                      clean.select(*keys).schema)
-    short = clean.join(F.broadcast(long_keys), keys, "left_anti").select(*clean.columns)
-    results = [rate_logs(short, params, keys, tiebreak, dedupe_key)]
-    for n, log in enumerate(long_logs):
-        rows = clean.filter(F.lit(True) if not keys else
-                            F.expr(" AND ".join(f"`{k}` <=> {_literal(log[k])}" for k in keys)))
-        pieces = max(1, math.ceil(log["_rows"] / max_log_rows))
-        folder = f"{work_dir}/log-{n:05d}"
-        (rows.repartitionByRange(pieces, *match_order(tiebreak))
-         .withColumn("_piece", F.spark_partition_id())
-         .write.mode("errorifexists").partitionBy("_piece").parquet(f"{folder}/rows"))
-        placed = spark.read.parquet(f"{folder}/rows")
-        seeds = None
-        for i in range(pieces):
-            piece = placed.filter(F.col("_piece") == i).drop("_piece")
-            rated = rate_logs(piece, params, keys, tiebreak, dedupe_key, seeds=seeds)
-            rated.write.mode("errorifexists").parquet(f"{folder}/rated-{i:05d}")
-            rated = spark.read.schema(rated.schema).parquet(f"{folder}/rated-{i:05d}")
-            results.append(rated)
-            state = _seeds_after(rated, seeds, keys)
-            state.write.mode("errorifexists").parquet(f"{folder}/state-{i:05d}")
-            seeds = spark.read.schema(state.schema).parquet(f"{folder}/state-{i:05d}")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return repr(value)
+    folder = f"{work_dir() if callable(work_dir) else work_dir}/rounds-{uuid.uuid4().hex[:12]}"
+    # Copies of a line are dropped first, as they could end up in different pieces.
+    placed = cut_into_pieces(clean.distinct() if dedupe_key else clean, folder, keys, tiebreak, max_log_rows)
+    seeds, schema = None, None
+    for i in range(rounds):
+        rated = rate_logs(placed.filter(F.col("_piece") == i).drop("_piece"), params, keys, tiebreak, None, seeds=seeds)
+        schema = rated.schema
+        rated.write.parquet(f"{folder}/rated/round={i}")
+        state = _seeds_after(clean.sparkSession.read.schema(schema).parquet(f"{folder}/rated/round={i}"), seeds, keys)
+        state.write.parquet(f"{folder}/state-{i}")
+        seeds = clean.sparkSession.read.schema(state.schema).parquet(f"{folder}/state-{i}")
+    return clean.sparkSession.read.schema(schema).parquet(*[f"{folder}/rated/round={i}" for i in range(rounds)])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlog.schema import MATCH_ORDER_COLUMNS
+from matchlog.session import materialize
 
 
 def match_order(tiebreak: Sequence[str] = ("row_id",)) -> list[Column]:
@@ -24,6 +25,15 @@ def reverse_match_order(tiebreak: Sequence[str] = ("row_id",)) -> list[Column]:
     return [F.col(c).desc_nulls_first() for c in MATCH_ORDER_COLUMNS] + [F.col(c).desc() for c in tiebreak]
 
 
+def match_order_key(tiebreak: Sequence[str] = ("row_id",)) -> Column:
+    """Match order as one comparable struct, for use in aggregates."""
+    return F.struct(
+        F.col("date").isNull(), F.coalesce(F.col("date"), F.lit("1970-01-01").cast("timestamp_ntz")),
+        F.col("tournament_no").isNull(), F.coalesce(F.col("tournament_no"), F.lit(0)),
+        F.col("game_no").isNull(), F.coalesce(F.col("game_no"), F.lit(0)), *tiebreak,
+    )
+
+
 def position_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Add ``name``, the 1-based position of each row within its ``keys`` group in ``order``.
 
@@ -34,12 +44,14 @@ def position_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     many partitions in order; each partition is sorted locally, a row's
     local position comes from ``monotonically_increasing_id`` (consecutive
     within a partition), and a small per-(partition, group) count table
-    gives each partition's offset within its group. Both branches read the
-    same shuffle, which Spark reuses. Null group keys form one group.
+    gives each partition's offset within its group. Both read the placed rows
+    from one checkpoint: ranges come from a sample, so computing the
+    placement twice could draw different borders. Null group keys form one
+    group.
     """
     keys = list(keys)
     full_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    placed = (
+    placed = materialize(
         df.repartitionByRange(*full_order)
         .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())

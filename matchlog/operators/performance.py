@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlog.functions import rnd, safe_ratio
+from matchlog.functions.text import strip
+from matchlog.operators.ordering import match_order_key
 
 GOAL_COLUMNS = ("goals_for", "goals_against", "player_1_goals", "player_2_goals")
 
@@ -29,7 +31,8 @@ KPI_MEASURES = (
 
 
 def _goal_sums() -> list[Column]:
-    return [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in GOAL_COLUMNS]
+    """Sums over all rows; 0 without any goal count, null if the sum is out of range."""
+    return [F.when(F.count(c) > 0, F.try_sum(c)).otherwise(0).cast("bigint").alias(c) for c in GOAL_COLUMNS]
 
 
 def _share(goals: str, places: int) -> Column:
@@ -69,7 +72,7 @@ def kpis_from_totals(agg: DataFrame, keys: Sequence[str] = ("team_id",)) -> Data
     """The headline numbers from additive totals (see ``kpi_totals``)."""
     return agg.select(
         *keys, "games", "wins", "losses", *GOAL_COLUMNS,
-        (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        F.try_subtract("goals_for", "goals_against").alias("goal_diff"),
         rnd(safe_ratio(F.col("wins"), F.col("games")), 3).alias("win_pct"),
         rnd(safe_ratio(F.col("goals_for"), F.col("games")), 2).alias("goals_per_game"),
         _share("player_1_goals", 2).alias("player_1_goal_share_percentage"),
@@ -89,7 +92,7 @@ def _breakdown_measures() -> list[Column]:
 def _breakdown_rates(group: Sequence[str]) -> list:
     return [
         *group, "games", "wins", "losses", *GOAL_COLUMNS,
-        (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
+        F.try_subtract("goals_for", "goals_against").alias("goal_diff"),
         rnd(safe_ratio(F.col("wins"), F.col("games")), 3).alias("win_pct"),
         _share("player_1_goals", 1).alias("p1_goal_pct"),
         _share("player_2_goals", 1).alias("p2_goal_pct"),
@@ -202,3 +205,20 @@ def rank_breakdowns(
         F.col("key").asc(),
     )
     return long.select(*keys, "dimension", "key", F.row_number().over(w).alias("rank"), "games", "win_pct")
+
+
+def tournament_progress(clean: DataFrame, keys: Sequence[str] = ("team_id",), order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Per log and tournament, the furthest round reached and the latest known result in it.
+
+    ``round_reached`` is ``Final``, ``Semifinal`` or ``Group``; the result of
+    the group stage is always null. The latest row is found inside the
+    aggregate by comparing match order, so no log is numbered.
+    """
+    label = F.upper(strip(F.col("round")))
+    stage = F.when(label.isin("FINAL", "F"), 2).when(label.isin("SF", "SEMIFINAL", "SEMI-FINAL"), 1).otherwise(0)
+    last = lambda n: F.max_by("result", F.when((F.col("stage") == n) & F.col("result").isNotNull(), match_order_key(order)))
+    reached = (clean.filter(F.col("tournament_no").isNotNull()).withColumn("stage", stage).groupBy(*keys, "tournament_no")
+               .agg(F.max("stage").alias("stage"), last(2).alias("final"), last(1).alias("semifinal")))
+    return reached.select(
+        *keys, "tournament_no", F.when(F.col("stage") == 2, "Final").when(F.col("stage") == 1, "Semifinal").otherwise("Group").alias("round_reached"),
+        F.when(F.col("stage") == 2, F.col("final")).when(F.col("stage") == 1, F.col("semifinal")).alias("result"))

@@ -85,7 +85,7 @@ def _fold_batches(keys, dedupe_key, params: RatingParams, out_names, seeded: boo
             if n == 0:
                 continue
             key_vals = [batch.column(c).to_pylist() for c in keys]
-            log_keys = key_vals[0] if len(keys) == 1 else list(zip(*key_vals))
+            log_keys = key_vals[0] if len(keys) == 1 else list(zip(*key_vals)) if keys else [()] * n
             ids = batch.column(dedupe_key).to_pylist() if dedupe_key else None
             opps = batch.column("opponent").to_pylist()
             hs = batch.column("_h").to_pylist()
@@ -159,6 +159,11 @@ def _fold_batches(keys, dedupe_key, params: RatingParams, out_names, seeded: boo
     return fold
 
 
+def by_log(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with each log in one partition; without keys the whole table is one log."""
+    return rows.repartition(*keys) if keys else rows.repartition(1)
+
+
 def rate_logs(
     clean: DataFrame,
     params: RatingParams = RatingParams(),
@@ -186,7 +191,7 @@ def rate_logs(
     """
     keys = list(keys)
     margin = (
-        (F.col("goals_for") - F.col("goals_against")).cast("double")
+        F.col("goals_for").cast("double") - F.col("goals_against").cast("double")
         if params.mov == "simple" else F.lit(None).cast("double")
     )
     prepared = clean.withColumns({
@@ -207,7 +212,7 @@ def rate_logs(
         )
         prepared = prepared.withColumn("_seed_first", F.lit(1)).unionByName(seed_rows, allowMissingColumns=True)
         order.append(F.col("_seed_first").asc())
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*order, *match_order(tiebreak))
+    ordered = by_log(prepared, keys).sortWithinPartitions(*order, *match_order(tiebreak))
     fold = _fold_batches(keys, dedupe_key, params, out_names, seeded=seeds is not None)
     return ordered.mapInArrow(fold, schema)
 
@@ -367,3 +372,18 @@ def rating_volatility(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> D
         F.greatest(F.max(change), F.lit(0.0)).alias("max_gain"),
         F.greatest(-F.min(change), F.lit(0.0)).alias("max_drop"),
     )
+
+
+def rating_gaps(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per match with a named opponent, the rating gap before it and how it moved between meetings.
+
+    ``rating_gap`` is the team's rating less the opponent's. ``gap_change``
+    compares it with the previous meeting of the two (null for the first),
+    ``gap_since_first`` with their first.
+    """
+    meetings = Window.partitionBy(*keys, "opponent").orderBy("seq")
+    gap = F.col("rating_gap")
+    return rated.filter(F.col("opponent").isNotNull()).withColumn("rating_gap", F.col("elo_pre") - F.col("opp_elo_pre")).select(
+        "row_id", *keys, "opponent", "seq", F.row_number().over(meetings).cast("bigint").alias("meeting_no"), "rating_gap",
+        (gap - F.lag(gap).over(meetings)).alias("gap_change"),
+        (gap - F.first(gap).over(meetings)).alias("gap_since_first"))

@@ -18,8 +18,8 @@ REPORT_COLUMNS = ("section", "rank", "label", "value")
 
 
 def fixed(x: Column, places: int) -> Column:
-    """``x`` rounded half-even to ``places`` and printed with exactly that many decimals."""
-    return F.format_string(f"%.{places}f", rnd(x, places))
+    """``x`` rounded half-even to ``places`` and printed with exactly that many decimals; null stays null."""
+    return F.when(x.isNotNull(), F.format_string(f"%.{places}f", rnd(x, places)))
 
 
 def pct(x: Column, places: int = 1) -> Column:
@@ -70,10 +70,11 @@ def breakdown_section(ranked: DataFrame, breakdowns: dict[str, DataFrame], keys:
 
 def form_section(form: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
     """The form line: record over the recent window, mean probability, expected wins, over/under."""
-    value = F.concat(
-        F.col("wins").cast("string"), F.lit("-"), F.col("losses").cast("string"),
-        F.lit(" · mean p "), pct(F.col("avg_p")), F.lit(" · expected "), fixed(F.col("exp_wins"), 2),
-        F.lit(" · "), F.format_string("%+.2f", rnd(F.col("over_under"), 2)),
+    # concat_ws leaves out what is null: without ratings only the record remains.
+    value = F.concat_ws(
+        " · ", F.concat_ws("-", F.col("wins").cast("string"), F.col("losses").cast("string")),
+        F.concat(F.lit("mean p "), pct(F.col("avg_p"))), F.concat(F.lit("expected "), fixed(F.col("exp_wins"), 2)),
+        F.when(F.col("over_under").isNotNull(), F.format_string("%+.2f", rnd(F.col("over_under"), 2))),
     )
     return _rows(form, keys, "form", F.lit(1), F.lit("Recent form"), value)
 

@@ -15,7 +15,7 @@ checked before it is shipped to the tasks inside the fold's closure.
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlog.operators.clean import normalize
+from matchlog.operators.long_logs import cut_into_pieces, rounds_needed
 from matchlog.operators.ordering import match_order
-from matchlog.operators.ratings import MARGIN_MODES
+from matchlog.operators.ratings import MARGIN_MODES, by_log
 
 # Upper bound on parameter sets shipped to every task.
 MAX_PARAMETER_SETS = 10_000
@@ -169,7 +170,7 @@ def _prepare(lines: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "row_id", "date", "tournament_no", "game_no", "opponent",
         F.when(F.col("home_or_away") == "H", 1).when(F.col("home_or_away") == "A", -1).otherwise(0).cast("int").alias("_h"),
         F.when(F.col("result") == "W", 1.0).when(F.col("result") == "L", 0.0).cast("double").alias("_y"),
-        (F.col("goals_for") - F.col("goals_against")).cast("double").alias("_margin"),
+        (F.col("goals_for").cast("double") - F.col("goals_against").cast("double")).alias("_margin"),
     )
 
 
@@ -183,7 +184,7 @@ def _walk(prepared: DataFrame, keys: list[str], param_rows, seeds: DataFrame | N
             seeds.select(*keys, "opponent", "_seed_kind", "_seed_vec", F.lit(0).alias("_seed_first")),
             allowMissingColumns=True)
         order.append(F.col("_seed_first"))
-    ordered = prepared.repartition(*keys).sortWithinPartitions(*order, *match_order(("row_id",)))
+    ordered = by_log(prepared, keys).sortWithinPartitions(*order, *match_order(("row_id",)))
     return ordered.mapInArrow(_sweep_fold(keys, param_rows, seeds is not None, emit_state), schema)
 
 
@@ -197,47 +198,28 @@ def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team
 
     ``lines`` are raw landed match lines; they are cleaned here, and
     repeated row_ids are scored once. With ``work_dir`` (a shared folder, or
-    a function returning one), logs above ``max_log_rows`` are walked in
-    ordered pieces: each piece starts from the vectors of ratings where the
-    previous one ended, and the pieces' scores add up to the log's.
+    a function returning one), the walk takes as many rounds as the longest log
+    has pieces of ``max_log_rows`` rows: each starts from the vectors of
+    ratings where the one before it ended, and the rounds' scores add up.
     """
     keys = list(keys)
     param_rows = _load_params(params)
     prepared = _prepare(lines, keys)
     if work_dir is None:
         return _scores(_walk(prepared, keys, param_rows), keys)
-    spark = lines.sparkSession
-    long_logs = (prepared.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-                 .filter(F.col("_rows") > max_log_rows).limit(10_001).collect())
-    if len(long_logs) > 10_000:
-        raise ValueError(f"more than 10000 logs exceed {max_log_rows} rows; raise max_log_rows")
-    if not long_logs:
+    rounds = rounds_needed(prepared, keys, max_log_rows)
+    if rounds == 1:
         return _scores(_walk(prepared, keys, param_rows), keys)
-    folder = work_dir() if callable(work_dir) else work_dir
-    long_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in long_logs], prepared.select(*keys).schema)
-    short = prepared.join(F.broadcast(long_keys), keys, "left_anti").select(*prepared.columns)
-    parts = [_scores(_walk(short, keys, param_rows), keys)]
-    for n, log in enumerate(long_logs):
-        cond = None
-        for k in keys:
-            c = F.col(k).eqNullSafe(F.lit(log[k]))
-            cond = c if cond is None else cond & c
-        pieces = max(1, math.ceil(log["_rows"] / max_log_rows))
-        base = f"{folder}/sweep-log-{n:05d}"
-        (prepared.filter(cond).repartitionByRange(pieces, *match_order(("row_id",)))
-         .withColumn("_piece", F.spark_partition_id()).write.partitionBy("_piece").parquet(f"{base}/rows"))
-        placed = spark.read.parquet(f"{base}/rows")
-        seeds = None
-        for i in range(pieces):
-            walked = _walk(placed.filter(F.col("_piece") == i).drop("_piece"), keys, param_rows, seeds, emit_state=True)
-            walked.write.parquet(f"{base}/walked-{i:05d}")
-            walked = spark.read.parquet(f"{base}/walked-{i:05d}")
-            parts.append(_scores(walked, keys))
-            seeds = walked.filter(F.col("_seed_kind").isNotNull())
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy(*keys, "param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    folder = f"{work_dir() if callable(work_dir) else work_dir}/rounds-{uuid.uuid4().hex[:12]}"
+    placed = cut_into_pieces(prepared.distinct(), folder, keys, ("row_id",), max_log_rows)
+    seeds = None
+    for i in range(rounds):
+        walked = _walk(placed.filter(F.col("_piece") == i).drop("_piece"), keys, param_rows, seeds, emit_state=True)
+        schema = walked.schema
+        walked.write.parquet(f"{folder}/walked/round={i}")
+        seeds = lines.sparkSession.read.schema(schema).parquet(f"{folder}/walked/round={i}").filter(F.col("_seed_kind").isNotNull())
+    walked = lines.sparkSession.read.schema(schema).parquet(*[f"{folder}/walked/round={i}" for i in range(rounds)])
+    return _scores(walked, keys).groupBy(*keys, "param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
 
 
 def sweep_scores(lines: DataFrame, params: DataFrame, work_dir=None, max_log_rows: int = 20_000_000) -> DataFrame:

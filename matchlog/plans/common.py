@@ -36,7 +36,7 @@ def clean_lines(spark: SparkSession, tables_dir: str, columns: Sequence[str] | N
     return cleaned.select(*wanted)
 
 
-# Logs with more rows than this are walked in ordered pieces of about this size.
+# Rows of a log that one round of the rating walk takes.
 MAX_LOG_ROWS = 20_000_000
 
 
@@ -48,8 +48,8 @@ def rated_lines(
 
     Raw lines go into the fold without a separate de-duplication shuffle:
     repeated lines are identical, so they sit next to each other after the
-    sort into match order and the fold rates each row_id once. Logs above
-    ``max_log_rows`` are walked in ordered pieces (see
+    sort into match order and the fold rates each row_id once. A round of the
+    walk takes ``max_log_rows`` rows of every log (see
     ``matchlog.operators.long_logs``).
     """
     needed = ["row_id", "team_id", "date", "tournament_no", "game_no", "opponent", "home_or_away", "result"]

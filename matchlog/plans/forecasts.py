@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators import forecasts as fc
+from matchlog.operators.performance import overall_kpis
 from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines
 from matchlog.sources.tables import read_table
 
@@ -44,6 +45,14 @@ def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.compare_models(fc.latest_forecasts(messages), clean, rated_lines(spark, tables_dir), messages)
 
 
+def supplied_probability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and outside model: the team's record and the fit of the model's probabilities, without ratings."""
+    clean = clean_lines(spark, tables_dir, ["row_id", "team_id", "result", "goals_for", "goals_against", "player_1_goals", "player_2_goals"])
+    record = overall_kpis(clean).select("team_id", "games", "wins", "losses", "win_pct")
+    return record.join(fc.supplied_summary(latest(spark, tables_dir), clean), "team_id").select(
+        "team_id", "model", "games", "wins", "losses", "win_pct", "n", "mean_p", "emp_rate", "brier", "nonempty")
+
+
 # DuckDB SQL stating what the forecast jobs return, used by tests.
 FORECAST_LATEST_SQL = """
 SELECT row_id, model, best.fid AS forecast_id, best.p AS p_win, best.ts AS issued_at, revisions FROM (

@@ -160,7 +160,7 @@ def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions(
         params = RatingParams(options.k, options.base, options.home_adv, options.mov)
         # The cleaned rows come from parsing file text, which is costly to
         # repeat, so they pass through the fold instead of being joined back.
-        rated = rate_with_long_logs(clean, f"{out}/long_logs", params, tiebreak=tiebreak, dedupe_key=None,
+        rated = rate_with_long_logs(clean, lambda: run_dir(spark, "long_logs"), params, tiebreak=tiebreak, dedupe_key=None,
                                     max_log_rows=MAX_LOG_ROWS)
     else:
         rated = match_sequence(clean, tiebreak=tiebreak).withColumns({

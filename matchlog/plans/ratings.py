@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlog.operators import ratings as elo
+from matchlog.operators.clean import normalize
+from matchlog.operators.long_logs import rate_with_long_logs
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
 from matchlog.plans.common import MAX_LOG_ROWS, rated_lines
@@ -78,3 +80,16 @@ def strength_of_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team, how much its rating moves per rated match."""
     return elo.rating_volatility(rated_lines(spark, tables_dir))
+
+
+def single_log_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole match table rated as one log of one team, whose column is left out."""
+    columns = ["row_id", "date", "tournament_no", "game_no", "opponent", "home_or_away", "win_or_loss"]
+    log = normalize(read_table(spark, tables_dir, "match_rows").select(*columns))
+    rated = rate_with_long_logs(log, lambda: run_dir(spark, "single_log"), keys=(), max_log_rows=MAX_LOG_ROWS)
+    return rated.select("row_id", "seq", "opponent", "home_or_away", "result", "elo_pre", "elo_post", "p_win_pre")
+
+
+def head_to_head_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meeting with a named opponent, the rating gap before it and its change since earlier meetings."""
+    return elo.rating_gaps(rated_lines(spark, tables_dir))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,10 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
-    path = f"{shared_dir(spark)}/matchlog/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/matchlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
@@ -63,5 +59,7 @@ def materialize(df):
     rating walk), so the work runs once. The checkpoint goes to the
     session's shared checkpoint folder, so lost executors do not lose it.
     """
-    shared_dir(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)

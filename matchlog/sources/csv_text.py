@@ -5,32 +5,29 @@ file's own row, so validation needs no join; the content is then split
 into lines with ``split``/``posexplode`` (LF or CRLF) carrying the header
 names along, and fields are split on commas outside double quotes
 (standard quoting, doubled quotes inside). Header names compare as
-written. Everything stays in JVM expressions and files are processed in
-parallel.
+written. Files are processed in parallel.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchlog.functions.text import NULL_TOKENS, null_tokens_to_null
 from matchlog.schema import REQUIRED_COLUMNS
 
 INGEST_COLUMNS = REQUIRED_COLUMNS + ("notes",)
 
-# A comma that is followed by an even number of double quotes up to the end
-# of the line, i.e. one that is not inside a quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-
-def _unquote(field: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(r'^"(?s:.*)"$') & (F.length(field) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))) \
-        .otherwise(field)
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _quoted_fields(lines: pd.Series) -> pd.Series:
+    csv.field_size_limit(2**31 - 1)
+    return lines.map(lambda line: None if line is None else next(csv.reader([line]), [""]))
 
 
 def field_count(line: Column) -> Column:
@@ -41,13 +38,14 @@ def field_count(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of strings.
 
-    Separators are commas outside double quotes; quoted fields lose their
-    quotes and doubled quotes inside become one. Text is otherwise kept
-    verbatim, spaces included. Lines without any quote, the common case, are
-    split on plain commas; only quoted lines pay for the quote-aware pattern.
+    Quoting is standard: a field that starts with a double quote ends at the
+    next single one, and doubled quotes inside stand for one; a quote further
+    on in a field is ordinary text. Text is otherwise kept verbatim, spaces
+    included. Lines without any quote, the common case, are split on commas;
+    only quoted lines go to Python's csv reader, in Arrow batches.
     """
-    quoted = F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
-    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
+    quoted = F.instr(line, '"') > 0
+    return F.when(quoted, _quoted_fields(F.when(quoted, line))).otherwise(F.split(line, ",", -1))
 
 
 def headers(files: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = "batch_id bigint, folder string, schema string, parts string"
+_COMMIT_SCHEMA = "batch_id bigint, folder string, schema string, parts string, landed string"
 
 
 class CommittedTable:
@@ -40,9 +40,11 @@ class CommittedTable:
         if self._known is None:
             try:
                 rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits").collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
-            self._known = sorted(((r["batch_id"], r["folder"], r["schema"], json.loads(r["parts"])) for r in rows),
+            self._known = sorted(((r["batch_id"], r["folder"], r["schema"], json.loads(r["parts"]), r["landed"]) for r in rows),
                                  key=lambda r: r[0])
         return self._known
 
@@ -55,29 +57,39 @@ class CommittedTable:
         commits = self._commits()
         return commits[-1][0] if commits else None
 
+    def next_batch(self) -> int:
+        """The id for a batch after all committed ones."""
+        commits = self._commits()
+        return commits[-1][0] + 1 if commits else 0
+
+    def landed(self) -> str | None:
+        """How far the committed batches reach, as recorded by their ``commit``."""
+        return max((c[4] for c in self._commits() if c[4]), default=None)
+
     def current(self) -> DataFrame | None:
         """The latest committed version, or None before the first commit."""
         commits = self._commits()
         if not commits:
             return None
-        _, _, schema_json, parts = commits[-1]
+        schema_json, parts = commits[-1][2:4]
         schema = T.StructType.fromJson(json.loads(schema_json))
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in parts])
 
-    def commit(self, batch_id: int, rows: DataFrame, append: bool = False) -> DataFrame:
+    def commit(self, batch_id: int, rows: DataFrame, append: bool = False, landed: str | None = None) -> DataFrame:
         """Write ``rows`` for batch ``batch_id`` and publish; returns the table as read back.
 
         By default ``rows`` is the complete new version. With ``append`` the
         rows are added to the current version: only the new folder is
         written, and the commit record lists it beside the earlier ones.
+        ``landed`` notes up to which landing time rows have been merged.
         """
         folder = f"v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         commits = self._commits()
         parts = (commits[-1][3] if append and commits else []) + [folder]
         schema_json = rows.schema.json()
-        record = self.spark.createDataFrame([(batch_id, folder, schema_json, json.dumps(parts))], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(batch_id, folder, schema_json, json.dumps(parts), landed)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
-        commits.append((batch_id, folder, schema_json, parts))
+        commits.append((batch_id, folder, schema_json, parts, landed))
         commits.sort(key=lambda r: r[0])
         return self.spark.read.schema(rows.schema).parquet(*[f"{self.path}/{p}" for p in parts])
