@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlog.llm.storage import stored
+from matchlog.llm.storage import broadcast_if_small, stored
 
 UNKNOWN = "und"
 WINDOW_BYTES = 256
@@ -133,8 +133,12 @@ def train(labelled: DataFrame, params: NetworkParams = NetworkParams()) -> ByteN
     windows spread over the text.
     """
     known = labelled.filter("lang is not null and text is not null")
+    sizes = broadcast_if_small(stored(known.groupBy("lang").count(), "languages"))
+    # Four times the bound by chance first, so that ranking a large language stays small.
+    drawn = known.select("doc_id", "lang").join(sizes, "lang").filter(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) * F.col("count") < 4 * 1_000_003 * params.documents_per_language)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = stored(known.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
+    chosen = stored(drawn.withColumn("n", F.row_number().over(order))
                     .filter(F.col("n") <= params.documents_per_language).select("doc_id", "lang").distinct(), "language-sample")
     step = F.greatest(F.lit(WINDOW_BYTES), F.ceil(F.length("text") / params.windows_per_document)).cast("int")
     windows = F.array_distinct(F.array(*[F.substring(F.col("text"), step * i + 1, F.lit(WINDOW_BYTES))
