@@ -9,14 +9,15 @@ set. The walk emits, per log and set, the number of scored rows and the
 sum of squared errors of the 3-place probability, which later aggregates
 combine into Brier scores.
 
-The parameter table is small and does not grow with the data; its size is
-checked before it is shipped to the tasks inside the fold's closure.
+The parameter sets don't grow with the data. They are shipped to the tasks
+inside the fold's closure, in blocks of bounded size with a walk for each.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from matchlog.operators.long_logs import cut_into_pieces, rounds_needed
 from matchlog.operators.ordering import match_order
 from matchlog.operators.ratings import MARGIN_MODES, by_log
 
-# Upper bound on parameter sets shipped to every task.
-MAX_PARAMETER_SETS = 10_000
+# Parameter sets that one walk scores; more take more walks.
+SETS_PER_WALK = 10_000
 
 SCORE_SCHEMA_FIELDS = (
     ("param_id", T.LongType()),
@@ -41,9 +42,7 @@ SCORE_SCHEMA_FIELDS = (
 
 
 def _load_params(params: DataFrame):
-    rows = params.select("param_id", "k", "home_adv", "base", "mov").limit(MAX_PARAMETER_SETS + 1).collect()
-    if len(rows) > MAX_PARAMETER_SETS:
-        raise ValueError(f"more than {MAX_PARAMETER_SETS} rating parameter sets; split the sweep")
+    rows = params.select("param_id", "k", "home_adv", "base", "mov").collect()
     for r in rows:
         if r["mov"] not in MARGIN_MODES:
             raise ValueError(f"unknown margin mode {r['mov']!r} in parameter set {r['param_id']}")
@@ -193,7 +192,7 @@ def _scores(walked: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team_id",),
-               work_dir=None, max_log_rows: int = 20_000_000) -> DataFrame:
+               work_dir=None, max_log_rows: int = 20_000_000, sets_per_walk: int = SETS_PER_WALK) -> DataFrame:
     """Per log and parameter set: rows scored (``n``) and sum of squared errors (``sse``).
 
     ``lines`` are raw landed match lines; they are cleaned here, and
@@ -201,10 +200,16 @@ def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team
     a function returning one), the walk takes as many rounds as the longest log
     has pieces of ``max_log_rows`` rows: each starts from the vectors of
     ratings where the one before it ended, and the rounds' scores add up.
+    Every ``sets_per_walk`` parameter sets take a walk of their own.
     """
-    keys = list(keys)
-    param_rows = _load_params(params)
+    keys, param_rows = list(keys), _load_params(params)
     prepared = _prepare(lines, keys)
+    blocks = [param_rows[i:i + sets_per_walk] for i in range(0, max(len(param_rows), 1), sets_per_walk)]
+    return reduce(DataFrame.unionByName, [_block_scores(prepared, keys, block, work_dir, max_log_rows) for block in blocks])
+
+
+def _block_scores(prepared: DataFrame, keys: list[str], param_rows, work_dir, max_log_rows: int) -> DataFrame:
+    """The scores of one block of parameter sets."""
     if work_dir is None:
         return _scores(_walk(prepared, keys, param_rows), keys)
     rounds = rounds_needed(prepared, keys, max_log_rows)
@@ -217,8 +222,8 @@ def log_scores(lines: DataFrame, params: DataFrame, keys: Sequence[str] = ("team
         walked = _walk(placed.filter(F.col("_piece") == i).drop("_piece"), keys, param_rows, seeds, emit_state=True)
         schema = walked.schema
         walked.write.parquet(f"{folder}/walked/round={i}")
-        seeds = lines.sparkSession.read.schema(schema).parquet(f"{folder}/walked/round={i}").filter(F.col("_seed_kind").isNotNull())
-    walked = lines.sparkSession.read.schema(schema).parquet(*[f"{folder}/walked/round={i}" for i in range(rounds)])
+        seeds = prepared.sparkSession.read.schema(schema).parquet(f"{folder}/walked/round={i}").filter(F.col("_seed_kind").isNotNull())
+    walked = prepared.sparkSession.read.schema(schema).parquet(*[f"{folder}/walked/round={i}" for i in range(rounds)])
     return _scores(walked, keys).groupBy(*keys, "param_id").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
 
 

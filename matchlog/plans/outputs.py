@@ -16,8 +16,9 @@ from matchlog.operators.ratings import RatingParams, rate_wide
 from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
 from matchlog.plans.summary import build_summary, report_rows
 from matchlog.schema import CLEAN_LOG_COLUMNS, RATED_LOG_COLUMNS, REQUIRED_COLUMNS
-from matchlog.session import run_dir
+from matchlog.session import materialize, run_dir, version_dir
 from matchlog.sources import csv_text
+from matchlog.sources.store import CommittedTable
 from matchlog.sources.tables import read_table
 
 RATINGS_CSV_SCHEMA = "team_id bigint, entity string, is_focal boolean, rating double"
@@ -33,13 +34,10 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing whatever the folder held, and read it back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
@@ -51,7 +49,7 @@ def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
     ordered = finals.select("team_id", "entity", "is_focal", "rating").orderBy(
         F.col("team_id").asc(), F.col("rating").desc(), F.col("is_focal").desc(), F.col("entity").asc_nulls_first(),
     )
-    ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    ordered.write.options(**CSV_OPTIONS).csv(path)
     return finals.sparkSession.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
 
 
@@ -59,10 +57,11 @@ def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each non-empty summary as CSV with a header; return (kind, rows) per written one."""
     written = []
     for kind, df in outputs.items():
+        df = materialize(df)
         if df.isEmpty():
             continue
         path = f"{folder}/{kind}"
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        df.write.options(**CSV_OPTIONS).csv(path)
         rows = df.sparkSession.read.options(**CSV_READ_OPTIONS).csv(path).count()
         written.append((kind, rows))
     spark = next(iter(outputs.values())).sparkSession
@@ -88,25 +87,25 @@ def rated_full_log(spark: SparkSession, tables_dir: str, params: RatingParams =
 
 
 def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write the cleaned and rated match log as Parquet and return it as read back.
+    """Store the cleaned and rated match log as the new version of the table in ``out``, and return it as read back.
 
-    The fold's output is already clustered by team, so each file holds
-    whole logs and Parquet statistics on team_id prune well; no folder per
-    team is created, which would mean millions of small folders at scale.
+    A rerun replaces the rows that ``CommittedTable(spark, out).current()``
+    returns; it never adds to them. There is no folder per team, which would
+    mean millions of small folders at scale.
     """
-    path = out or f"{run_dir(spark, 'matches_table')}/matches"
-    return write_table(rated_full_log(spark, tables_dir), path)
+    table = CommittedTable(spark, out or f"{run_dir(spark, 'matches_table')}/matches")
+    return table.commit(table.next_batch(), rated_full_log(spark, tables_dir))
 
 
 def ratings_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write every team's final ratings as CSV, best first, and read them back."""
-    path = out or f"{run_dir(spark, 'ratings_csv')}/ratings"
+    path = f"{version_dir(out or run_dir(spark, 'ratings_csv'))}/ratings"
     return write_ratings_csv(elo.final_ratings(rated_lines(spark, tables_dir)), path)
 
 
 def summary_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the opponent, map and tournament breakdowns as CSV, skipping empty ones."""
-    folder = out or run_dir(spark, "summary_csv")
+    folder = version_dir(out or run_dir(spark, "summary_csv"))
     log = clean_lines(spark, tables_dir, ["row_id", "team_id", "result", "goals_for", "goals_against",
                                           "player_1_goals", "player_2_goals", "opponent", "map", "tournament_no"])
     return write_summary_csvs(
@@ -142,17 +141,17 @@ JOB_COLUMNS = ("file_id", "line_no", "team_id") + tuple(c for c in REQUIRED_COLU
 
 
 def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions()) -> dict[str, str]:
-    """Validate, clean and rate uploaded files; write every output under ``out``.
+    """Validate, clean and rate uploaded files; write every output to a new folder in ``out``.
 
     Writes ``rejected`` (file_id, team_id, reason), ``matches`` (Parquet,
     the rated log), ``ratings`` (CSV), ``summary_*`` (CSV, non-empty only)
     and ``report`` (Parquet). The rated log is materialised once and every
     summary reads it back, so the fold runs once. Returns the output paths.
     """
-    spark = files.sparkSession
+    spark, out = files.sparkSession, version_dir(out)
     lines, checked = csv_text.accepted_lines(files)
     rejected = checked.filter(~F.col("ok")).select("file_id", "team_id", csv_text.rejection_reason().alias("reason"))
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    rejected.write.parquet(f"{out}/rejected")
 
     clean = normalize(csv_text.bind_by_name(lines))
     tiebreak = ("file_id", "line_no")
@@ -180,7 +179,7 @@ def run_report_job(files: DataFrame, out: str, options: JobOptions = JobOptions(
     if "tournaments" in parts:
         summaries["tournaments"] = parts["tournaments"]
     write_summary_csvs({f"summary_{k}": v for k, v in summaries.items()}, out)
-    report_rows(parts).write.mode("overwrite").parquet(f"{out}/report")
+    report_rows(parts).write.parquet(f"{out}/report")
     paths["report"] = f"{out}/report"
     return paths
 

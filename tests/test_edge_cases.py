@@ -13,6 +13,7 @@ from matchlog.operators.performance import overall_kpis, tournament_progress
 from matchlog.operators.ratings import rate_logs
 from matchlog.plans import breakdowns, forecasts, incremental, outputs, ratings
 from matchlog.sources.csv_text import split_fields
+from matchlog.sources.store import CommittedTable
 from matchlog.sources.tables import read_table
 
 
@@ -126,3 +127,11 @@ def test_report_without_ratings_can_run_twice(spark, tables_small):
     assert values and all(v.replace("-", "").isdigit() for v in values)
     matches = spark.read.parquet(paths["matches"]).groupBy("team_id").agg(F.max("seq").alias("last"), F.count("*").alias("n"))
     assert matches.filter("last <> n").isEmpty()
+
+
+def test_rerun_replaces_the_stored_match_table(spark, tables_small):
+    out = tempfile.mkdtemp(prefix="matchlog-test-")
+    for _ in range(2):
+        outputs.matches_table_write(spark, tables_small, out)
+    stored = CommittedTable(spark, out).current()
+    assert stored.count() == read_table(spark, tables_small, "match_rows").select("row_id").distinct().count()

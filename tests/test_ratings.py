@@ -229,3 +229,13 @@ def test_sweep_in_pieces_equals_one_walk(spark, tables_small):
     whole = log_scores(lines, params).toPandas()
     pieces = log_scores(lines, params, work_dir=tempfile.mkdtemp(prefix="matchlog-test-"), max_log_rows=150).toPandas()
     assert_same_rows(pieces, whole, ["team_id", "param_id"], ["team_id", "param_id", "n", "sse"])
+
+
+def test_sweep_in_blocks_of_parameter_sets_equals_one_walk(spark, tables_small):
+    from matchlog.operators.sweep import log_scores
+
+    lines = spark.read.parquet(f"{tables_small}/match_rows.parquet")
+    params = spark.read.parquet(f"{tables_small}/rating_params.parquet")
+    whole = log_scores(lines, params).toPandas()
+    assert len(whole)
+    assert_same_rows(log_scores(lines, params, sets_per_walk=25).toPandas(), whole, ["team_id", "param_id"])
