@@ -1,15 +1,14 @@
 """Scoring texts with a word model by deleted interpolation.
 
-A word's probability is that of its class after the class before it, times
-its own share of the class. The most frequent words are classes of their
-own; other words share a class with words of similar frequency. The class
-model mixes maximum-likelihood estimates of different order; the weights
-depend on how often the context was seen and are learned on counts held out
-from the estimates.
-
-Every listed word takes at least a fixed share of all tokens, which bounds
-the list that goes to every task. Only the rare words of each document are
-matched with the full vocabulary by a join, and none of them is frequent
+The probability of a word mixes three estimates: how often it followed the
+word before it, how often it occurs at all, and an even share for every word.
+The weight of the first depends on how often the word before was seen. All
+weights are learned on counts held out from the estimates.
+
+The probability of a pair is that of its words by themselves times a gain,
+which only pairs seen in training have. Frequent words and pairs each take at
+least a fixed share of all tokens, which bounds the lists that go to every
+task. All others are joined with the full counts, and none of them is frequent
 enough to make a key hot.
 """
 
@@ -20,26 +19,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlog.llm.storage import stored
 
 END = b"\n"
-_RARE, _START, _END = 0, 1, 2
-_OWN = 64
 _FLUSH = 400_000
+_BUCKETS = 64
+_STEPS = 8
 
 
 @dataclass(frozen=True)
 class ModelParams:
-    """``own_classes`` words are classes of their own; words with a share of ``listed_share`` of all tokens are listed.
+    """Words and pairs with a share of ``listed_share`` of all tokens are listed.
 
     One in ``held_out`` training documents serves to learn the weights.
     """
 
-    own_classes: int = 1000
     listed_share: float = 2e-6
     held_out: int = 10
     rounds: int = 40
@@ -75,53 +74,65 @@ def count_words(training: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")))
 
 
+class _Numbers(dict):
+    """The numbers of the listed words; any other word gets a negative one from its hash."""
+
+    def __missing__(self, word: bytes) -> int:
+        return (xxhash.xxh64_intdigest(word, 42) | 1 << 63) - (1 << 64)
+
+
+def _hashed(word: Column) -> Column:
+    """The number of an unlisted word."""
+    return F.xxhash64(word).bitwiseOR(F.lit(-(1 << 63)))
+
+
 @dataclass
 class WordList:
-    """The listed words: their number by word, and by number their class and their share of it (log10)."""
+    """The listed words by number, with their counts; number 0 is the end of a text."""
 
-    number: dict[bytes, int]
-    classes: np.ndarray
-    shares: np.ndarray
+    numbers: _Numbers
+    fitted: np.ndarray
     counts: np.ndarray
 
-    def classify(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers (-1: not listed) and classes of a text's words and its end."""
-        numbers = np.fromiter(map(self.number.get, words, [-1] * len(words)), np.int64, len(words))
-        return numbers, np.append(np.where(numbers < 0, _RARE, self.classes[numbers]), _END)
+    def place(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of a text's words, between the end of the text before and its own."""
+        return np.fromiter(map(self.numbers.__getitem__, [END, *words, END]), np.int64, len(words) + 2)
 
 
-def list_words(vocabulary: DataFrame, total: int, params: ModelParams) -> WordList:
-    """The words that take at least ``listed_share`` of all tokens, most frequent first."""
+def list_words(vocabulary: DataFrame, least: float) -> WordList:
+    """The words seen ``least`` times or more, most frequent first."""
     count = F.col("fitted") + F.col("held")
-    rows = (vocabulary.filter((count >= max(2, params.listed_share * total)) & (F.col("word") != END))
-            .select("word", count.alias("n")).toPandas().sort_values(["n", "word"], ascending=[False, True]))
-    counts = rows["n"].to_numpy(np.int64)
-    order = np.arange(len(counts))
-    classes = np.where(order < params.own_classes, _OWN + order, 3 + np.log2(np.maximum(counts, 1)).astype(np.int64).clip(0, _OWN - 4))
-    sums = np.bincount(classes, counts, _OWN + params.own_classes)
-    return WordList({bytes(w): i for i, w in enumerate(rows["word"])}, np.append(classes, _RARE), np.append(np.log10(counts / sums[classes]), 0.0),
-                    np.append(counts, 0))
+    rows = vocabulary.filter((count >= least) | (F.col("word") == END)).select("word", "fitted", count.alias("n")).toPandas()
+    rows["word"] = rows["word"].map(bytes)
+    ends = rows[rows["word"] == END]
+    rows = rows[rows["word"] != END].sort_values(["n", "word"], ascending=[False, True])
+    with_end = lambda c: np.append(ends[c].sum(), rows[c]).astype(np.int64)
+    return WordList(_Numbers({w: i for i, w in enumerate([END, *rows["word"]])}), with_end("fitted"), with_end("n"))
 
 
-def count_class_pairs(training: DataFrame, words, size: int) -> DataFrame:
-    """``pair`` (class before times ``size`` plus class) with its ``fitted`` and ``held`` counts."""
+def count_pairs(training: DataFrame, words) -> DataFrame:
+    """Every pair of neighbouring words, ``before`` and ``after``, with its ``fitted`` and ``held`` counts."""
+
+    def pairs(batches):
+        found, size = [], 0
+
+        def rows():
+            before, after = (np.concatenate([n[part] for n, _ in found]) for part in (slice(None, -1), slice(1, None)))
+            held = np.repeat([h for _, h in found], [len(n) - 1 for n, _ in found])
+            return pa.RecordBatch.from_arrays([pa.array(before), pa.array(after), pa.array(held)], ["before", "after", "is_held"])
 
-    def count(batches):
-        counts = np.zeros((2, size * size), np.int64)
         for batch in batches:
-            pairs = [], []
             for text, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                classes = words.value.classify(_words(text))[1]
-                pairs[held].append(np.append(_START, classes[:-1]) * size + classes)
-            for total, found in zip(counts, pairs):
-                if found:
-                    numbers, times = np.unique(np.concatenate(found), return_counts=True)
-                    total[numbers] += times
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(c[seen]) for c in counts]], ["pair", "fitted", "held"])
+                found.append((words.value.place(_words(text)), held))
+                size += len(found[-1][0])
+                if size > _FLUSH:
+                    yield rows()
+                    found, size = [], 0
+        if found:
+            yield rows()
 
-    return (training.select("text", "is_held").mapInArrow(count, "pair bigint, fitted bigint, held bigint")
-            .groupBy("pair").agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held")))
+    return (training.select("text", "is_held").mapInArrow(pairs, "before bigint, after bigint, is_held boolean")
+            .groupBy("before", "after").agg(F.count_if(~F.col("is_held")).alias("fitted"), F.count_if("is_held").alias("held")))
 
 
 def mixture_weights(estimates: np.ndarray, times: np.ndarray, bucket: np.ndarray, buckets: int, rounds: int) -> np.ndarray:
@@ -141,39 +152,47 @@ def mixture_weights(estimates: np.ndarray, times: np.ndarray, bucket: np.ndarray
     return weights
 
 
-def _estimates(counts: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood estimates after the class before, without context, and the uniform one."""
-    contexts, alone = counts.sum(axis=1), counts.sum(axis=0)
-    return np.stack([counts[before, after] / np.maximum(contexts[before], 1), alone[after] / max(alone.sum(), 1),
-                     np.full(len(before), 1 / len(counts))], axis=1)
-
+def word_weight(vocabulary: DataFrame, rounds: int) -> float:
+    """The weight of a word's own count against an even share for every word, learned on held-out counts.
 
-def _buckets(counts: np.ndarray) -> np.ndarray:
-    """The bucket of each context: how often it was seen, on a scale of powers of two."""
-    return np.log2(counts.sum(axis=1) + 1).astype(np.int64)
+    Counts are grouped on a logarithmic scale, which bounds the summary.
+    """
+    step = F.when(F.col("fitted") > 0, F.floor(F.log2("fitted") * _STEPS)).otherwise(-1)
+    rows = vocabulary.groupBy(step.alias("step")).agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held"), F.count("*").alias("words")).toPandas()
+    if not rows["held"].sum() or not rows["fitted"].sum():
+        return 0.5
+    own = rows["fitted"] / rows["words"] / rows["fitted"].sum()
+    even = np.full(len(rows), 1 / (rows["words"].sum() + 1))
+    return float(mixture_weights(np.stack([own, even], axis=1), rows["held"].to_numpy(), np.zeros(len(rows), np.int64), 1, rounds)[0, 0])
 
 
-def class_model(fitted: np.ndarray, held: np.ndarray, rounds: int) -> np.ndarray:
-    """log10 P(class | class before), with weights learned on ``held`` and estimates from all counts."""
-    before, after = np.nonzero(held)
-    weights = mixture_weights(_estimates(fitted, before, after), held[before, after], _buckets(fitted)[before], 64, rounds)
-    counts, size = fitted + held, len(fitted)
-    mixed = [(_estimates(counts, np.full(size, b), np.arange(size)) @ weights[k]) for b, k in enumerate(_buckets(counts))]
-    return np.log10(np.stack(mixed)).astype(np.float32)
+def _with_counts(pairs: DataFrame, side: str, listed: DataFrame, rare: DataFrame) -> DataFrame:
+    """``pairs`` with the counts of their word on one ``side``."""
+    named = lambda words: words.select(F.col("number").alias(side), F.col("fitted").alias(f"{side}_fitted"), F.col("n").alias(f"{side}_n"))
+    return (pairs.filter(F.col(side) >= 0).join(F.broadcast(named(listed)), side)
+            .unionByName(pairs.filter(F.col(side) < 0).join(named(rare), side)))
 
 
-def rare_word_weight(rare: DataFrame, params: ModelParams) -> float:
-    """The weight of a rare word's own estimate against an even share for every rare word, learned on held-out counts.
+def context_weights(pairs: DataFrame, alone: Column, rounds: int) -> np.ndarray:
+    """The weight of the pair's estimate, by how often the word before was seen (on a scale of powers of two).
 
-    Counts are grouped on a logarithmic scale, which bounds the summary.
+    ``alone`` is the probability of the word after by itself. The held-out
+    counts are summed by the ratio of the two estimates, on a logarithmic
+    scale. Where no held-out pair falls, the nearest weights serve.
     """
-    step = F.when(F.col("fitted") > 0, F.floor(F.log2("fitted") * 8)).otherwise(-1)
-    rows = rare.groupBy(step.alias("step")).agg(F.sum("fitted").alias("fitted"), F.sum("held").alias("held"), F.count("*").alias("words")).toPandas()
-    if not rows["held"].sum() or not rows["fitted"].sum():
-        return 0.5
-    own = rows["fitted"] / rows["words"] / rows["fitted"].sum()
-    even = np.full(len(rows), 1 / (rows.loc[rows["step"] >= 0, "words"].sum() + 1))
-    return float(mixture_weights(np.stack([own, even], axis=1), rows["held"].to_numpy(), np.zeros(len(rows), np.int64), 1, params.rounds)[0, 0])
+    ratio = F.col("fitted") / F.col("before_fitted") / alone
+    step = F.when(F.col("fitted") > 0, F.round(F.log2(ratio) * _STEPS))
+    rows = (pairs.filter("held > 0 and before_fitted > 0").groupBy(F.floor(F.log2(F.col("before_fitted") + 1)).alias("bucket"), step.alias("step"))
+            .agg(F.sum("held").alias("held")).toPandas())
+    weights = np.full(_BUCKETS, 0.5)
+    if len(rows):
+        ratios = np.exp2(rows["step"].to_numpy(np.float64) / _STEPS)
+        bucket = rows["bucket"].to_numpy(np.int64)
+        learned = mixture_weights(np.stack([np.nan_to_num(ratios), np.ones(len(rows))], axis=1), rows["held"].to_numpy(), bucket, _BUCKETS, rounds)
+        seen = np.unique(bucket)
+        weights = np.interp(np.arange(_BUCKETS), seen, learned[seen, 0]).clip(0, 0.9999)
+    weights[0] = 0
+    return weights
 
 
 def score_texts(docs: DataFrame, training: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
@@ -189,49 +208,70 @@ def score_texts(docs: DataFrame, training: DataFrame, params: ModelParams = Mode
     """
     spark = docs.sparkSession
     texts = training.select(F.col("text").cast("binary").alias("text"),
-                            (F.pmod(F.xxhash64("doc_id"), F.lit(params.held_out)) == 0).alias("is_held"))
+                            F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(params.held_out)) == 0, F.lit(False)).alias("is_held"))
     vocabulary = stored(count_words(texts), "vocabulary")
     count = F.col("fitted") + F.col("held")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
-    listed = list_words(vocabulary, total, params)
+    total, fitted, distinct = vocabulary.agg(F.coalesce(F.sum(count), F.lit(0)), F.coalesce(F.sum("fitted"), F.lit(0)), F.count("*")).first()
     least = max(2, params.listed_share * total)
-    rare = vocabulary.filter((count < least) & (F.col("word") != END))
-    rare_tokens, rare_words = rare.agg(F.coalesce(F.sum(count), F.lit(0)), F.count("*")).first()
-    own = rare_word_weight(rare, params)
+    listed = list_words(vocabulary, least)
+    rare = vocabulary.filter((count < least) & (F.col("word") != END)).select("word", _hashed(F.col("word")).alias("number"), "fitted", count.alias("n"))
+    own = word_weight(vocabulary, params.rounds)
+    alone = lambda seen, tokens: own * seen / max(tokens, 1) + (1 - own) / (distinct + 1)
 
-    size = _OWN + params.own_classes
     words = spark.sparkContext.broadcast(listed)
-    pairs = count_class_pairs(texts, words, size).toPandas()
-    counts = np.zeros((2, size * size), np.int64)
-    counts[:, pairs["pair"]] = pairs["fitted"], pairs["held"]
-    classes = spark.sparkContext.broadcast(class_model(*counts.reshape(2, size, size), params.rounds))
-    ends = vocabulary.filter(F.col("word") == END).agg(F.coalesce(F.sum(count), F.lit(0))).first()[0]
+    pairs = stored(count_pairs(texts, words), "word-pairs")
+    numbered = spark.createDataFrame(pa.table({"number": np.arange(len(listed.counts)), "fitted": listed.fitted, "n": listed.counts}))
+    counted = lambda some: _with_counts(_with_counts(some, "before", numbered, rare), "after", numbered, rare)
+    weights = context_weights(counted(pairs.filter("held > 0")), alone(F.col("after_fitted"), fitted), params.rounds)
+    weight = lambda seen: F.get(F.array(*map(F.lit, weights.tolist())), F.floor(F.log2(seen + 1)).cast("int"))
+
+    def gains(some):
+        share = weight(F.col("before_n"))
+        ratio = count / F.col("before_n") / alone(F.col("after_n"), total)
+        return counted(some).select("before", "after", F.log10(1 + share / (1 - share) * ratio).alias("gain"))
+
+    often = gains(pairs.filter(count >= least)).toPandas()
+    often["pair"] = often["before"] * len(listed.counts) + often["after"]
+    often = often.sort_values("pair")
+    frequent = spark.sparkContext.broadcast((np.append(often["pair"], np.iinfo(np.int64).max).astype(np.int64), np.append(often["gain"], 0.0)))
     scale = total + distinct + 1
 
     def judge(batches):
-        base, first = np.log10((words.value.counts + 1) / scale), TaskContext.get().partitionId() << 40
-        end = np.log10((ends + 1) / scale)
+        counts, (keys, gain), first = words.value.counts, frequent.value, TaskContext.get().partitionId() << 40
+        base, single = np.log10((counts + 1) / scale), np.log10(alone(counts, total))
+        rest = np.log10(1 - weights[np.log2(counts + 1).astype(np.int64)])
         for batch in batches:
-            rows = []
+            rows, others = [], [np.empty((2, 0), np.int64)]
             for text in batch.column(1).to_pylist():
                 found = _words(text)
-                numbers, kinds = words.value.classify(found)
-                known = numbers[numbers >= 0]
-                unlisted = [found[i] for i in np.flatnonzero(numbers < 0)]
-                score = classes.value[np.append(_START, kinds[:-1]), kinds].sum(dtype=np.float64) + words.value.shares[known].sum()
-                rows.append((first, len(found) + 1, len(known) + (ends > 0), float(base[known].sum() + end), float(score), unlisted))
+                numbers = words.value.place(found)
+                before, after = numbers[:-1], numbers[1:]
+                known = after[after >= 0]
+                pair = np.where((before >= 0) & (after >= 0), before * len(counts) + after, -1)
+                at = np.searchsorted(keys, pair)
+                is_listed = keys[at] == pair
+                score = single[known].sum() + rest[before[before >= 0]].sum() + gain[at[is_listed]].sum()
+                others.append(np.stack([before, after])[:, ~is_listed])
+                rows.append((first, len(after), len(known) - (counts[0] == 0), float(base[known].sum()), float(score),
+                             [found[i] for i in np.flatnonzero(after < 0)]))
                 first += 1
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)]],
-                                             ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "unlisted"])
+            ends = np.cumsum([o.shape[1] for o in others]).astype(np.int32)
+            unlisted = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(others, axis=1))), ["before", "after"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], unlisted],
+                                             ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "words", "pairs"])
 
     judged = stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        judge, "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, unlisted array<binary>"), "judged")
+        judge, "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, words array<binary>, "
+               "pairs array<struct<before:bigint,after:bigint>>"), "judged")
     seen = F.coalesce(F.col("n"), F.lit(0))
-    share = own * seen / max(rare_tokens, 1) + (1 - own) / (rare_words + 1)
-    others = (judged.select("row", F.explode("unlisted").alias("word")).join(rare.select("word", count.alias("n")), "word", "left")
-              .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.log10((seen + 1) / scale)).alias("base"), F.sum(F.log10(share)).alias("more")))
+    by_word = (judged.select("row", F.explode("words").alias("word")).join(rare.select("word", "n"), "word", "left")
+               .select("row", F.col("n").isNotNull().cast("int").alias("known"), F.log10((seen + 1) / scale).alias("base"),
+                       F.log10(alone(seen, total) * (1 - weight(seen))).alias("more")))
+    by_pair = (judged.select("row", F.inline("pairs")).join(gains(pairs.filter(count < least)), ["before", "after"])
+               .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")))
+    others = by_word.unionByName(by_pair).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")])
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return judged.drop("unlisted").join(others, "row", "left").select(
+    return judged.drop("words", "pairs").join(others, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         plus("base_score", "base").alias("base_score"), plus("score", "more").alias("score"))

@@ -91,7 +91,7 @@ def test_word_model_counts_and_probabilities(spark):
         if i is not None and (i < 150 or i == 501):
             counts.update(tokens[i])
     total, distinct = sum(counts.values()), len(counts)
-    params = language_model.ModelParams(own_classes=20, listed_share=0.002)
+    params = language_model.ModelParams(listed_share=0.002)
     got = language_model.score_texts(docs, training, params).collect()
     assert len(got) == len(rows)
     for r in got:
@@ -102,10 +102,27 @@ def test_word_model_counts_and_probabilities(spark):
     assert language_model.score_texts(docs, training.limit(0)).filter("n_known = 0").count() == len(rows)
 
 
-def test_class_model_sums_to_one_and_learns_the_context():
-    rng = np.random.default_rng(0)
-    fitted = rng.poisson(np.eye(6)[[1, 2, 3, 4, 5, 0]] * 300 + 1)
-    held = rng.poisson(np.eye(6)[[1, 2, 3, 4, 5, 0]] * 30 + 0.1)
-    chances = 10.0 ** language_model.class_model(fitted, held, 40).astype(float)
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
-    assert (chances[range(6), [1, 2, 3, 4, 5, 0]] > 0.9).all()
+def test_word_model_knows_pairs_of_uncommon_words(spark):
+    """Made-up texts in which every word has a fixed successor."""
+    rng = random.Random(8)
+    texts = [" ".join(f"a{i} b{i}" for i in rng.choices(range(1200), [3] * 600 + [1] * 600, k=60)) for _ in range(800)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    some = range(700, 1100)
+    docs = spark.createDataFrame([(1, " ".join(f"a{i} b{i}" for i in some)), (2, " ".join(f"a{i} b{i + 1}" for i in some))], "doc_id bigint, text string")
+    for params in (language_model.ModelParams(), language_model.ModelParams(listed_share=0.0005)):
+        score = {r.doc_id: r.score for r in language_model.score_texts(docs, training, params).collect()}
+        assert score[1] > score[2] + 400
+
+
+def test_word_model_sums_to_one(spark):
+    """The chances of all first words, worked out from texts of one and two words, and of the empty text."""
+    rng = random.Random(9)
+    training = [(i, " ".join(rng.choice(["a b", "c", "b a d"]) for _ in range(rng.randint(0, 4)))) for i in range(60)]
+    words = ["a", "b", "c", "d", "unseen"]
+    texts = ["", *words, *[f"{v} {w}" for v in words for w in words]]
+    frames = [spark.createDataFrame(rows, "doc_id bigint, text string") for rows in (list(enumerate(texts)), training)]
+    for share in (2e-6, 0.15):
+        got = {r.doc_id: 10 ** r.score for r in language_model.score_texts(*frames, language_model.ModelParams(listed_share=share)).collect()}
+        one, two = np.array([got[i] for i in range(1, 6)]), np.array([got[i] for i in range(6, 31)]).reshape(5, 5)
+        first = np.linalg.solve(np.eye(5) - two / one, one)
+        assert math.isclose(first.sum() + got[0], 1, abs_tol=1e-6)
