@@ -3,7 +3,8 @@
 The reputation of a host is the posterior of its share of bad pages. Each
 level's prior is the level above: a host starts from its registered domain,
 a domain from its suffix, and a suffix from all pages; the weight of each
-prior is estimated from how much the groups of that level differ.
+prior is estimated from how much the groups of that level differ. A host
+without labelled pages is judged by its prior alone.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlog.llm.columns import let, lower_ascii
+from matchlog.llm.columns import let, log_factorial, lower_ascii
 from matchlog.llm.storage import stored
 
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
@@ -73,21 +74,43 @@ def _posterior(groups: DataFrame, parents: DataFrame, parent: str, params: Reput
 
     The prior's mean is the parent's posterior mean. Its weight follows by
     moments: groups of binomial counts scatter around their parents by
-    m(1-m)/n plus what the groups truly differ by.
+    m(1-m)/n plus what the groups truly differ by. A group without pages
+    may also be off by what its parent's share is uncertain by, so its weight
+    is less.
     """
-    with_mean = groups.join(parents.select(parent, (F.col("a") / (F.col("a") + F.col("b"))).alias("mean")), parent)
+    size = F.col("a") + F.col("b")
+    with_mean = groups.join(parents.select(parent, (F.col("a") / size).alias("mean"), (size / (size + 1)).alias("sure")), parent)
     spread = F.col("mean") * (1 - F.col("mean"))
     off = F.col("bad") - F.col("pages") * F.col("mean")
     extra = F.sum(off * off - F.col("pages") * spread) / F.sum(F.col("pages") * (F.col("pages") - 1) * spread)
     weight = F.when(extra > 0, F.greatest(F.lit(params.least_weight), F.least(F.lit(params.most_weight), 1 / extra - 1))
                     ).otherwise(params.most_weight)
     weighed = with_mean.crossJoin(F.broadcast(with_mean.agg(F.coalesce(weight, F.lit(params.most_weight)).alias("weight"))))
+    both = F.col("sure") * F.col("weight") / (F.col("weight") + 1)
+    weighed = weighed.withColumn("weight", F.when(F.col("pages") == 0, both / (1 - both)).otherwise(F.col("weight")))
     return weighed.select(*groups.columns, (F.col("bad") + F.col("weight") * F.col("mean")).alias("a"),
                           (F.col("pages") - F.col("bad") + F.col("weight") * (1 - F.col("mean"))).alias("b"))
 
 
+def _with_unlabelled(groups: DataFrame, name: str, parents: DataFrame, parent: str) -> DataFrame:
+    """``groups`` and, for each parent, a group without pages that stands for all its unlabelled ones.
+
+    It is named ``/`` and the parent; no host has a slash.
+    """
+    none = F.lit(0.0)
+    return groups.select(name, parent, "bad", "pages").union(parents.select(F.concat(F.lit("/"), parent), parent, none, none))
+
+
 def beta_above(a: Column, b: Column, cut: float, points: int = 400) -> Column:
-    """P(X > cut) for X beta(a, b), by summing the density over eight standard deviations around the mean."""
+    """P(X > cut) for X beta(a, b).
+
+    The density of beta(a + 1, b + 1), which is finite everywhere, is summed
+    over eight standard deviations around its mean; what the two distributions
+    differ by has a closed form.
+    """
+    log_beta = log_factorial(a - 1) + log_factorial(b - 1) - log_factorial(a + b - 1)
+    differ = F.exp(a * F.log(F.lit(cut)) + b * F.log(F.lit(1 - cut)) - log_beta) * (cut * (a + b) / b - 1) / a
+    a, b = a + 1, b + 1
     mean = a / (a + b)
     sd = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
     ends = F.struct(F.greatest(F.lit(0.0), mean - 8 * sd).alias("lo"), F.least(F.lit(1.0), mean + 8 * sd).alias("hi"), mean.alias("m"),
@@ -101,7 +124,7 @@ def beta_above(a: Column, b: Column, cut: float, points: int = 400) -> Column:
                                (s["all"] + d).alias("all"), (s["above"] + F.when(x(i) > cut, d).otherwise(0.0)).alias("above"))))
         return let(both, lambda s: s["above"] / s["all"])
 
-    return let(ends, chance)
+    return let(ends, chance) + differ
 
 
 def reputations(outcomes: DataFrame, params: ReputationParams = ReputationParams()) -> DataFrame:
@@ -110,33 +133,50 @@ def reputations(outcomes: DataFrame, params: ReputationParams = ReputationParams
     ``outcomes`` has ``url`` and ``bad`` (0 or 1) for labelled pages. Pages
     are counted per host before anything is joined, so a host with very many
     pages costs no more than any other. One page more of either kind is added
-    to the counts over all pages, which keeps every posterior proper.
+    to the counts over all pages, which keeps every posterior proper. Rows
+    with no ``pages`` stand for the unlabelled hosts of a domain (``/`` and the
+    domain), of the unlabelled domains of a suffix (``//`` and the suffix) and
+    of all other suffixes (``///``).
     """
     suffix, domain = _levels(F.col("host"), params)
     hosts = stored(outcomes.filter("bad in (0, 1)").select(host_of(F.col("url")).alias("host"), "bad").filter("host <> ''")
                    .groupBy("host").agg(F.sum("bad").cast("double").alias("bad"), F.count("*").cast("double").alias("pages"))
-                   .select("host", domain.alias("domain"), suffix.alias("suffix"), F.lit(0).alias("top"), "bad", "pages"), "hosts")
+                   .select("host", domain.alias("domain"), suffix.alias("suffix"), F.lit("").alias("top"), "bad", "pages"), "hosts")
     total = lambda *keys: hosts.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages"))
     top = total("top").select("top", (F.col("bad") + 1).alias("a"), (F.col("pages") - F.col("bad") + 1).alias("b"))
-    suffixes = stored(_posterior(total("suffix", "top"), top, "top", params), "suffixes")
-    domains = stored(_posterior(total("domain", "suffix"), suffixes, "suffix", params), "domains")
-    judged = _posterior(hosts.drop("suffix", "top"), domains, "domain", params)
+    suffixes = stored(_posterior(_with_unlabelled(total("suffix", "top"), "suffix", top, "top"), top, "top", params), "suffixes")
+    domains = stored(_posterior(_with_unlabelled(total("domain", "suffix"), "domain", suffixes, "suffix"), suffixes, "suffix", params), "domains")
+    judged = _posterior(_with_unlabelled(hosts, "host", domains, "domain"), domains, "domain", params)
     return judged.select("host", F.col("pages").cast("bigint").alias("pages"), F.col("bad").cast("bigint").alias("bad"),
                          (F.col("a") / (F.col("a") + F.col("b"))).alias("bad_share"),
                          (beta_above(F.col("a"), F.col("b"), params.bad_share) >= params.certainty).alias("blocked"))
 
 
-def judge_urls(pages: DataFrame, hosts: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
+def judge_hosts(names: DataFrame, hosts: DataFrame, params: ReputationParams = ReputationParams()) -> DataFrame:
+    """``host``, ``bad_share`` and ``blocked`` of every host in ``names``; unlabelled ones have the verdict of their nearest level with labels."""
+    suffix, domain = _levels(F.col("host"), params)
+    found = names.select("host").filter("host <> ''").distinct().join(hosts.filter("pages > 0").select("host", "bad_share", "blocked"), "host", "left")
+    levels = {"/": domain, "//": suffix, "///": F.lit("")}
+    for mark, name in levels.items():
+        group = hosts.filter("pages = 0").select(F.col("host").alias("_group"), F.col("blocked").alias("_blocked"))
+        found = (found.withColumn("_name", F.concat(F.lit(mark), name)).join(group, F.col("_name") == F.col("_group"), "left")
+                 .select("host", "bad_share", F.coalesce("blocked", "_blocked").alias("blocked")))
+    return found
+
+
+def judge_urls(pages: DataFrame, hosts: DataFrame, rules: Sequence[tuple[str, str]] = RULES,
+               params: ReputationParams = ReputationParams()) -> DataFrame:
     """The verdict on every row of ``pages`` (``page_id``, ``url``).
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` (``allow`` or ``block``) and the host's ``bad_share`` (null if
     it has no labelled page). A rule decides where one fits, else the host's
-    reputation; a host without labelled pages is allowed, as is a null url or
-    one without ``://``, whose host and path are empty.
+    reputation, which for a host without labelled pages is that of its domain,
+    suffix or all pages, whichever is the nearest with labels. A null url or
+    one without ``://`` is allowed; its host and path are empty.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).join(
-        hosts.select("host", "bad_share", "blocked"), "host", "left")
+        stored(judge_hosts(parts, hosts, params), "host-verdicts"), "host", "left")
     by_host = F.when(F.col("blocked"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_host).alias("verdict"), "bad_share")

@@ -92,6 +92,19 @@ def test_url_parts_rules_and_reputation(spark):
     assert {r.verdict for r in judge_urls(frame, none).collect() if not r.rule} == {"allow"}
 
 
+def test_unlabelled_hosts_are_judged_by_their_domain_or_suffix(spark):
+    labelled = [(f"http://h{i}.bad.net/", 1) for i in range(5)] + [(f"http://h{i}.good{i}.net/", 0) for i in range(8)]
+    labelled += [(f"http://h.d{i}.evil/", 1) for i in range(5)]
+    hosts = reputations(spark.createDataFrame(labelled * 40, "url string, bad int"))
+    expected = {"http://new.bad.net/": "block", "http://bad.net/": "block", "http://new.good1.net/": "allow", "http://new.d7.evil/": "block",
+                "http://new.d7.net/": "allow", "http://new.other/": "allow", "http://h1.bad.net/": "block", "no host": "allow"}
+    pages = spark.createDataFrame(list(enumerate(expected)), "page_id bigint, url string")
+    got = {r.page_id: (r.verdict, r.bad_share is None) for r in judge_urls(pages, hosts, ()).collect()}
+    assert got == {i: (v, "h1" not in url) for i, (url, v) in enumerate(expected.items())}
+
+
 def test_beta_tail(spark):
     got = spark.range(1).select(beta_above(F.lit(3.0), F.lit(2.0), 0.5), beta_above(F.lit(400.0), F.lit(100.0), 0.5)).first()
     assert abs(got[0] - 0.6875) < 2e-3 and got[1] > 0.999
+    steep = spark.range(1).select(beta_above(F.lit(1.0), F.lit(0.1), 0.5), beta_above(F.lit(0.1), F.lit(0.1), 0.5)).first()
+    assert abs(steep[0] - 0.5 ** 0.1) < 2e-3 and abs(steep[1] - 0.5) < 2e-3
