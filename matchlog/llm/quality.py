@@ -25,15 +25,13 @@ _EXACT_TERMS = 1000
 class RiskParams:
     """The guarantee: with probability ``1 - error`` no stratum loses more than ``false_rejection`` of its good documents.
 
-    Strata are spread over ``strata`` buckets by a hash, which bounds the
-    table of cutoffs; strata that share a bucket share their cutoffs.
+    Every language is a stratum, and so are the documents without one.
     ``cost`` is how many junk documents a cutoff must catch to make up for
     one good document lost.
     """
 
     false_rejection: float = 0.03
     error: float = 0.05
-    strata: int = 64
     steps: int = 100
     cost: float = 5.0
 
@@ -83,8 +81,9 @@ def _levels(params: RiskParams) -> Column:
     return F.array(*[F.struct(F.lit(r).alias("rule"), v.alias("level")) for r, v in zip(RULES, values)])
 
 
-def _stratum(params: RiskParams) -> Column:
-    return F.pmod(F.xxhash64("lang"), F.lit(params.strata)).cast("int")
+def _stratum() -> Column:
+    """The language after an equals sign, or an empty string for null, so that null can be grouped and joined."""
+    return F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
 
 
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
@@ -118,7 +117,7 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, params: RiskParams = R
     in such a fixed order each test may use the full error.
     """
     marks = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    counts = stored(measured.join(marks, "doc_id").select(_stratum(params).alias("stratum"), "good", F.explode(_levels(params)).alias("r"))
+    counts = stored(measured.join(marks, "doc_id").select(_stratum().alias("stratum"), "good", F.explode(_levels(params)).alias("r"))
                     .groupBy("stratum", "r.rule", "r.level").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("junk")),
                     "rule-levels")
     sizes = counts.groupBy("stratum", "rule").agg(F.sum("good").alias("n"))
@@ -140,14 +139,13 @@ def judge(measured: DataFrame, cutoffs: DataFrame, params: RiskParams = RiskPara
 
     The base rules reject texts under 50 words and texts of which over half
     the words repeat. Without a cutoff for its stratum a rule rejects
-    nothing. The cutoffs are at most one row per bucket and rule, which
-    bounds the broadcast.
+    nothing.
     """
-    by_stratum = (cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    by_stratum = stored(cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")), "cutoffs")
     failed = F.transform(F.filter(_levels(params), lambda r: F.coalesce(r["level"] > F.try_element_at("cutoffs", r["rule"]), F.lit(False))),
                          lambda r: r["rule"])
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (measured.withColumn("stratum", _stratum(params)).join(F.broadcast(by_stratum), "stratum", "left")
+    return (measured.withColumn("stratum", _stratum()).join(broadcast_if_small(by_stratum, 100_000), "stratum", "left")
             .withColumns({"base_failed": base, "failed_rules": failed})
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)).drop("stratum", "cutoffs"))
 

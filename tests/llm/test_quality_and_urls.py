@@ -63,6 +63,16 @@ def test_cutoffs_catch_junk_within_the_limit(spark):
     assert kept[1] >= 0.94 and kept[0] == 0
 
 
+def test_each_language_has_its_own_cutoffs(spark):
+    """Made-up documents: symbols mark junk in German, while all good Polish ones and those without a language have them."""
+    docs, labels = labelled_documents(spark)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 400 == 0, "pl").when(F.col("doc_id") % 400 == 200, None).otherwise("de"))
+    measured = measure(docs)
+    kept = judge(measured, learn_cutoffs(measured, labels, RiskParams(false_rejection=0.06))).join(labels, "doc_id")
+    assert kept.filter("quality = 1 and not kept").count() == 0
+    assert kept.filter("quality = 0 and lang = 'de' and kept").count() == 0
+
+
 def test_too_few_labels_reject_nothing(spark):
     docs, labels = labelled_documents(spark, 40, 10)
     assert drop_rejected(docs, labels).count() == 50
