@@ -3,8 +3,8 @@
 Pages of one host share a template. Merging their element trees shows, for
 every branch, how much its layout and its text vary from page to page: an
 article differs everywhere, a template part repeats. Branches of low
-importance are removed from each page. Where markup names its purpose, such
-as a menu or an article, the importance is fixed.
+importance are removed from each page. Parts that markup names as a menu or
+the like are removed too, but never one that holds the page's article.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class ImportanceParams:
 
 # Elements whose content is never page text.
 HIDDEN = frozenset("script style noscript template textarea title svg iframe object select option button canvas audio video".split())
-# Elements that are never part of an article.
+# Elements that are not part of an article.
 CHROME = frozenset("nav footer aside form menu dialog fieldset".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -61,12 +61,22 @@ _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"
 _NAME = re.compile(r"[a-z]+")
 
 
-@dataclass
+# How much text counts towards being the article if it stands in a named template part.
+_IN_CHROME = 0.2
+
+
+@dataclass(eq=False)
 class _Element:
+    """``main`` is the innermost marked article around an element; ``size`` is the text that speaks for it as the page's article."""
+
     tag: str
     branch: str
-    in_main: bool
-    removed: bool
+    parent: _Element | None = None
+    main: _Element | None = None
+    hidden: bool = False
+    chrome: bool = False
+    in_chrome: bool = False
+    size: float = 0.0
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
@@ -79,28 +89,49 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
         hidden = "hidden" in found or found.get("aria-hidden") == "true" or "display:none" in found.get("style", "").replace(" ", "")
     names = set(_NAME.findall(named))
     is_main = tag in ("article", "main") or role in ("main", "article")
-    chrome = tag in CHROME or role in CHROME_ROLES or (tag == "header" and not parent.in_main) or (
+    chrome = tag in CHROME or role in CHROME_ROLES or (tag == "header" and not parent.main) or (
         bool(names & CHROME_NAMES) and not is_main and tag not in ("html", "body"))
     branch = parent.branch
     if tag not in ("html", "body", "article", "main") and (named or tag in ("div", "section")) and not names & MAIN_NAMES:
         branch = f"{branch}/{tag}.{re.sub(r'[0-9]{3,}', '0', named)}"
-    return _Element(tag, branch, parent.in_main or is_main, parent.removed or hidden or chrome)
+    opened = _Element(tag, branch, parent, parent.main, parent.hidden or hidden, chrome, parent.in_chrome or chrome)
+    if is_main:
+        opened.main = opened
+    return opened
+
+
+def _keep_article(elements: list[_Element], blocks: list[tuple[str, _Element]]) -> None:
+    """Settle which elements are ``in_chrome``: none that holds the article.
+
+    The article is the marked one, or the container of paragraphs, that has
+    the most text.
+    """
+    for text, element in blocks:
+        holders = {element.main, element.parent if element.tag == "p" else None} - {None}
+        for holder in holders:
+            holder.size += len(text) * (_IN_CHROME if element.in_chrome else 1)
+    around = max(elements, key=lambda e: e.size)
+    if around.size and around.in_chrome:
+        while around:
+            around.chrome, around = False, around.parent
+        for element in elements[1:]:
+            element.in_chrome = element.chrome or element.parent.in_chrome
 
 
 def page_blocks(source: str) -> list[tuple[str, str, str]]:
     """The blocks of text outside named template parts: (text, branch, tag), in page order.
 
     A block is a run of text between the borders of block elements, with
-    character references decoded and white space turned into one space. If
-    the page marks an article, only text inside it is returned. The branch
-    is the path of the named or generic containers around the block.
+    character references decoded and white space turned into one space. The
+    branch is the path of the named or generic containers around the block.
     """
-    stack, text, blocks, at = [_Element("", "", False, False)], [], [], 0
+    stack, text, blocks, at = [_Element("", "")], [], [], 0
+    elements = stack[:]
 
     def end_block():
         if text:
-            if not stack[-1].removed and (joined := " ".join(html.unescape("".join(text)).split())):
-                blocks.append((stack[-1].in_main, joined, stack[-1].branch, stack[-1].tag))
+            if not stack[-1].hidden and (joined := " ".join(html.unescape("".join(text)).split())):
+                blocks.append((joined, stack[-1]))
             text.clear()
 
     while m := _MARKUP.search(source, at):
@@ -134,10 +165,11 @@ def page_blocks(source: str) -> list[tuple[str, str, str]]:
         if stack[-1].tag in ENDED_BY and tag in ENDED_BY[stack[-1].tag]:
             stack.pop()
         stack.append(_opened(tag, m[3] or m[6] or "", stack[-1]))
+        elements.append(stack[-1])
     text.append(source[at:])
     end_block()
-    marked = any(b[0] for b in blocks)
-    return [b[1:] for b in blocks if b[0] or not marked]
+    _keep_article(elements, blocks)
+    return [(joined, e.branch, e.tag) for joined, e in blocks if not e.in_chrome]
 
 
 def _hash(*parts: str) -> int:

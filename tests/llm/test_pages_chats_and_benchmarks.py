@@ -20,6 +20,17 @@ def test_article_without_named_parts():
     assert text_of(source) == "A & B\nOne two three\nCafé — <i> 2 < 3\nfirst\nsecond\n1\n2"
 
 
+def test_named_containers_and_teasers_do_not_hide_the_article():
+    body = "A long report on the match " * 5
+    for name in ("site has-sidebar", "no-sidebar", "with-comments"):
+        for inside in (f"<article><p>{body}</article>", f"<p>{body}</p>"):
+            source = f'<body><nav>Menu</nav><div class="{name}">{inside}<div class="sidebar">Side</div></div><footer>End</footer>'
+            assert text_of(source) == body.strip()
+    assert text_of(f'<form id="page"><nav>Menu</nav><article>{body}</article></form>') == body.strip()
+    assert text_of(f"<div><p>{body}</p></div><article>Teaser</article>") == f"{body.strip()}\nTeaser"
+    assert text_of(f'<article>{body}</article><div id="comments"><article><p>Reader</p></article></div>') == body.strip()
+
+
 def test_odd_markup():
     assert text_of("") == "" and text_of("plain\n text") == "plain text"
     assert text_of("<p>a</b></div>b<p title='>'>c<script>x") == "a b\nc" or text_of("<p>a</b></div>b") == "a\nb"
