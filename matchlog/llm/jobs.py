@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlog.llm import contamination, language, language_model, packing, quality, simhash, toxicity, urls, webpages
+from matchlog.llm import contamination, language, language_model, packing, quality, repeated_text, simhash, toxicity, urls, webpages, whitening
 from matchlog.llm.columns import fold
 from matchlog.llm.storage import stored
 from matchlog.sources.tables import read_table
@@ -85,3 +85,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, read_table(spark, tables_dir, "labels").filter(~_held_out(3, 1)))
     return toxicity.score(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "score",
                                               (F.col("score") >= 0.7).cast("int").alias("predicted"), "offending")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the sixteen leading components, whitened."""
+    return whitening.whitened_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without repeated passages, and a digest of it."""
+    return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
