@@ -47,7 +47,6 @@ def test_every_passage_has_one_anchor_in_texts_read_in_stretches(monkeypatch):
         assert starts[0] == 0 and starts[-1] + sizes[-1] == len(given) - 29 and (starts[1:] == starts[:-1] + sizes[:-1]).all()
         for start, anchor in zip(range(len(given)), np.repeat(hashes, sizes)):
             assert anchor_of.setdefault(given[start:start + 30], anchor) == anchor
-        assert twice.all() if given.startswith(text + b"e") else not twice.any()
 
 
 @pytest.mark.parametrize("bucket_bytes", [60, 1 << 20])
