@@ -40,7 +40,7 @@ def kpi_section(kpis: DataFrame, current: DataFrame | None, keys: Sequence[str]
         ("Games", F.col("games").cast("string")),
         ("Record", F.concat_ws("-", F.col("wins").cast("string"), F.col("losses").cast("string"))),
         ("Win rate", pct(F.col("win_pct"))),
-        ("Goal difference", F.format_string("%+d", F.col("goal_diff"))),
+        ("Goal difference", F.when(F.col("goal_diff").isNotNull(), F.format_string("%+d", F.col("goal_diff")))),
         ("Goals per game", fixed(F.col("goals_per_game"), 2)),
         ("Player 1 share", F.concat(fixed(F.col("player_1_goal_share_percentage"), 2), F.lit("%"))),
         ("Player 2 share", F.concat(fixed(F.col("player_2_goal_share_percentage"), 2), F.lit("%"))),

@@ -40,8 +40,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
-    """Final ratings as CSV with a header, ordered by team then best first; read back typed.
+def write_ratings_csv(finals: DataFrame, path: str) -> None:
+    """Final ratings as CSV with a header, ordered by team then best first.
 
     The global sort is a range-partitioned distributed sort, so part files
     follow each other in order.
@@ -50,7 +50,11 @@ def write_ratings_csv(finals: DataFrame, path: str) -> DataFrame:
         F.col("team_id").asc(), F.col("rating").desc(), F.col("is_focal").desc(), F.col("entity").asc_nulls_first(),
     )
     ordered.write.options(**CSV_OPTIONS).csv(path)
-    return finals.sparkSession.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The ratings that ``write_ratings_csv`` wrote to ``path``, typed."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(RATINGS_CSV_SCHEMA).csv(path)
 
 
 def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
@@ -97,10 +101,16 @@ def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None =
     return table.commit(table.next_batch(), rated_full_log(spark, tables_dir))
 
 
-def ratings_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Write every team's final ratings as CSV, best first, and read them back."""
+def export_ratings(spark: SparkSession, tables_dir: str, out: str | None = None) -> str:
+    """Write every team's final ratings as CSV, best first, to a new folder in ``out``; returns that folder."""
     path = f"{version_dir(out or run_dir(spark, 'ratings_csv'))}/ratings"
-    return write_ratings_csv(elo.final_ratings(rated_lines(spark, tables_dir)), path)
+    write_ratings_csv(elo.final_ratings(rated_lines(spark, tables_dir)), path)
+    return path
+
+
+def ratings_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every team's final ratings as read back from the CSV that ``export_ratings`` writes."""
+    return read_ratings_csv(spark, export_ratings(spark, tables_dir, out))
 
 
 def summary_csv_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

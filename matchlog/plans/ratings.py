@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
+from matchlog.operators.curation import merge_spellings
+from matchlog.operators.joint_strength import joint_ratings
 from matchlog.operators.long_logs import rate_with_long_logs
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
-from matchlog.plans.common import MAX_LOG_ROWS, rated_lines
+from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
 from matchlog.session import materialize, run_dir
-from matchlog.sources.tables import read_table
+from matchlog.sources.tables import match_lines, read_table
 
 
 def elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +96,11 @@ def single_log_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_to_head_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meeting with a named opponent, the rating gap before it and its change since earlier meetings."""
     return elo.rating_gaps(rated_lines(spark, tables_dir))
+
+
+def joint_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team and every opponent, whatever the spelling, rated on one scale over all logs."""
+    names = merge_spellings(match_lines(spark, tables_dir, ["opponent"])).select("opponent", "opponent_name")
+    met = (clean_lines(spark, tables_dir, ["row_id", "team_id", "opponent", "home_or_away", "result"])
+           .groupBy("team_id", "opponent", "home_or_away", "result").agg(F.count("*").alias("n")))
+    return joint_ratings(met.join(names, "opponent").drop("opponent").withColumnRenamed("opponent_name", "opponent"))

@@ -69,3 +69,14 @@ def materialize(df):
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def keep(df, name: str):
+    """Write ``df`` to a new folder of the shared folder and read it back.
+
+    Like ``materialize``, but Spark knows the size of what it reads, so it
+    picks joins by it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

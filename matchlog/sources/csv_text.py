@@ -24,10 +24,22 @@ from matchlog.schema import REQUIRED_COLUMNS
 INGEST_COLUMNS = REQUIRED_COLUMNS + ("notes",)
 
 
+def parse_line(line: str) -> list[str]:
+    """The fields of one CSV line; a carriage return within it is ordinary text.
+
+    The csv reader takes a bare carriage return for a line end, so a character
+    that the line doesn't hold stands in for it.
+    """
+    if "\r" not in line:
+        return next(csv.reader([line]), [""])
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in line)
+    return [field.replace(stand_in, "\r") for field in next(csv.reader([line.replace("\r", stand_in)]))]
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _quoted_fields(lines: pd.Series) -> pd.Series:
     csv.field_size_limit(2**31 - 1)
-    return lines.map(lambda line: None if line is None else next(csv.reader([line]), [""]))
+    return lines.map(lambda line: None if line is None else parse_line(line))
 
 
 def field_count(line: Column) -> Column:

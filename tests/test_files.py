@@ -10,6 +10,7 @@ import pytest
 from matchlog.functions.text import NULL_TOKENS
 from matchlog.plans import files
 from matchlog.schema import REQUIRED_COLUMNS
+from matchlog.sources import csv_text
 from matchlog.sources.tables import read_table
 from tests.conftest import assert_same_rows
 
@@ -93,3 +94,11 @@ def test_report_job_rows_equal_a_plain_walk_over_ingested_lines(spark, case):
     cols = ["row_id", "team_id", "seq", "opponent", "home_or_away", "result", "elo_pre", "elo_post", "p_win_pre"]
     assert_same_rows(got[cols], walked[cols], ["row_id"], cols)
     assert len(got) == len(ingested.toPandas())
+
+
+def test_carriage_returns_within_a_line_are_text(spark):
+    content = "\n".join([",".join([*REQUIRED_COLUMNS, "notes"]), 'x\ry,"c"', "x\ry,c", '"p\rq","a ""b"" \ue000",\r', '"open\r,x', "\r"]) + "\n"
+    scanned = csv_text.scan_fields(csv_text.file_lines(csv_text.headers(
+        spark.createDataFrame([(1, 2, content)], "file_id bigint, team_id bigint, content string")))).filter("col_pos <= 3").collect()
+    lines = {no: [r["value"] for r in sorted(scanned, key=lambda r: r["col_pos"]) if r["line_no"] == no] for no in range(2, 7)}
+    assert lines == {2: ["x\ry", "c", None], 3: ["x\ry", "c", None], 4: ["p\rq", 'a "b" \ue000', None], 5: ["open\r,x", None, None], 6: []}

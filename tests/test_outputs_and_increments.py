@@ -35,8 +35,8 @@ def test_matches_table_write_replaces_and_equals_clean_and_rated_logs(spark, tab
 
 
 def test_ratings_csv_round_trip_and_order(spark, tables_small):
-    out = f"{fresh_dir()}/ratings"
-    back = outputs.ratings_csv_export(spark, tables_small, out)
+    out = outputs.export_ratings(spark, tables_small, fresh_dir())
+    back = outputs.read_ratings_csv(spark, out)
     same(back, ratings.elo_final_ratings(spark, tables_small), ["team_id", "is_focal", "entity"])
     header = spark.read.text(out).filter(F.col("value").startswith("team_id")).first()
     assert header["value"] == "team_id,entity,is_focal,rating"
