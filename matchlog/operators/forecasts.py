@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,38 +96,40 @@ def model_reliability(pairs: DataFrame, bins: int = 10) -> DataFrame:
     return reliability_table(pairs, bins, keys=("model",))
 
 
-def _squared_error(p):
+def common_errors(latest: DataFrame, rated: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Squared errors on the matches that every one of ``models`` forecast: ``row_id`` and ``errors``.
+
+    Only latest forecasts from 0 to 1 count. ``errors`` follows the order of
+    ``models``, and ends with that of the ratings' own ``p_win_pre``.
+    """
+    columns = [f"_p{i}" for i in range(len(models))]
+    valid = latest.filter((F.col("p_win") >= 0) & (F.col("p_win") <= 1))
+    by_match = valid.groupBy("row_id").agg(F.lit(1), *[F.max(F.when(F.col("model") == m, F.col("p_win"))).alias(c) for m, c in zip(models, columns)])
     y = F.when(F.col("result") == "W", 1.0).otherwise(0.0)
-    return (p - y) * (p - y)
+    return by_match.dropna(subset=columns).join(rated.select("row_id", "result", "p_win_pre"), "row_id").select(
+        "row_id", F.array(*[(F.col(c) - y) * (F.col(c) - y) for c in (*columns, "p_win_pre")]).alias("errors"))
+
+
+def compare_models(errors: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Brier score of every outside model and of the ratings ('elo') on their ``common_errors``."""
+    means = errors.agg(F.count("*").alias("n"), *[F.avg(F.col("errors")[i]).alias(f"_{i}") for i in range(len(models) + 1)])
+    rows = F.array(*[F.struct(F.lit(m).alias("model"), "n", F.col(f"_{i}").alias("brier")) for i, m in enumerate([*models, "elo"])])
+    return means.select(F.inline(rows))
 
 
-def compare_models(latest: DataFrame, clean: DataFrame, rated: DataFrame, models: DataFrame) -> DataFrame:
-    """Brier of every outside model and of the ratings on their common matches.
+def forecasts_in_force(messages: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per match and model, the last forecast issued before the match.
 
-    The common set is the cleaned matches that have an in-range latest
-    forecast from every model in ``models``; each model, and 'elo' with
-    ``p_win_pre``, is scored on exactly that set. The number of models and
-    the size of the common set are scalars computed by aggregates.
+    ``dates`` gives each ``row_id`` its ``date`` in UTC without time zone.
+    Later forecasts only count in ``too_late``. Pairs without an earlier one,
+    and matches without a date, are left out. The forecast is picked inside
+    the aggregate, so no match's forecasts are sorted or joined by range.
     """
-    model_names = models.select("model").distinct()
-    model_count = model_names.count()
-    valid = latest.filter((F.col("p_win") >= 0) & (F.col("p_win") <= 1)).join(clean.select("row_id", "result"), "row_id")
-    common = (
-        valid.groupBy("row_id").agg(F.count_distinct("model").alias("_m"))
-        .filter(F.col("_m") == F.lit(model_count)).select("row_id")
-    )
-    outside = valid.join(common, "row_id").groupBy("model").agg(F.avg(_squared_error(F.col("p_win"))).alias("brier"))
-    elo = (
-        rated.select("row_id", "result", "p_win_pre").join(common, "row_id")
-        .agg(F.avg(_squared_error(F.col("p_win_pre"))).alias("brier"))
-        .select(F.lit("elo").alias("model"), "brier")
-    )
-    n = common.count()
-    names = model_names.unionByName(elo.select("model"))
-    return (
-        names.join(outside.unionByName(elo), "model", "left")
-        .select("model", F.lit(n).cast("bigint").alias("n"), F.when(F.lit(n) > 0, F.col("brier")).alias("brier"))
-    )
+    start = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("date")).cast("timestamp")
+    early = F.col("issued_at") < start
+    picked = messages.distinct().join(dates.filter("date is not null").select("row_id", "date"), "row_id").groupBy("row_id", "model").agg(
+        F.max(F.when(early, F.struct("issued_at", "forecast_id", "p_win"))).alias("last"), F.count_if(~early).alias("too_late"))
+    return picked.filter("last is not null").select("row_id", "model", "last.forecast_id", "last.issued_at", "last.p_win", "too_late")
 
 
 def supplied_summary(latest: DataFrame, clean: DataFrame, bins: int = 10) -> DataFrame:

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlog.operators import forecasts as fc
+from matchlog.operators.curation import repair_dates
+from matchlog.operators.intervals import bootstrap_scores
 from matchlog.operators.performance import overall_kpis
+from matchlog.operators.recalibration import correct, learn_corrections
 from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines
-from matchlog.sources.tables import read_table
+from matchlog.plans.curation import DATE_FORMAT_REPAIR_SQL
+from matchlog.session import keep, run_dir
+from matchlog.sources.store import CommittedTable
+from matchlog.sources.tables import match_lines, read_table
 
 
 def _messages(spark, tables_dir):
@@ -38,11 +45,41 @@ def forecast_reliability(spark: SparkSession, tables_dir: str, bins: int = 10) -
     return fc.model_reliability(_pairs(spark, tables_dir), bins)
 
 
+def _common_errors(spark, tables_dir):
+    """The models present and their errors on the matches they share, stored as two results read them."""
+    messages = _messages(spark, tables_dir)
+    models = sorted(r["model"] for r in messages.select("model").distinct().collect())
+    return keep(fc.common_errors(fc.latest_forecasts(messages), rated_lines(spark, tables_dir), models), "common-errors"), models
+
+
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outside models and the ratings compared on the same matches."""
-    messages = _messages(spark, tables_dir)
-    clean = clean_lines(spark, tables_dir, ["row_id", "team_id", "result"])
-    return fc.compare_models(fc.latest_forecasts(messages), clean, rated_lines(spark, tables_dir), messages)
+    return fc.compare_models(*_common_errors(spark, tables_dir))
+
+
+def score_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same comparison with 95% intervals for the scores and for their differences from the ratings' score."""
+    return bootstrap_scores(*_common_errors(spark, tables_dir))
+
+
+def forecast_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and outside model, the last forecast issued before the match."""
+    dates = repair_dates(match_lines(spark, tables_dir, ["team_id", "date"]))
+    return fc.forecasts_in_force(_messages(spark, tables_dir), dates)
+
+
+def isotonic_recalibration(spark: SparkSession, tables_dir: str, since: str = "2026-01-01", out: str | None = None) -> DataFrame:
+    """Outside models' probabilities for matches from ``since`` on, corrected by how earlier ones turned out.
+
+    The corrections are stored as a new version of the table in ``out``.
+    """
+    matches = clean_lines(spark, tables_dir, ["row_id", "date", "result"]).filter("date is not null")
+    valid = latest(spark, tables_dir).filter("p_win >= 0 and p_win <= 1").join(matches, "row_id").select(
+        "row_id", "model", "p_win", F.col("result").eqNullSafe("W").cast("double").alias("won"), (F.col("date") >= F.lit(since).cast("timestamp_ntz")).alias("later"))
+    pairs = keep(valid, "dated-forecasts")
+    table = CommittedTable(spark, out or f"{run_dir(spark, 'corrections')}/corrections")
+    corrections = table.commit(table.next_batch(), learn_corrections(pairs.filter("not later")))
+    return correct(pairs.filter("later"), corrections).select("row_id", "model", "p_win", "p_fixed")
 
 
 def supplied_probability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +130,12 @@ SELECT s.model, CAST(s.bin_idx AS INTEGER) AS bin_idx, s.bin_idx / 10.0 AS lo, (
   coalesce(a.n, 0) AS n, a.mean_p, a.emp_rate, a.emp_rate - a.mean_p AS gap
 FROM spine s LEFT JOIN agg a ON s.model = a.model AND s.bin_idx = a.bin_idx
 """
+
+FORECAST_IN_FORCE_SQL = f"""
+WITH f AS (SELECT DISTINCT f.*, d.date FROM forecasts f JOIN ({DATE_FORMAT_REPAIR_SQL}) d ON f.row_id = d.row_id WHERE d.date IS NOT NULL),
+t AS (SELECT *, issued_at AT TIME ZONE 'UTC' < date AS early FROM f)
+SELECT row_id, model, best.fid AS forecast_id, best.ts AS issued_at, best.p AS p_win, too_late FROM (
+  SELECT row_id, model, arg_max({{'fid': forecast_id, 'p': p_win, 'ts': issued_at}}, (issued_at, forecast_id)) FILTER (early) AS best,
+    count(*) FILTER (NOT early) AS too_late
+  FROM t GROUP BY row_id, model HAVING count(*) FILTER (early) > 0)
+"""

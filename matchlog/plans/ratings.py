@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlog.operators import rating_history as history
 from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
 from matchlog.operators.curation import merge_spellings
 from matchlog.operators.joint_strength import joint_ratings
 from matchlog.operators.long_logs import rate_with_long_logs
+from matchlog.operators.luck import chance_of_record
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
 from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
@@ -104,3 +106,15 @@ def joint_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     met = (clean_lines(spark, tables_dir, ["row_id", "team_id", "opponent", "home_or_away", "result"])
            .groupBy("team_id", "opponent", "home_or_away", "result").agg(F.count("*").alias("n")))
     return joint_ratings(met.join(names, "opponent").drop("opponent").withColumnRenamed("opponent_name", "opponent"))
+
+
+def ratings_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and day with new lines, the team's rating as it stood then."""
+    lines = read_table(spark, tables_dir, "match_rows").select(
+        "row_id", "team_id", "loaded_at", "date", "tournament_no", "game_no", "opponent", "home_or_away", "win_or_loss")
+    return history.ratings_as_known(normalize(lines))
+
+
+def tournament_luck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and tournament, how likely it was to win at least as often as it did."""
+    return chance_of_record(rated_lines(spark, tables_dir).filter(F.col("tournament_no").isNotNull()), ["tournament_no"])

@@ -35,6 +35,7 @@ CASES = [
     ("rank_scouting", form.rank_scouting, form.RANK_SCOUTING_SQL, ["team_id", "opponent"]),
     ("recent_matches_unrated", form.recent_matches_unrated, form.RECENT_MATCHES_UNRATED_SQL, ["row_id"]),
     ("forecast_latest", incremental.forecast_latest, forecasts.FORECAST_LATEST_SQL, ["row_id", "model"]),
+    ("forecast_in_force", forecasts.forecast_in_force, forecasts.FORECAST_IN_FORCE_SQL, ["row_id", "model"]),
     ("probability_clip", forecasts.probability_clip, forecasts.PROBABILITY_CLIP_SQL, ["row_id", "model"]),
     ("forecast_calibration", forecasts.forecast_calibration, forecasts.FORECAST_CALIBRATION_SQL, ["model"]),
     ("forecast_reliability", forecasts.forecast_reliability, forecasts.FORECAST_RELIABILITY_SQL, ["model", "bin_idx"]),
