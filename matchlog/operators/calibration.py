@@ -195,15 +195,17 @@ def approx_quantile_bins(pairs: DataFrame, bins: int = 10, accuracy: int = 10_00
     )
 
 
+def rounded_brier(pairs: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per group: number of pairs and mean squared error to 4 places, exact before rounding."""
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), exact_mean_rounded(exact_squared_error(F.col("p"), F.col("y")), 4).alias("brier"))
+
+
 def calibration_summary(pairs: DataFrame, logs: DataFrame, bins: int = 10, keys: Sequence[str] = ("team_id",)) -> DataFrame:
     """Per log in ``logs``: pairs, Brier to 4 places, bin count and non-empty bins."""
     keys = list(keys)
     table = reliability_table(pairs, bins, keys)
     nonempty = table.groupBy(*keys).agg(F.count_if(F.col("n") > 0).alias("nonempty"))
-    scores = pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_mean_rounded(exact_squared_error(F.col("p"), F.col("y")), 4).alias("brier"),
-    )
+    scores = rounded_brier(pairs, keys)
     return (
         logs.select(*keys).distinct()
         .join(scores, keys, "left")

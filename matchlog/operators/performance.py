@@ -120,8 +120,8 @@ DISPLAY_DIMENSIONS = (
 )
 
 
-def breakdowns_one_pass(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> dict[str, DataFrame]:
-    """The five display breakdowns from one scan and one aggregate.
+def display_breakdowns(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """The five display breakdowns as one long table: ``dimension``, ``key``, ``number`` (of a tournament) and the measures.
 
     Grouping sets expand each row once per dimension before the map-side
     partial aggregate, so the log is read and shuffled once instead of five
@@ -131,16 +131,14 @@ def breakdowns_one_pass(clean: DataFrame, keys: Sequence[str] = ("team_id",)) ->
     keys = list(keys)
     cols = [c for _, c, _ in DISPLAY_DIMENSIONS]
     with_venue = clean.withColumn("venue", F.coalesce(F.col("home_or_away"), F.lit("Unknown")))
-    sets = [[*keys, c] for c in cols]
-    agg = with_venue.groupingSets(sets, *keys, *cols).agg(*_breakdown_measures(), F.grouping_id().alias("_gid"))
-    out = {}
-    for i, (name, col, drop_null) in enumerate(DISPLAY_DIMENSIONS):
-        gid = sum(1 << (len(cols) - 1 - j) for j in range(len(cols)) if j != i)
-        part = agg.filter(F.col("_gid") == F.lit(gid))
-        if drop_null:
-            part = part.filter(F.col(col).isNotNull())
-        out[name] = part.select(*_breakdown_rates([*keys, col]))
-    return out
+    agg = with_venue.groupingSets([[*keys, c] for c in cols], *keys, *cols).agg(*_breakdown_measures(), F.grouping_id().alias("_gid"))
+    dimension, key = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for i, (name, col, _) in enumerate(DISPLAY_DIMENSIONS):
+        is_this = F.col("_gid") == sum(1 << (len(cols) - 1 - j) for j in range(len(cols)) if j != i)
+        dimension, key = F.when(is_this, F.lit(name)).otherwise(dimension), F.when(is_this, F.col(col).cast("string")).otherwise(key)
+    named = agg.withColumns({"dimension": dimension, "key": key, "number": F.col("tournament_no")})
+    with_null = [name for name, _, drop_null in DISPLAY_DIMENSIONS if not drop_null]
+    return named.filter(F.col("key").isNotNull() | F.col("dimension").isin(with_null)).select(*_breakdown_rates([*keys, "dimension", "key", "number"]))
 
 
 def by_opponent(clean: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
@@ -174,37 +172,16 @@ def by_tournament_phase(clean: DataFrame, keys: Sequence[str] = ("team_id",)) ->
     return breakdown(clean.filter(F.col("tournament_no").isNotNull()), ["tournament_no", "phase"], keys)
 
 
-def rank_breakdowns(
-    opponents: DataFrame, maps: DataFrame, tournaments: DataFrame, phases: DataFrame,
-    venues: DataFrame, keys: Sequence[str] = ("team_id",),
-) -> DataFrame:
-    """Display order of the five breakdowns, as one long table.
+def rank_breakdowns(breakdowns: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Display order of the ``display_breakdowns``.
 
     Opponents and maps rank by win rate (descending, ties by key);
     tournaments by number; phases and venues by key. Ranks are 1-based and
-    gapless within log and dimension. Inputs are already aggregated, so the
-    window runs over small data.
+    gapless within log and dimension.
     """
-    def part(df: DataFrame, dimension: str, key_col: str, by_rate: bool) -> DataFrame:
-        return df.select(
-            *keys, F.lit(dimension).alias("dimension"), F.col(key_col).cast("string").alias("key"),
-            F.col(key_col).alias("_order_key") if dimension == "tournament" else F.lit(None).cast("bigint").alias("_order_key"),
-            F.lit(by_rate).alias("_by_rate"), "games", "win_pct",
-        )
-
-    long = (
-        part(opponents, "opponent", "opponent", True)
-        .unionByName(part(maps, "map", "map", True))
-        .unionByName(part(tournaments, "tournament", "tournament_no", False))
-        .unionByName(part(phases, "phase", "phase", False))
-        .unionByName(part(venues, "venue", "venue", False))
-    )
-    w = Window.partitionBy(*keys, "dimension").orderBy(
-        F.when(F.col("_by_rate"), -F.col("win_pct")).asc_nulls_last(),
-        F.col("_order_key").asc_nulls_last(),
-        F.col("key").asc(),
-    )
-    return long.select(*keys, "dimension", "key", F.row_number().over(w).alias("rank"), "games", "win_pct")
+    by_rate = F.when(F.col("dimension").isin("opponent", "map"), -F.col("win_pct"))
+    w = Window.partitionBy(*keys, "dimension").orderBy(by_rate.asc_nulls_last(), F.col("number").asc_nulls_last(), F.col("key").asc())
+    return breakdowns.select(*keys, "dimension", "key", F.row_number().over(w).alias("rank"), "games", "win_pct")
 
 
 def tournament_progress(clean: DataFrame, keys: Sequence[str] = ("team_id",), order: Sequence[str] = ("row_id",)) -> DataFrame:

@@ -305,33 +305,6 @@ def matchup_probabilities(finals: DataFrame, home_adv: float = 50.0, keys: Seque
 RATING_OUTPUTS = ("seq", "elo_pre", "elo_post", "p_win_pre", "opp_elo_pre", "opp_elo_post")
 
 
-def rate_wide(
-    clean: DataFrame,
-    params: RatingParams = RatingParams(),
-    keys: Sequence[str] = ("team_id",),
-    ids: Sequence[str] = ("row_id",),
-    tiebreak: Sequence[str] = ("row_id",),
-    walk=None,
-) -> DataFrame:
-    """Ratings for a wide match log whose ``ids`` identify each row once.
-
-    Only the columns the walk needs go through the Python fold; its outputs
-    are joined back to the wide rows on ``ids``. Wide text columns (notes
-    can be thousands of characters) thus stay in the JVM, and when
-    ``clean`` is already hash-partitioned on ``ids`` only the narrow fold
-    output is shuffled for the join. ``walk`` replaces ``rate_logs`` for the
-    narrow walk (for example the piecewise walk of oversized logs).
-    """
-    keys, ids = list(keys), list(ids)
-    needed = [*keys, *ids, *tiebreak, "date", "tournament_no", "game_no", "opponent", "home_or_away", "result"]
-    if params.mov == "simple":
-        needed += ["goals_for", "goals_against"]
-    narrow = clean.select(*dict.fromkeys(needed))
-    walker = walk or rate_logs
-    walked = walker(narrow, params, keys, tiebreak, dedupe_key=None).select(*ids, *RATING_OUTPUTS)
-    return clean.join(walked, ids)
-
-
 def strength_of_schedule(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFrame:
     """Per log: how strong the opponents were, judged by their ratings before each match.
 

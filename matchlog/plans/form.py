@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlog.operators import form
+from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import last_n
 from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines, sql_rnd
+from matchlog.sources.tables import read_table
 
 CARD_COLUMNS = ["map", "score", "ot", "goals_for", "goals_against"]
 
@@ -19,9 +21,14 @@ def last_n_matches(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 
 
 def recent_matches(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Per team, the last ``n`` matches with probability, surprise and upset flags."""
-    rated = rated_lines(spark, tables_dir, extra=CARD_COLUMNS)
-    return form.recent_matches(form.latest_by_seq(rated, n).withColumn("recency", F.col("recency").cast("int")))
+    """Per team, the last ``n`` matches with probability, surprise and upset flags.
+
+    Only what the ratings need is walked; the card's other columns join the
+    few rows that are shown.
+    """
+    recent = form.latest_by_seq(rated_lines(spark, tables_dir), n).withColumn("recency", F.col("recency").cast("int"))
+    cards = normalize(read_table(spark, tables_dir, "match_rows").select("row_id", *CARD_COLUMNS)).select("row_id", *CARD_COLUMNS)
+    return form.recent_matches(recent.join(cards, "row_id").distinct())
 
 
 def recent_matches_unrated(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -23,8 +23,7 @@ def team_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = materialize(rated_lines(spark, tables_dir, extra=["goals_for", "goals_against", "player_1_goals", "player_2_goals"]))
     kpis = perf.overall_kpis(rated).select("team_id", "games", "wins", "win_pct")
     current = elo.current_rating(rated).select("team_id", "current_rating")
-    pairs = cal.forecast_pairs(rated)
-    brier = cal.calibration_summary(pairs, rated).select("team_id", "brier")
+    brier = cal.rounded_brier(cal.forecast_pairs(rated)).select("team_id", "brier")
     teams = read_table(spark, tables_dir, "teams").select("team_id", "team_name", "league")
     board = kpis.join(current, "team_id").join(brier, "team_id", "left").join(teams, "team_id", "left")
     order = [F.col("current_rating").desc_nulls_last(), F.col("team_id").asc()]

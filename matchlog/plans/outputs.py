@@ -12,7 +12,7 @@ from matchlog.operators import ratings as elo
 from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import match_sequence
 from matchlog.operators.long_logs import rate_with_long_logs
-from matchlog.operators.ratings import RatingParams, rate_wide
+from matchlog.operators.ratings import RatingParams
 from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
 from matchlog.plans.summary import build_summary, report_rows
 from matchlog.schema import CLEAN_LOG_COLUMNS, RATED_LOG_COLUMNS, REQUIRED_COLUMNS
@@ -75,19 +75,13 @@ def write_summary_csvs(outputs: dict[str, DataFrame], folder: str) -> DataFrame:
 def rated_full_log(spark: SparkSession, tables_dir: str, params: RatingParams = RatingParams()) -> DataFrame:
     """Every cleaned column plus the ratings, one row per distinct row_id.
 
-    Lines are hash-partitioned on row_id and de-duplicated there, so the
-    join that brings the ratings back needs no second shuffle of the wide
-    rows.
+    Wide rows are shuffled once, by row_id, where copies are dropped and the
+    ratings join them. The walk reads its few columns by itself.
     """
     raw_cols = [c for c in CLEAN_LOG_COLUMNS if c not in ("result", "goal_diff", "phase")]
     lines = read_table(spark, tables_dir, "match_rows").select(*raw_cols).repartition("row_id").distinct()
-    clean = normalize(lines).select(*CLEAN_LOG_COLUMNS)
-
-    def walk(narrow, p, keys, tiebreak, dedupe_key):
-        return rate_with_long_logs(narrow, lambda: run_dir(spark, "long_logs"), p, keys, tiebreak, dedupe_key,
-                                   max_log_rows=MAX_LOG_ROWS)
-
-    return rate_wide(clean, params, walk=walk).select(*RATED_LOG_COLUMNS)
+    walked = rated_lines(spark, tables_dir, params=params).select("row_id", *elo.RATING_OUTPUTS)
+    return normalize(lines).select(*CLEAN_LOG_COLUMNS).join(walked, "row_id").select(*RATED_LOG_COLUMNS)
 
 
 def matches_table_write(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -41,12 +41,8 @@ def build_summary(
         parts["tournaments"] = perf.by_tournament(rated, keys)
     if split_phase:
         parts["phases"] = perf.by_phase(rated, keys)
-    parts["ranks"] = perf.rank_breakdowns(
-        parts["opponents"], parts["maps"],
-        parts.get("tournaments", perf.by_tournament(rated, keys).limit(0)),
-        parts.get("phases", perf.by_phase(rated, keys).limit(0)),
-        parts["home_away"], keys,
-    )
+    off = [name for name, shown in (("tournament", per_tournament), ("phase", split_phase)) if not shown]
+    parts["ranks"] = perf.rank_breakdowns(perf.display_breakdowns(rated, keys).filter(~F.col("dimension").isin(off)), keys)
     recent_rows = form.latest_by_seq(rated, recent, keys).withColumn("recency", F.col("recency").cast("int"))
     parts["recent"] = form.recent_matches(recent_rows, rated=with_ratings, keys=keys, ids=ids)
     parts["form"] = form.recent_form(parts["recent"], keys)
