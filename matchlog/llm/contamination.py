@@ -8,6 +8,7 @@ four substitutions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,16 @@ from matchlog.llm.storage import broadcast_if_small, stored
 class OverlapParams:
     """An overlap is a stretch of ``stretch`` tokens, or a whole shorter item, with a share ``equal`` of them the same.
 
-    Items with fewer than ``least_tokens`` tokens can't be told from ordinary
-    text and never match.
+    Items shorter than a stretch also use ``short_mask``, which hits wherever
+    the others miss one. Items under ``exact_below`` tokens only match word
+    for word.
     """
 
     masks: tuple[str, ...] = ("110111", "1101011")
+    short_mask: str = "11100101"
     stretch: int = 20
     equal: float = 0.8
-    least_tokens: int = 8
+    exact_below: int = 8
 
 
 def token_hashes(text: Column) -> Column:
@@ -37,20 +40,29 @@ def token_hashes(text: Column) -> Column:
     return F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(tokens: Column, masks: tuple[str, ...]) -> Column:
-    """Every seed of a token array: its hash (which covers the mask's number) and the position where it starts."""
+def _seeds(tokens: Column, masks: Sequence[str]) -> Column:
+    """Every seed of a token array: its hash (which covers the mask) and the position where it starts."""
 
-    def of(mask: str, number: int):
+    def of(mask: str):
         used = [i for i, c in enumerate(mask) if c == "1"]
 
         def seeds(t):
             starts = F.when(F.size(t) >= len(mask), F.sequence(F.lit(0), F.size(t) - len(mask))).otherwise(F.array().cast("array<int>"))
             return F.transform(starts, lambda i: F.struct(
-                F.xxhash64(F.lit(number), *[F.get(t, i + j) for j in used]).alias("seed"), i.alias("at")))
+                F.xxhash64(F.lit(mask), *[F.get(t, i + j) for j in used]).alias("seed"), i.alias("at")))
 
         return seeds
 
-    return let(tokens, lambda t: F.concat(*[of(m, n)(t) for n, m in enumerate(masks)]))
+    return let(tokens, lambda t: F.concat(*[of(m)(t) for m in masks]))
+
+
+def _masks_by_size(items: DataFrame, params: OverlapParams) -> list[tuple[Column, list[str]]]:
+    """Which items use which masks, for the sizes there are."""
+    size = F.size("item_tokens")
+    is_short = (size >= params.exact_below) & (size < params.stretch)
+    short, tiny = items.agg(F.coalesce(F.bool_or(is_short), F.lit(False)), F.collect_set(F.when(size < params.exact_below, size))).first()
+    groups = [(size >= params.exact_below, list(params.masks))]
+    return groups + [(is_short, [params.short_mask])] * short + [(size == n, ["1" * n]) for n in sorted(tiny)]
 
 
 def _longest_match(doc: Column, item: Column, shift: Column, params: OverlapParams) -> Column:
@@ -71,27 +83,34 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, params: OverlapParams =
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. One row per document and item;
-    items with the same text go under their smallest id. Null and empty texts
-    match nothing, and neither do rows without doc_id, as results name
-    documents by it. Documents without an overlap are not returned.
+    items with the same text go under their smallest id. Null texts and those
+    without a letter or digit match nothing, and neither do rows without
+    doc_id, as results name documents by it. Documents without an overlap are
+    not returned.
     """
     items = stored(benchmark.filter("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
                    .select("item_id", F.xxhash64("text").alias("item"), token_hashes(F.col("text")).alias("item_tokens"))
-                   .filter(F.size("item_tokens") >= params.least_tokens), "items")
-    index = stored(items.select("item", F.explode(_seeds(F.col("item_tokens"), params.masks)).alias("s"))
-                   .select("item", "s.seed", F.col("s.at").alias("item_at")), "item-seeds")
-    seeds = (docs.filter("doc_id is not null").select("doc_id", F.explode(_seeds(token_hashes(F.col("text")), params.masks)).alias("s"))
+                   .filter(F.size("item_tokens") > 0), "items")
+    groups = _masks_by_size(items, params)
+    of_items = F.concat(*[F.when(uses, _seeds(F.col("item_tokens"), masks)).otherwise(F.array()) for uses, masks in groups])
+    index = stored(items.select("item", F.explode(of_items).alias("s")).select("item", "s.seed", F.col("s.at").alias("item_at")), "item-seeds")
+    masks = [m for _, some in groups for m in some]
+    seeds = (docs.filter("doc_id is not null").select("doc_id", F.explode(_seeds(token_hashes(F.col("text")), masks)).alias("s"))
              .select("doc_id", "s.seed", "s.at"))
     hits = stored(seeds.join(broadcast_if_small(index), "seed")
                   .select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "seed-hits")
-    lined_up = hits.join(broadcast_if_small(items), "item")
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(lined_up), "doc_id")
-    checked = texts.select("doc_id", "item_id", let(token_hashes(F.col("text")), lambda t: _longest_match(
+    lined_up = docs.select("doc_id", "text").join(broadcast_if_small(hits), "doc_id").join(items, "item")
+    checked = lined_up.select("doc_id", "item_id", let(token_hashes(F.col("text")), lambda t: _longest_match(
         t, F.col("item_tokens"), F.col("shift"), params)).alias("equal_share"))
     return checked.filter(F.col("equal_share") >= params.equal).groupBy("doc_id", "item_id").agg(F.max("equal_share").alias("equal_share"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, params: OverlapParams = OverlapParams()) -> DataFrame:
-    """``docs`` without the documents that hold benchmark text."""
-    found = stored(find_overlaps(docs, benchmark, params).select(F.col("doc_id").alias("_found_id")).distinct(), "contaminated")
-    return docs.join(broadcast_if_small(found), F.col("doc_id") == F.col("_found_id"), "left_anti")
+    """``docs`` without the documents that hold benchmark text.
+
+    Documents are judged by their text alone, so rows without doc_id are
+    judged too, and of rows that share a doc_id only those with such text go.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = stored(find_overlaps(texts, benchmark, params).select("doc_id").distinct(), "contaminated")
+    return docs.join(broadcast_if_small(found), F.xxhash64(docs["text"]) == found["doc_id"], "left_anti")

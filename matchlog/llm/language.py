@@ -156,7 +156,7 @@ def train(labelled: DataFrame, params: NetworkParams = NetworkParams()) -> ByteN
 def predict(texts: list[str | None], network: ByteNetwork | None) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; ``und`` and 0 if it is null or has no letter, or without a network."""
     names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-    judged = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if network else []
+    judged = [i for i, t in enumerate(texts) if t and any(c.group().isalpha() for c in _LETTER.finditer(t))] if network else []
     if judged:
         windows = [text_windows(texts[i].encode()) for i in judged]
         sizes = np.array([len(w) for w in windows])

@@ -58,7 +58,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts behind the rules, for every row of ``docs``.
 
     Returns ``doc_id``, ``lang``, ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines``, ``n_repeat_words`` and ``n_lines`` (lines with a word).
+    ``n_dup_lines``, ``n_repeat_words``, ``n_lines`` (lines with a word) and
+    ``text_key``, a hash of the text.
     A null text has no words and no lines.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -71,7 +72,8 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         let(lines, lambda x: F.struct(F.size(x).cast("bigint").alias("n_lines"),
                                       (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"))).alias("l"),
-    ).select("doc_id", "lang", "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines")
+        F.xxhash64("text").alias("text_key"),
+    ).select("doc_id", "lang", "w.n_words", "word_chars", "n_symbols", "l.n_dup_lines", "w.n_repeat_words", "l.n_lines", "text_key")
 
 
 def _levels(params: RiskParams) -> Column:
@@ -151,8 +153,12 @@ def judge(measured: DataFrame, cutoffs: DataFrame, params: RiskParams = RiskPara
 
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, params: RiskParams = RiskParams()) -> DataFrame:
-    """``docs`` without the documents that the rules reject; rows without doc_id stay."""
+    """``docs`` without the documents that the rules reject.
+
+    A document is judged by its text and language, so of rows that share a
+    doc_id only those rejected go.
+    """
     measured = stored(measure(docs), "measures")
     judged = judge(measured, learn_cutoffs(measured, labels, params), params)
-    rejected = stored(judged.filter(~F.col("kept")).select(F.col("doc_id").alias("_id")).distinct(), "rejected")
-    return docs.join(broadcast_if_small(rejected), docs["doc_id"] == F.col("_id"), "left_anti")
+    rejected = stored(judged.filter(~F.col("kept")).select("text_key", "lang").distinct(), "rejected")
+    return docs.join(broadcast_if_small(rejected), (F.xxhash64(docs["text"]) == rejected["text_key"]) & docs["lang"].eqNullSafe(rejected["lang"]), "left_anti")

@@ -134,12 +134,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     told apart by a key and stay as they are.
     """
     groups = stored(near_duplicates(docs, shingle_words, max_distance), "near-duplicates")
-    ids = groups.groupBy(F.col("doc_id").alias("_id"))
-    others = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "later-copies")
-    repeated = stored(ids.count().filter("count > 1 and _id is not null").select("_id"), "repeated-ids")
-    same_id = docs["doc_id"] == F.col("_id")
-    kept = docs.join(broadcast_if_small(others), same_id, "left_anti")
+    others = stored(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "later-copies")
+    repeated = stored(groups.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    kept = docs.join(broadcast_if_small(others), docs["doc_id"] == others["doc_id"], "left_anti")
     if repeated.isEmpty():
         return kept
-    once = kept.join(broadcast_if_small(repeated), same_id, "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(broadcast_if_small(repeated), same_id, "left_anti").unionByName(once)
+    is_repeated = kept["doc_id"] == repeated["doc_id"]
+    once = kept.join(broadcast_if_small(repeated), is_repeated, "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(broadcast_if_small(repeated), is_repeated, "left_anti").unionByName(once)

@@ -61,15 +61,18 @@ def test_preference_pairs(spark):
     rows = [(1, s, i, *t, 0) for s, turns in (("chosen", chosen), ("rejected", rejected)) for i, t in enumerate(turns)]
     rows += [rows[0], (2, "chosen", 0, None, "x", 0), (2, "rejected", 0, None, "x", 0), (3, "chosen", None, "user", "only", 0),
              (None, "chosen", 0, "user", "x", 0), (4, "other", 0, "user", "x", 0)]
+    rows += [(5, "chosen", None, "user", t, 0) for t in ("b", None, "a")] + [(5, "rejected", None, "user", t, 0) for t in ("a", "c")]
     turns = spark.createDataFrame(rows, "pair_id int, side string, turn int, role string, text string, trained int")
     got = format_preferences(turns).collect()
-    part = lambda pair, name: [(r.text, r.trained) for r in sorted(got, key=lambda r: r.turn) if (r.pair_id, r.part) == (pair, name)]
+    part = lambda pair, name: [(r.text, r.trained) for r in sorted(got, key=lambda r: (r.turn, r.place)) if (r.pair_id, r.part) == (pair, name)]
     write = lambda role, text: f"<|start|>{role}\n{text}<|end|>\n"
     assert part(1, "prompt") == [(write("user", "Hi"), False), (write("assistant", "Hello"), False), (write("user", ""), False)]
     assert part(1, "chosen") == [(write("assistant", "Yes"), True), (write("user", "Ok"), False)]
     assert part(1, "rejected") == [(write("assistant", "No"), True)]
     assert part(2, "prompt") == [(write("unknown", "x"), False)] and part(3, "chosen") == [(write("user", "only"), False)]
-    assert len(got) == 8 and format_preferences(turns.limit(0)).count() == 0
+    assert part(5, "prompt") == [(write("user", "a"), False)] and part(5, "rejected") == [(write("user", "c"), False)]
+    assert part(5, "chosen") == [(write("user", "b"), False), (write("user", ""), False)]
+    assert len(got) == 12 and format_preferences(turns.limit(0)).count() == 0
 
 
 def plain_overlap(doc, item):
@@ -84,7 +87,7 @@ def plain_overlap(doc, item):
 def test_overlaps_equal_direct_comparison(spark):
     rng = random.Random(11)
     words = [f"w{i}" for i in range(60)]
-    items = [rng.choices(words, k=k) for k in (7, 8, 15, 30, 45)]
+    items = [rng.choices(words, k=k) for k in (2, 7, 8, 10, 15, 30, 45)]
     docs = []
     for i in range(60):
         doc, item = rng.choices(words, k=rng.randint(5, 80)), list(rng.choice(items))
@@ -92,13 +95,14 @@ def test_overlaps_equal_direct_comparison(spark):
             item[rng.randrange(len(item))] = "changed"
         at = rng.randint(0, len(doc))
         docs.append(doc[:at] + item[rng.randint(0, 3):] + doc[at:])
-    rows = [(i, "  ".join(d).upper() + "!") for i, d in enumerate(docs)] + [(900, None), (900, None), (901, ""), (None, " ".join(items[3]))]
-    bench = [(i, ", ".join(t)) for i, t in enumerate(items)] + [(9, ", ".join(items[3])), (10, None), (11, ""), (None, "short")]
+    docs += [["before", *item, "after"] for item in items]
+    rows = [(i, "  ".join(d).upper() + "!") for i, d in enumerate(docs)] + [(900, None), (900, None), (901, ""), (None, " ".join(items[5]))]
+    bench = [(i, ", ".join(t)) for i, t in enumerate(items)] + [(9, ", ".join(items[5])), (10, None), (11, ""), (None, "short")]
     frame, benchmark = spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(bench, "item_id bigint, text string")
-    expected = {(i, j) for i, d in enumerate(docs) for j, t in enumerate(items) if len(t) >= 8 and plain_overlap(d, t) >= 0.8}
+    least = lambda item: 0.8 if len(item) >= 8 else 1.0
+    expected = {(i, j) for i, d in enumerate(docs) for j, t in enumerate(items) if plain_overlap(d, t) >= least(t)}
     got = {(r.doc_id, r.item_id) for r in find_overlaps(frame, benchmark).collect()}
-    assert {x for x in expected if len(items[x[1]]) >= 20} == {x for x in got if len(items[x[1]]) >= 20}
-    assert got <= expected and len(got) > 10
+    assert got == expected and {j for _, j in got} == set(range(len(items)))
     kept = drop_contaminated(frame, benchmark)
-    assert kept.columns == frame.columns and kept.count() == len(rows) - len({i for i, _ in got})
+    assert kept.columns == frame.columns and kept.count() == len(rows) - len({i for i, _ in got}) - 1
     assert find_overlaps(frame, benchmark.limit(0)).count() == 0 and find_overlaps(frame.limit(0), benchmark).count() == 0
