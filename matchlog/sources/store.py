@@ -1,7 +1,7 @@
 """A Parquet table whose versions are published by commit records.
 
-Each batch writes into a fresh folder, either a complete new version or
-rows added to the current one; only when that write has finished is a
+Each batch writes into a fresh folder: a complete new version, rows added to
+the current one, or new content for some of its buckets; only when that write has finished is a
 commit record (batch id, folder, schema, and the folders that make up the
 table) appended under ``_commits``. Readers take the highest committed batch. A
 batch that stopped midway left no record, so running it again simply
@@ -17,11 +17,28 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = "batch_id bigint, folder string, schema string, parts string, landed string"
 
+BUCKETS = 32
+_FOLDER = "/_bucket="
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _number(part: str) -> int | None:
+    """The bucket that a part of a table holds, or None if it isn't in buckets."""
+    return int(part.split(_FOLDER)[1]) if _FOLDER in part else None
+
+
+def _new_folder(batch_id: int) -> str:
+    return f"v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+
 
 class CommittedTable:
     """Versioned Parquet table at ``path`` with a commit log.
@@ -69,11 +86,38 @@ class CommittedTable:
     def current(self) -> DataFrame | None:
         """The latest committed version, or None before the first commit."""
         commits = self._commits()
-        if not commits:
-            return None
-        schema_json, parts = commits[-1][2:4]
-        schema = T.StructType.fromJson(json.loads(schema_json))
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in parts])
+        return self._read(commits[-1][3]) if commits else None
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(self._commits()[-1][2]))
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p}" for p in parts]) if parts else self.spark.createDataFrame([], schema)
+
+    def touched(self, rows: DataFrame, key: str) -> list[int]:
+        """The buckets that hold the ``key`` values of ``rows``; all of them if the current version isn't in buckets."""
+        commits = self._commits()
+        if commits and not all(_FOLDER in p for p in commits[-1][3]):
+            return list(range(BUCKETS))
+        return sorted(r[0] for r in rows.select(_bucket(key)).distinct().collect())
+
+    def within(self, buckets: list[int]) -> DataFrame | None:
+        """The latest version's rows in ``buckets``, reading only those; None before the first commit."""
+        commits = self._commits()
+        return self._read([p for p in commits[-1][3] if _number(p) in {None, *buckets}]) if commits else None
+
+    def replace_buckets(self, batch_id: int, rows: DataFrame, key: str, buckets: list[int], landed: str | None = None) -> DataFrame:
+        """Publish ``rows`` as the whole new content of ``buckets``; the others stay as they are, files included.
+
+        Rows are spread by bucket before they are written, and Spark splits a
+        bucket that is much larger than the rest.
+        """
+        folder = _new_folder(batch_id)
+        name = _FOLDER.strip("/=")
+        rows.withColumn(name, _bucket(key)).hint("rebalance", name).write.partitionBy(name).parquet(f"{self.path}/{folder}")
+        written = self.spark.read.schema(f"{name} int").parquet(f"{self.path}/{folder}").distinct().collect()
+        commits = self._commits()
+        kept = [p for p in commits[-1][3] if _number(p) not in {None, *buckets}] if commits else []
+        self._publish(batch_id, folder, rows.schema.json(), kept + [f"{folder}{_FOLDER}{r[0]}" for r in written], landed)
+        return self.current()
 
     def commit(self, batch_id: int, rows: DataFrame, append: bool = False, landed: str | None = None) -> DataFrame:
         """Write ``rows`` for batch ``batch_id`` and publish; returns the table as read back.
@@ -83,13 +127,15 @@ class CommittedTable:
         written, and the commit record lists it beside the earlier ones.
         ``landed`` notes up to which landing time rows have been merged.
         """
-        folder = f"v{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+        folder = _new_folder(batch_id)
         rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         commits = self._commits()
-        parts = (commits[-1][3] if append and commits else []) + [folder]
-        schema_json = rows.schema.json()
+        self._publish(batch_id, folder, rows.schema.json(), (commits[-1][3] if append and commits else []) + [folder], landed)
+        return self.current()
+
+    def _publish(self, batch_id: int, folder: str, schema_json: str, parts: list[str], landed: str | None) -> None:
         record = self.spark.createDataFrame([(batch_id, folder, schema_json, json.dumps(parts), landed)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.path}/_commits")
+        commits = self._commits()
         commits.append((batch_id, folder, schema_json, parts, landed))
         commits.sort(key=lambda r: r[0])
-        return self.spark.read.schema(rows.schema).parquet(*[f"{self.path}/{p}" for p in parts])

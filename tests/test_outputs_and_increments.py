@@ -167,6 +167,19 @@ def test_late_line_moves_only_later_ratings_of_its_log(spark):
         assert r["elo_post"] == walked.loc[i, "elo_post"] and r["p_win_pre"] == walked.loc[i, "p_win_pre"]
 
 
+def test_a_batch_for_one_team_writes_only_its_bucket(spark):
+    # Made-up logs of forty teams, then one more match of the first team.
+    table = CommittedTable(spark, f"{fresh_dir()}/rated")
+    first = [(team * 10 + day, team, day, "A", "H", "W", 1) for team in range(1, 41) for day in (1, 2)]
+    before = set(update_ratings(table, 0, _lines(spark, first)).inputFiles())
+    rated = update_ratings(table, 1, _lines(spark, [(13, 1, 3, "A", "A", "L", 9)]))
+    after = set(rated.inputFiles())
+    assert len(before - after) == len(after - before) == 1 and len(after) > 10
+    assert rated.count() == 81 and rated.filter("team_id = 1").count() == 3
+    again = update_ratings(table, 2, _lines(spark, []))
+    assert set(again.inputFiles()) == after
+
+
 def test_report_job_with_ratings_off(spark):
     files = spark.createDataFrame([(1, 10, GOOD)], "file_id bigint, team_id bigint, content string")
     paths = outputs.run_report_job(files, fresh_dir(), outputs.JobOptions(use_elo=False))
@@ -204,7 +217,8 @@ def test_ratings_csv_keeps_awkward_names(spark):
     finals = spark.createDataFrame([(1, n, n is None, 1500.0 + i) for i, n in enumerate(names)],
                                    "team_id bigint, entity string, is_focal boolean, rating double")
     out = f"{fresh_dir()}/ratings"
-    back = outputs.write_ratings_csv(finals, out).collect()
+    outputs.write_ratings_csv(finals, out)
+    back = outputs.read_ratings_csv(spark, out).collect()
     assert sorted((r["entity"] is None, r["entity"] or "") for r in back) == \
         sorted((n is None, n or "") for n in names)
     text = "".join(r["value"] + "\n" for r in spark.read.text(out).collect())
