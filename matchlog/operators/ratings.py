@@ -360,3 +360,21 @@ def rating_gaps(rated: DataFrame, keys: Sequence[str] = ("team_id",)) -> DataFra
         "row_id", *keys, "opponent", "seq", F.row_number().over(meetings).cast("bigint").alias("meeting_no"), "rating_gap",
         (gap - F.lag(gap).over(meetings)).alias("gap_change"),
         (gap - F.first(gap).over(meetings)).alias("gap_since_first"))
+
+
+def tournament_seeding(rated: DataFrame, base: float = 1500.0, keys: Sequence[str] = ("team_id",)) -> DataFrame:
+    """Per log, tournament and opponent met there: both ratings just before the tournament's first match.
+
+    An opponent's rating is the one after its last earlier match, from any
+    tournament, or ``base``. The start of every tournament takes its place
+    among the opponent's matches, so the last value before it is found in
+    order, without a range join. ``rated`` should be a stored table, as it is
+    read three times.
+    """
+    keys, placed = list(keys), rated.filter(F.col("tournament_no").isNotNull())
+    starts = placed.groupBy(*keys, "tournament_no").agg(F.min_by("elo_pre", "seq").alias("team_rating"), F.min("seq").alias("seq"))
+    asked = placed.select(*keys, "tournament_no", "opponent").distinct().join(starts, [*keys, "tournament_no"])
+    known = rated.select(*keys, "opponent", "seq", F.col("opp_elo_post").alias("_after"))
+    order = Window.partitionBy(*keys, "opponent").orderBy("seq", F.col("_after").isNotNull())
+    found = asked.unionByName(known, allowMissingColumns=True).withColumn("opponent_rating", F.coalesce(F.last("_after", ignorenulls=True).over(order), F.lit(base)))
+    return found.filter("_after is null").select(*keys, "tournament_no", "opponent", "team_rating", "opponent_rating")

@@ -15,7 +15,7 @@ from matchlog.operators.luck import chance_of_record
 from matchlog.operators.ratings import RatingParams
 from matchlog.operators.sweep import fit_per_log, sweep_scores
 from matchlog.plans.common import MAX_LOG_ROWS, clean_lines, rated_lines
-from matchlog.session import materialize, run_dir
+from matchlog.session import keep, materialize, run_dir
 from matchlog.sources.tables import match_lines, read_table
 
 
@@ -118,3 +118,9 @@ def ratings_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tournament_luck(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team and tournament, how likely it was to win at least as often as it did."""
     return chance_of_record(rated_lines(spark, tables_dir).filter(F.col("tournament_no").isNotNull()), ["tournament_no"])
+
+
+def tournament_seeding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and tournament, its rating at the first match beside those of the opponents it met there."""
+    rated = rated_lines(spark, tables_dir).select("team_id", "tournament_no", "opponent", "seq", "elo_pre", "opp_elo_post")
+    return elo.tournament_seeding(keep(rated, "rated"))

@@ -32,3 +32,20 @@ def test_every_day_equals_a_walk_over_the_known_lines(spark, request, which):
     assert set(ends.index) == set(now.index) and (ends - now).abs().max() < 1e-9
     ordered = found.sort_values(["team_id", "known_on"])
     assert (ordered["known_until"] == ordered.groupby("team_id")["known_on"].shift(-1))[ordered["known_until"].notna()].all()
+
+
+def test_seeding_equals_a_search_through_the_log(spark, tables_small):
+    rated = walk(clean_lines(spark, tables_small, COLUMNS).toPandas())
+    rated["opponent"] = rated["opponent"].fillna("(none)")
+    expected = {}
+    for team, log in rated.groupby("team_id"):
+        rows = log.sort_values("seq").to_dict("records")
+        for number in {r["tournament_no"] for r in rows if not pd.isna(r["tournament_no"])}:
+            first = next(r for r in rows if r["tournament_no"] == number)
+            for opponent in {r["opponent"] for r in rows if r["tournament_no"] == number}:
+                earlier = [r["opp_elo_post"] for r in rows if r["seq"] < first["seq"] and r["opponent"] == opponent]
+                expected[team, int(number), opponent] = (first["elo_pre"], (earlier or [1500.0])[-1])
+    found = ratings.tournament_seeding(spark, tables_small).collect()
+    assert len(found) == len(expected)
+    for r in found:
+        assert (r["team_rating"], r["opponent_rating"]) == pytest.approx(expected[r["team_id"], r["tournament_no"], r["opponent"] or "(none)"], abs=1e-9)
