@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-probability under a model of six sevenths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    scores = language_model.score_texts(docs, docs.filter(~_held_out(7, 2)))
+    scores = language_model.score_texts(docs, ~_held_out(7, 2))
     return scores.withColumn("held_out", _held_out(7, 2)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

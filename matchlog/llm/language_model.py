@@ -6,10 +6,11 @@ The weight of the first depends on how often the word before was seen. All
 weights are learned on counts held out from the estimates.
 
 The probability of a pair is that of its words by themselves times a gain,
-which only pairs seen in training have. Frequent words and pairs each take at
-least a fixed share of all tokens, which bounds the lists that go to every
-task. All others are joined with the full counts, and none of them is frequent
-enough to make a key hot.
+which only pairs seen in training have. Pairs of two very frequent words are
+counted in a table of fixed size. Every other pair is rare, and so makes no hot
+key: all its places go to one bucket of pairs, in compact form and only once.
+The buckets serve to learn the weights and then to score. A pair of two unlisted
+words lies in the buckets of both, as each knows only its own word's count.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +28,26 @@ from matchlog.llm.storage import stored
 
 END = b"\n"
 _FLUSH = 400_000
+_SCATTER = 2_000_000
 _BUCKETS = 64
 _STEPS = 8
+_UNSEEN = -(1 << 20)
 
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Words and pairs with a share of ``listed_share`` of all tokens are listed.
+    """Words with a share of ``listed_share`` of all tokens are listed, which bounds the list that goes to every task.
 
-    One in ``held_out`` training documents serves to learn the weights.
+    Pairs of the ``frequent`` most frequent words are counted in one table.
+    One in ``held_out`` training documents serves to learn the weights. A
+    bucket holds about ``bucket_pairs`` places of pairs.
     """
 
-    listed_share: float = 2e-6
+    listed_share: float = 1e-6
+    frequent: int = 1000
     held_out: int = 10
     rounds: int = 40
+    bucket_pairs: int = 500_000
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -98,6 +104,29 @@ class WordList:
         """The numbers of a text's words, between the end of the text before and its own."""
         return np.fromiter(map(self.numbers.__getitem__, [END, *words, END]), np.int64, len(words) + 2)
 
+    def pairs(self, batches, size: int):
+        """All neighbouring numbers of the texts in ``batches`` (row, text, role), in runs of ``size`` or a little more.
+
+        Yields the numbers before and after, and the row and role of their text.
+        """
+        placed, marks, held = [], [], 0
+
+        def run():
+            lengths = [len(n) - 1 for n in placed]
+            return (*(np.concatenate([n[part] for n in placed]) for part in (slice(None, -1), slice(1, None))),
+                    *(np.repeat(np.array(m, np.int64), lengths) for m in zip(*marks)))
+
+        for batch in batches:
+            for row, text, role in zip(*(c.to_pylist() for c in batch.columns)):
+                placed.append(self.place(_words(text)))
+                marks.append((row, role))
+                held += len(placed[-1])
+                if held > size:
+                    yield run()
+                    placed, marks, held = [], [], 0
+        if placed:
+            yield run()
+
 
 def list_words(vocabulary: DataFrame, least: float) -> WordList:
     """The words seen ``least`` times or more, most frequent first."""
@@ -110,31 +139,6 @@ def list_words(vocabulary: DataFrame, least: float) -> WordList:
     return WordList(_Numbers({w: i for i, w in enumerate([END, *rows["word"]])}), with_end("fitted"), with_end("n"))
 
 
-def count_pairs(training: DataFrame, words) -> DataFrame:
-    """Every pair of neighbouring words, ``before`` and ``after``, with its ``fitted`` and ``held`` counts."""
-
-    def pairs(batches):
-        found, size = [], 0
-
-        def rows():
-            before, after = (np.concatenate([n[part] for n, _ in found]) for part in (slice(None, -1), slice(1, None)))
-            held = np.repeat([h for _, h in found], [len(n) - 1 for n, _ in found])
-            return pa.RecordBatch.from_arrays([pa.array(before), pa.array(after), pa.array(held)], ["before", "after", "is_held"])
-
-        for batch in batches:
-            for text, held in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found.append((words.value.place(_words(text)), held))
-                size += len(found[-1][0])
-                if size > _FLUSH:
-                    yield rows()
-                    found, size = [], 0
-        if found:
-            yield rows()
-
-    return (training.select("text", "is_held").mapInArrow(pairs, "before bigint, after bigint, is_held boolean")
-            .groupBy("before", "after").agg(F.count_if(~F.col("is_held")).alias("fitted"), F.count_if("is_held").alias("held")))
-
-
 def mixture_weights(estimates: np.ndarray, times: np.ndarray, bucket: np.ndarray, buckets: int, rounds: int) -> np.ndarray:
     """Weights of each bucket's mixture by expectation-maximisation.
 
@@ -166,112 +170,265 @@ def word_weight(vocabulary: DataFrame, rounds: int) -> float:
     return float(mixture_weights(np.stack([own, even], axis=1), rows["held"].to_numpy(), np.zeros(len(rows), np.int64), 1, rounds)[0, 0])
 
 
-def _with_counts(pairs: DataFrame, side: str, listed: DataFrame, rare: DataFrame) -> DataFrame:
-    """``pairs`` with the counts of their word on one ``side``."""
-    named = lambda words: words.select(F.col("number").alias(side), F.col("fitted").alias(f"{side}_fitted"), F.col("n").alias(f"{side}_n"))
-    return (pairs.filter(F.col(side) >= 0).join(F.broadcast(named(listed)), side)
-            .unionByName(pairs.filter(F.col(side) < 0).join(named(rare), side)))
+# What a training text serves for; others are only scored.
+_FITTED, _HELD = 1, 2
+
+
+def count_frequent_pairs(texts: DataFrame, words, frequent: int) -> np.ndarray:
+    """How often each of the ``frequent`` most frequent words follows another: fitted counts, then held-out ones."""
+
+    def count(batches):
+        counts = np.zeros(2 * frequent * frequent, np.int64)
+        for before, after, _, role in words.value.pairs(batches, _FLUSH):
+            chosen = (np.minimum(before, after) >= 0) & (np.maximum(before, after) < frequent)
+            counts += np.bincount(((role - 1) * frequent + before)[chosen] * frequent + after[chosen], minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
+
+    rows = (texts.filter("role > 0").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))).toPandas()
+    counts = np.zeros(2 * frequent * frequent, np.int64)
+    counts[rows["pair"].to_numpy(np.int64)] = rows["n"]
+    return counts.reshape(2, frequent, frequent)
+
 
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length, compressed; the first as differences, so it should rise slowly."""
+    table = np.stack([np.diff(columns[0], prepend=0), *columns[1:]])
+    return pa.compress(np.ascontiguousarray(table.view(np.uint8).reshape(len(table), -1, 8).transpose(0, 2, 1)).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> list[np.ndarray]:
+    """The three columns of ``size`` numbers that were packed."""
+    planes = np.frombuffer(pa.decompress(packed, 24 * size, "zstd", asbytes=True), np.uint8).reshape(3, 8, size)
+    first, *others = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64).reshape(3, size)
+    return [np.cumsum(first), *others]
+
+
+def bucket_pairs(texts: DataFrame, words, frequent: int, buckets: int) -> DataFrame:
+    """The places of all pairs but those of two frequent words, one row per bucket: ``size`` and ``packed``.
+
+    A place has the numbers before and after, and a code of its text's row,
+    its role and whether it is the copy kept for the word after. A bucket
+    holds all places of its pairs, sorted, and all those of its unlisted words.
+    """
 
-def context_weights(pairs: DataFrame, alone: Column, rounds: int) -> np.ndarray:
+    def scatter(batches):
+        for before, after, row, role in words.value.pairs(batches, _SCATTER):
+            places = np.stack([row * 8 + role * 2, before, after, np.where(before < 0, before, np.where(after < 0, after, before << 32 | after))])
+            places = places[:, (np.minimum(before, after) < 0) | (np.maximum(before, after) >= frequent)]
+            copies = places[:, np.maximum(places[1], places[2]) < 0]
+            copies[0] += 1
+            copies[3] = copies[2]
+            places = np.concatenate([places, copies], axis=1)
+            bucket = (places[3].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            parts = np.split(places[:3, order], starts[1:], axis=1) if len(found) else []
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([p.shape[1] for p in parts], pa.int64()), pa.array([_packed(*p) for p in parts], pa.binary())],
+                                             ["bucket", "size", "packed"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = [_unpacked(p, n) for p, n in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
+        code, before, after = (np.concatenate(c) for c in zip(*parts))
+        order = np.lexsort((code & 1, after, before))
+        return pa.table({"size": [len(code)], "packed": pa.array([_packed(before[order], after[order], code[order])], pa.binary())})
+
+    return (texts.mapInArrow(scatter, "bucket bigint, size bigint, packed binary")
+            .groupBy("bucket").applyInArrow(merge, "size bigint, packed binary"))
+
+
+def _totals(keys: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
+    """For every key, the sums of the ``weights`` over all equal keys."""
+    _, at = np.unique(keys, return_inverse=True)
+    return [np.bincount(at, w)[at].astype(np.int64) for w in weights]
+
+
+def _places(packed: bytes, size: int, words: WordList) -> dict[str, np.ndarray]:
+    """The places of a bucket with the counts of their pair and words, fitted ones and all.
+
+    The count of the word after is that of the bucket's places alone, and so
+    not valid, where both words are unlisted and the place isn't the copy.
+    """
+    before, after, code = _unpacked(packed, size)
+    copy, role = (code & 1).astype(bool), code >> 1 & 3
+    found = {"before": before, "after": after, "row": code >> 3, "role": role, "copy": copy, "open": (np.maximum(before, after) < 0) & ~copy}
+    is_new = np.ones(size, bool)
+    is_new[1:] = (np.diff(before) != 0) | (np.diff(after) != 0) | (np.diff(copy.astype(np.int8)) != 0)
+    pair = np.cumsum(is_new) - 1
+    for name, chosen, listed in (("fitted", role == _FITTED, words.fitted), ("n", role > 0, words.counts)):
+        found[name] = np.bincount(pair, chosen)[pair].astype(np.int64)
+        for side, number, own in (("before", before, ~copy), ("after", after, (before >= 0) | copy)):
+            seen = listed[np.maximum(number, 0)]
+            rare = number < 0
+            seen[rare] = _totals(number[rare], (chosen & own)[rare])[0]
+            found[f"{side}_{name}"] = seen
+    return found
+
+
+@dataclass
+class Estimates:
+    """The model's estimates from counts; ``weights`` are those of the pair, by how often the word before was seen."""
+
+    total: int
+    fitted: int
+    distinct: int
+    own: float
+    weights: np.ndarray
+
+    def alone(self, seen, tokens):
+        """The probability of a word by itself."""
+        return self.own * seen / max(tokens, 1) + (1 - self.own) / (self.distinct + 1)
+
+    def base(self, seen):
+        return np.log10((seen + 1) / (self.total + self.distinct + 1))
+
+    def rest(self, before):
+        """The log of the weight left to the words by themselves."""
+        return np.log10(1 - self.weights[np.log2(before + 1).astype(np.int64)])
+
+    def gain(self, n, before, after):
+        """What a pair adds to the log-probability of its second word."""
+        weight = self.weights[np.log2(before + 1).astype(np.int64)]
+        return np.log10(1 + weight / (1 - weight) * n / np.maximum(before, 1) / self.alone(after, self.total))
+
+    def events(self, pair, before, after, held):
+        """Held-out events by context frequency and by the ratio of the pair's estimate to the word's own, on a logarithmic scale."""
+        chosen = (held > 0) & (before > 0)
+        pair, before, after, held = pair[chosen], before[chosen], after[chosen], held[chosen]
+        step = np.full(len(pair), _UNSEEN, np.int64)
+        seen = pair > 0
+        step[seen] = np.round(np.log2(pair[seen] / before[seen] / self.alone(after[seen], self.fitted)) * _STEPS)
+        keys, at = np.unique(np.stack([np.log2(before + 1).astype(np.int64), step]), axis=1, return_inverse=True)
+        return pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(np.bincount(at.ravel(), held, keys.shape[1]).astype(np.int64))], ["bucket", "step", "held"])
+
+
+_EVENTS = "bucket bigint, step bigint, held bigint"
+_OPEN = ["number", "row", "role", "fitted", "n", "before_fitted", "before_n"]
+
+
+def open_pairs(buckets: DataFrame, words, rare: DataFrame) -> DataFrame:
+    """The places of pairs of two unlisted words, with the counts of the word after from ``rare``."""
+
+    def rows(batches):
+        for batch in batches:
+            for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                found = _places(packed, size, words.value)
+                found["number"] = found["after"]
+                yield pa.RecordBatch.from_arrays([pa.array(found[c][found["open"]]) for c in _OPEN], _OPEN)
+
+    counts = rare.select("number", F.col("fitted").alias("after_fitted"), F.col("n").alias("after_n"))
+    return (buckets.mapInArrow(rows, ", ".join(f"{c} bigint" for c in _OPEN)).filter("n > 0")
+            .join(counts, "number").drop("number"))
+
+
+def context_weights(events: DataFrame, frequent: pa.RecordBatch, rounds: int) -> np.ndarray:
     """The weight of the pair's estimate, by how often the word before was seen (on a scale of powers of two).
 
-    ``alone`` is the probability of the word after by itself. The held-out
-    counts are summed by the ratio of the two estimates, on a logarithmic
-    scale. Where no held-out pair falls, the nearest weights serve.
+    ``events`` and ``frequent`` are summaries of held-out events. Where none
+    falls, the nearest weights serve.
     """
-    ratio = F.col("fitted") / F.col("before_fitted") / alone
-    step = F.when(F.col("fitted") > 0, F.round(F.log2(ratio) * _STEPS))
-    rows = (pairs.filter("held > 0 and before_fitted > 0").groupBy(F.floor(F.log2(F.col("before_fitted") + 1)).alias("bucket"), step.alias("step"))
-            .agg(F.sum("held").alias("held")).toPandas())
+    rows = pa.concat_tables([events.groupBy("bucket", "step").agg(F.sum("held").alias("held")).toArrow().cast(frequent.schema),
+                             pa.Table.from_batches([frequent])]).to_pandas()
     weights = np.full(_BUCKETS, 0.5)
     if len(rows):
-        ratios = np.exp2(rows["step"].to_numpy(np.float64) / _STEPS)
+        ratios = np.where(rows["step"] == _UNSEEN, 0, np.exp2(rows["step"] / _STEPS))
         bucket = rows["bucket"].to_numpy(np.int64)
-        learned = mixture_weights(np.stack([np.nan_to_num(ratios), np.ones(len(rows))], axis=1), rows["held"].to_numpy(), bucket, _BUCKETS, rounds)
+        learned = mixture_weights(np.stack([ratios, np.ones(len(rows))], axis=1), rows["held"].to_numpy(), bucket, _BUCKETS, rounds)
         seen = np.unique(bucket)
         weights = np.interp(np.arange(_BUCKETS), seen, learned[seen, 0]).clip(0, 0.9999)
     weights[0] = 0
     return weights
 
 
-def score_texts(docs: DataFrame, training: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
-    """The log10 probability of every text of ``docs`` under a model of ``training``.
+def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelParams()) -> DataFrame:
+    """The log10 probability of every text of ``docs`` under a model of those for which ``learned`` holds.
 
-    Both have ``doc_id`` and ``text``; other columns are ignored. Words are
-    runs of anything but ASCII white space, with A-Z in lower case; each text
-    has one more token, its end. Returns one row per row of ``docs``:
-    ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (words by themselves, one added to each
-    count) and ``score``. A null text counts as empty. Without training rows
-    every word is unknown.
+    ``docs`` has ``doc_id`` and ``text``; other columns serve only ``learned``.
+    It is read several times and must give its rows in the same order each
+    time, as stored tables do. Words are runs of anything but ASCII white
+    space, with A-Z in lower case; each text has one more token, its end.
+    Returns one row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``
+    (tokens seen in training), ``train_tokens``, ``base_score`` (words by
+    themselves, one added to each count) and ``score``. A null text counts as
+    empty. Without training rows every word is unknown.
     """
     spark = docs.sparkSession
-    texts = training.select(F.col("text").cast("binary").alias("text"),
-                            F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(params.held_out)) == 0, F.lit(False)).alias("is_held"))
-    vocabulary = stored(count_words(texts), "vocabulary")
+    is_held = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(params.held_out)) == 0, F.lit(False))
+    role = F.when(F.coalesce(learned, F.lit(False)), F.when(is_held, _HELD).otherwise(_FITTED)).otherwise(0)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("text").cast("binary").alias("text"),
+                           role.cast("bigint").alias("role"), F.col("doc_id").cast("bigint").alias("doc_id"))
+    texts = numbered.drop("doc_id")
+    vocabulary = stored(count_words(texts.filter("role > 0").select("text", (F.col("role") == _HELD).alias("is_held"))), "vocabulary")
     count = F.col("fitted") + F.col("held")
     total, fitted, distinct = vocabulary.agg(F.coalesce(F.sum(count), F.lit(0)), F.coalesce(F.sum("fitted"), F.lit(0)), F.count("*")).first()
     least = max(2, params.listed_share * total)
     listed = list_words(vocabulary, least)
-    rare = vocabulary.filter((count < least) & (F.col("word") != END)).select("word", _hashed(F.col("word")).alias("number"), "fitted", count.alias("n"))
-    own = word_weight(vocabulary, params.rounds)
-    alone = lambda seen, tokens: own * seen / max(tokens, 1) + (1 - own) / (distinct + 1)
+    rare = vocabulary.filter((count < least) & (F.col("word") != END)).select(_hashed(F.col("word")).alias("number"), "fitted", count.alias("n"))
+    model = Estimates(total, fitted, distinct, word_weight(vocabulary, params.rounds), np.zeros(_BUCKETS))
 
     words = spark.sparkContext.broadcast(listed)
-    pairs = stored(count_pairs(texts, words), "word-pairs")
-    numbered = spark.createDataFrame(pa.table({"number": np.arange(len(listed.counts)), "fitted": listed.fitted, "n": listed.counts}))
-    counted = lambda some: _with_counts(_with_counts(some, "before", numbered, rare), "after", numbered, rare)
-    weights = context_weights(counted(pairs.filter("held > 0")), alone(F.col("after_fitted"), fitted), params.rounds)
-    weight = lambda seen: F.get(F.array(*map(F.lit, weights.tolist())), F.floor(F.log2(seen + 1)).cast("int"))
-
-    def gains(some):
-        share = weight(F.col("before_n"))
-        ratio = count / F.col("before_n") / alone(F.col("after_n"), total)
-        return counted(some).select("before", "after", F.log10(1 + share / (1 - share) * ratio).alias("gain"))
-
-    often = gains(pairs.filter(count >= least)).toPandas()
-    often["pair"] = often["before"] * len(listed.counts) + often["after"]
-    often = often.sort_values("pair")
-    frequent = spark.sparkContext.broadcast((np.append(often["pair"], np.iinfo(np.int64).max).astype(np.int64), np.append(often["gain"], 0.0)))
-    scale = total + distinct + 1
+    frequent = min(params.frequent, len(listed.counts))
+    table = count_frequent_pairs(texts, words, frequent)
+    buckets = stored(bucket_pairs(texts, words, frequent, total // params.bucket_pairs + 1), "word-pairs")
+    unlisted = stored(open_pairs(buckets, words, rare), "unlisted-pairs")
+
+    def bucket_events(batches):
+        for batch in batches:
+            for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                p = _places(packed, size, words.value)
+                yield model.events(p["fitted"], p["before_fitted"], p["after_fitted"], (p["role"] == _HELD) & (np.maximum(p["before"], p["after"]) >= 0))
+
+    def unlisted_events(batches):
+        for batch in batches:
+            p = {c: batch.column(c).to_numpy() for c in batch.schema.names}
+            yield model.events(p["fitted"], p["before_fitted"], p["after_fitted"], p["role"] == _HELD)
+
+    sides = [np.repeat(listed.fitted[:frequent], frequent), np.tile(listed.fitted[:frequent], frequent)]
+    events = buckets.mapInArrow(bucket_events, _EVENTS).unionByName(unlisted.mapInArrow(unlisted_events, _EVENTS))
+    weights = context_weights(events, model.events(table[0].ravel(), *sides, table[1].ravel()), params.rounds)
+    model = Estimates(total, fitted, distinct, model.own, weights)
+    gains = spark.sparkContext.broadcast(model.gain(table.sum(axis=0), listed.counts[:frequent, None], listed.counts[None, :frequent]))
 
     def judge(batches):
-        counts, (keys, gain), first = words.value.counts, frequent.value, TaskContext.get().partitionId() << 40
-        base, single = np.log10((counts + 1) / scale), np.log10(alone(counts, total))
-        rest = np.log10(1 - weights[np.log2(counts + 1).astype(np.int64)])
+        counts, gain = words.value.counts, gains.value
+        base, single, rest = model.base(counts), np.log10(model.alone(counts, total)), model.rest(counts)
         for batch in batches:
-            rows, others = [], [np.empty((2, 0), np.int64)]
+            rows = []
             for text in batch.column(1).to_pylist():
-                found = _words(text)
-                numbers = words.value.place(found)
+                numbers = words.value.place(_words(text))
                 before, after = numbers[:-1], numbers[1:]
                 known = after[after >= 0]
-                pair = np.where((before >= 0) & (after >= 0), before * len(counts) + after, -1)
-                at = np.searchsorted(keys, pair)
-                is_listed = keys[at] == pair
-                score = single[known].sum() + rest[before[before >= 0]].sum() + gain[at[is_listed]].sum()
-                others.append(np.stack([before, after])[:, ~is_listed])
-                rows.append((first, len(after), len(known) - (counts[0] == 0), float(base[known].sum()), float(score),
-                             [found[i] for i in np.flatnonzero(after < 0)]))
-                first += 1
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            ends = np.cumsum([o.shape[1] for o in others]).astype(np.int32)
-            unlisted = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(others, axis=1))), ["before", "after"]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], unlisted],
-                                             ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "words", "pairs"])
-
-    judged = stored(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        judge, "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, words array<binary>, "
-               "pairs array<struct<before:bigint,after:bigint>>"), "judged")
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    by_word = (judged.select("row", F.explode("words").alias("word")).join(rare.select("word", "n"), "word", "left")
-               .select("row", F.col("n").isNotNull().cast("int").alias("known"), F.log10((seen + 1) / scale).alias("base"),
-                       F.log10(alone(seen, total) * (1 - weight(seen))).alias("more")))
-    by_pair = (judged.select("row", F.inline("pairs")).join(gains(pairs.filter(count < least)), ["before", "after"])
-               .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("more")))
-    others = by_word.unionByName(by_pair).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")])
+                often = (np.minimum(before, after) >= 0) & (np.maximum(before, after) < frequent)
+                score = single[known].sum() + rest[before[before >= 0]].sum() + gain[before[often], after[often]].sum()
+                rows.append((len(after), len(known) - (counts[0] == 0), float(base[known].sum()), float(score)))
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), *[pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)]],
+                                             ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    def more(batches):
+        for batch in batches:
+            for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                p = _places(packed, size, words.value)
+                alone = (p["after"] < 0) & ~p["open"]
+                seen = np.where(alone, p["after_n"], 0)
+                score = np.where(alone, np.log10(model.alone(seen, total)), 0)
+                score += np.where((p["before"] < 0) & ~p["copy"], model.rest(p["before_n"]), 0)
+                score += np.where(p["open"] | p["copy"], 0, model.gain(p["n"], p["before_n"], p["after_n"]))
+                rows, at = np.unique(p["row"], return_inverse=True)
+                sums = [np.bincount(at, w, len(rows)) for w in (seen > 0, np.where(alone, model.base(seen), 0), score)]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], ["row", "known", "base", "more"])
+
+    def unlisted_more(batches):
+        for batch in batches:
+            gain = model.gain(*(batch.column(c).to_numpy() for c in ("n", "before_n", "after_n")))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.zeros(len(gain), np.int64)), pa.array(np.zeros(len(gain))), pa.array(gain)],
+                                             ["row", "known", "base", "more"])
+
+    sums = "row bigint, known bigint, base double, more double"
+    others = (buckets.mapInArrow(more, sums).unionByName(unlisted.mapInArrow(unlisted_more, sums))
+              .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
+    judged = numbered.mapInArrow(judge, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return judged.drop("words", "pairs").join(others, "row", "left").select(
+    return judged.join(others, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         plus("base_score", "base").alias("base_score"), plus("score", "more").alias("score"))

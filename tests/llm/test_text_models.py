@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matchlog.llm import language, language_model, toxicity
 
@@ -78,13 +79,19 @@ def test_toxicity_is_found_and_located(spark):
     assert {r.score for r in toxicity.score(odd, None).collect()} == {0.0}
 
 
+def scored_apart(docs, training, params=language_model.ModelParams()):
+    """The scores of ``docs`` under a model of ``training``, which holds other texts."""
+    both = docs.withColumn("learned", F.lit(False)).unionByName(training.withColumn("learned", F.lit(True)).withColumn("doc_id", -1 - F.col("doc_id")))
+    return language_model.score_texts(both, F.col("learned"), params).filter("doc_id >= 0")
+
+
 def test_word_model_counts_and_probabilities(spark):
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(400)], k=rng.randint(0, 60))).upper()) for i in range(200)]
     rows += [(500, None), (501, ""), (501, ""), (None, "w1 w2 new")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    training = docs.filter("doc_id < 150 or doc_id = 501")
+    learned = F.expr("doc_id < 150 or doc_id = 501")
     counts, tokens = Counter(), {}
     for i, text in rows:
         tokens[i] = [w for w in (text or "").lower().split(" ") if w] + [None]
@@ -92,14 +99,14 @@ def test_word_model_counts_and_probabilities(spark):
             counts.update(tokens[i])
     total, distinct = sum(counts.values()), len(counts)
     params = language_model.ModelParams(listed_share=0.002)
-    got = language_model.score_texts(docs, training, params).collect()
+    got = language_model.score_texts(docs, learned, params).collect()
     assert len(got) == len(rows)
     for r in got:
         found = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(found), sum(t in counts for t in found), total)
         assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (total + distinct + 1)) for t in found), abs_tol=1e-6)
         assert r.score < 0
-    assert language_model.score_texts(docs, training.limit(0)).filter("n_known = 0").count() == len(rows)
+    assert language_model.score_texts(docs, F.lit(False)).filter("n_known = 0").count() == len(rows)
 
 
 def test_word_model_knows_pairs_of_uncommon_words(spark):
@@ -110,7 +117,7 @@ def test_word_model_knows_pairs_of_uncommon_words(spark):
     some = range(700, 1100)
     docs = spark.createDataFrame([(1, " ".join(f"a{i} b{i}" for i in some)), (2, " ".join(f"a{i} b{i + 1}" for i in some))], "doc_id bigint, text string")
     for params in (language_model.ModelParams(), language_model.ModelParams(listed_share=0.0005)):
-        score = {r.doc_id: r.score for r in language_model.score_texts(docs, training, params).collect()}
+        score = {r.doc_id: r.score for r in scored_apart(docs, training, params).collect()}
         assert score[1] > score[2] + 400
 
 
@@ -122,7 +129,62 @@ def test_word_model_sums_to_one(spark):
     texts = ["", *words, *[f"{v} {w}" for v in words for w in words]]
     frames = [spark.createDataFrame(rows, "doc_id bigint, text string") for rows in (list(enumerate(texts)), training)]
     for share in (2e-6, 0.15):
-        got = {r.doc_id: 10 ** r.score for r in language_model.score_texts(*frames, language_model.ModelParams(listed_share=share)).collect()}
+        got = {r.doc_id: 10 ** r.score for r in scored_apart(*frames, language_model.ModelParams(listed_share=share)).collect()}
         one, two = np.array([got[i] for i in range(1, 6)]), np.array([got[i] for i in range(6, 31)]).reshape(5, 5)
         first = np.linalg.solve(np.eye(5) - two / one, one)
         assert math.isclose(first.sum() + got[0], 1, abs_tol=1e-6)
+
+
+def mixed(pairs, weights):
+    """Expectation-maximisation over (context, first estimate, second estimate) of every event, one weight per context."""
+    for _ in range(40):
+        sums = {}
+        for k, a, b in pairs:
+            w = weights.get(k, 0.5)
+            sums.setdefault(k, []).append(w * a / (w * a + (1 - w) * b))
+        weights = {k: sum(v) / len(v) for k, v in sums.items()}
+    return weights
+
+
+def test_word_model_equals_plain_interpolation(spark):
+    """Made-up texts, scored event by event in plain Python, with words and pairs listed, in buckets or both."""
+    rng = random.Random(10)
+    texts = []
+    for i in range(400):
+        words = [rng.choices(range(300), [1 / (k + 1) for k in range(300)])[0]]
+        while rng.random() < 0.97:
+            words.append((words[-1] * 7 + 1) % 300 if rng.random() < 0.5 else rng.choices(range(300), [1 / (k + 1) for k in range(300)])[0])
+        texts.append((i, " ".join(f"w{w}" for w in words)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    held = {r.doc_id for r in docs.filter("pmod(xxhash64(doc_id), 10) = 0").collect()}
+    tokens = {i: [None, *text.split(), None] for i, text in texts}
+    pairs = {i: list(zip(t, t[1:])) for i, t in tokens.items()}
+    fit_pairs, all_pairs = (Counter(p for i in pairs if i < 350 and (whole or i not in held) for p in pairs[i]) for whole in (False, True))
+
+    def counts(of):
+        before, after = Counter(), Counter()
+        for (v, w), n in of.items():
+            before[v] += n
+            after[w] += n
+        return before, after, sum(of.values())
+
+    (fit_before, fit_after, fit_total), (before, after, total) = counts(fit_pairs), counts(all_pairs)
+    events = [p for i in pairs if i < 350 and i in held for p in pairs[i]]
+    own = mixed([(0, fit_after[w] / fit_total, 1 / (len(after) + 1)) for _, w in events], {})[0]
+    alone = lambda n, of: own * n / of + (1 - own) / (len(after) + 1)
+    bucket = lambda n: int(math.log2(n + 1))
+    weights = mixed([(bucket(fit_before[v]), fit_pairs[v, w] / fit_before[v], alone(fit_after[w], fit_total)) for v, w in events if fit_before[v]], {})
+    for k in range(bucket(max(before.values())) + 1):
+        weights[k] = 0 if not k else float(np.interp(k, sorted(j for j in weights if j), [weights[j] for j in sorted(weights) if j]))
+
+    def expected(i):
+        parts = [(weights[bucket(before[v])], all_pairs[v, w] / max(before[v], 1), alone(after[w], total)) for v, w in pairs[i]]
+        return sum(math.log10(a * p + (1 - a) * q) for a, p, q in parts)
+
+    found = []
+    for share, frequent, size in ((1e-6, 1000, 500_000), (0.003, 10, 400), (0.5, 1, 100)):
+        params = language_model.ModelParams(listed_share=share, frequent=frequent, bucket_pairs=size)
+        found.append({r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 350, params).collect()})
+    for i in tokens:
+        assert math.isclose(found[0][i], expected(i), rel_tol=0.01, abs_tol=0.05)
+        assert all(math.isclose(found[0][i], other[i], rel_tol=1e-6) for other in found[1:])
