@@ -16,7 +16,8 @@ words lies in the buckets of both, as each knows only its own word's count.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -104,10 +105,19 @@ class WordList:
         """The numbers of a text's words, between the end of the text before and its own."""
         return np.fromiter(map(self.numbers.__getitem__, [END, *words, END]), np.int64, len(words) + 2)
 
-    def pairs(self, batches, size: int):
+    def place_listed(self, words: list[bytes]) -> np.ndarray:
+        """As ``place``, with -1 for every unlisted word, which is faster."""
+        return np.fromiter(map(self.numbers.get, [END, *words, END], repeat(-1)), np.int64, len(words) + 2)
+
+    def most_frequent(self, n: int) -> WordList:
+        return WordList(_Numbers((w, i) for w, i in self.numbers.items() if i < n), self.fitted[:n], self.counts[:n])
+
+    @staticmethod
+    def pairs(batches, size: int, place):
         """All neighbouring numbers of the texts in ``batches`` (row, text, role), in runs of ``size`` or a little more.
 
         Yields the numbers before and after, and the row and role of their text.
+        ``place`` numbers the words of a text.
         """
         placed, marks, held = [], [], 0
 
@@ -118,7 +128,7 @@ class WordList:
 
         for batch in batches:
             for row, text, role in zip(*(c.to_pylist() for c in batch.columns)):
-                placed.append(self.place(_words(text)))
+                placed.append(place(_words(text)))
                 marks.append((row, role))
                 held += len(placed[-1])
                 if held > size:
@@ -170,17 +180,20 @@ def word_weight(vocabulary: DataFrame, rounds: int) -> float:
     return float(mixture_weights(np.stack([own, even], axis=1), rows["held"].to_numpy(), np.zeros(len(rows), np.int64), 1, rounds)[0, 0])
 
 
+_EVENTS = "bucket bigint, step bigint, held bigint"
+_OPEN = ["number", "row", "role", "fitted", "n", "before_fitted", "before_n"]
 # What a training text serves for; others are only scored.
 _FITTED, _HELD = 1, 2
 
 
-def count_frequent_pairs(texts: DataFrame, words, frequent: int) -> np.ndarray:
-    """How often each of the ``frequent`` most frequent words follows another: fitted counts, then held-out ones."""
+def count_frequent_pairs(texts: DataFrame, words: WordList) -> np.ndarray:
+    """How often each of a few frequent ``words`` follows another: fitted counts, then held-out ones."""
+    frequent = len(words.counts)
 
     def count(batches):
         counts = np.zeros(2 * frequent * frequent, np.int64)
-        for before, after, _, role in words.value.pairs(batches, _FLUSH):
-            chosen = (np.minimum(before, after) >= 0) & (np.maximum(before, after) < frequent)
+        for before, after, _, role in words.pairs(batches, _SCATTER, words.place_listed):
+            chosen = np.minimum(before, after) >= 0
             counts += np.bincount(((role - 1) * frequent + before)[chosen] * frequent + after[chosen], minlength=len(counts))
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
@@ -204,16 +217,19 @@ def _unpacked(packed: bytes, size: int) -> list[np.ndarray]:
     return [np.cumsum(first), *others]
 
 
-def bucket_pairs(texts: DataFrame, words, frequent: int, buckets: int) -> DataFrame:
+def bucket_pairs(texts: DataFrame, words, model: Estimates, frequent: int, buckets: int) -> DataFrame:
     """The places of all pairs but those of two frequent words, one row per bucket: ``size`` and ``packed``.
 
+    Each bucket also has a summary of its held-out ``events``, and the
+    ``unlisted`` places, whose word after isn't counted yet (see ``_places``).
+
     A place has the numbers before and after, and a code of its text's row,
     its role and whether it is the copy kept for the word after. A bucket
     holds all places of its pairs, sorted, and all those of its unlisted words.
     """
 
     def scatter(batches):
-        for before, after, row, role in words.value.pairs(batches, _SCATTER):
+        for before, after, row, role in words.value.pairs(batches, _SCATTER, words.value.place):
             places = np.stack([row * 8 + role * 2, before, after, np.where(before < 0, before, np.where(after < 0, after, before << 32 | after))])
             places = places[:, (np.minimum(before, after) < 0) | (np.maximum(before, after) >= frequent)]
             copies = places[:, np.maximum(places[1], places[2]) < 0]
@@ -231,10 +247,15 @@ def bucket_pairs(texts: DataFrame, words, frequent: int, buckets: int) -> DataFr
         parts = [_unpacked(p, n) for p, n in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
         code, before, after = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((code & 1, after, before))
-        return pa.table({"size": [len(code)], "packed": pa.array([_packed(before[order], after[order], code[order])], pa.binary())})
+        before, after, code = before[order], after[order], code[order]
+        p = _places(before, after, code, words.value)
+        events = model.events(p["fitted"], p["before_fitted"], p["after_fitted"], (p["role"] == _HELD) & (np.maximum(before, after) >= 0))
+        unlisted = pa.RecordBatch.from_arrays([pa.array(p[c][p["open"] & (p["n"] > 0)]) for c in _OPEN], _OPEN)
+        whole = lambda rows: pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.to_struct_array())
+        return pa.table({"size": [len(code)], "packed": pa.array([_packed(before, after, code)], pa.binary()), "events": whole(events), "unlisted": whole(unlisted)})
 
     return (texts.mapInArrow(scatter, "bucket bigint, size bigint, packed binary")
-            .groupBy("bucket").applyInArrow(merge, "size bigint, packed binary"))
+            .groupBy("bucket").applyInArrow(merge, f"size bigint, packed binary, events array<struct<{_EVENTS}>>, unlisted array<struct<{', '.join(f'{c}: bigint' for c in _OPEN)}>>"))
 
 
 def _totals(keys: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
@@ -243,16 +264,15 @@ def _totals(keys: np.ndarray, *weights: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(at, w)[at].astype(np.int64) for w in weights]
 
 
-def _places(packed: bytes, size: int, words: WordList) -> dict[str, np.ndarray]:
-    """The places of a bucket with the counts of their pair and words, fitted ones and all.
+def _places(before: np.ndarray, after: np.ndarray, code: np.ndarray, words: WordList) -> dict[str, np.ndarray]:
+    """The sorted places of a bucket with the counts of their pair and words, fitted ones and all.
 
     The count of the word after is that of the bucket's places alone, and so
     not valid, where both words are unlisted and the place isn't the copy.
     """
-    before, after, code = _unpacked(packed, size)
     copy, role = (code & 1).astype(bool), code >> 1 & 3
-    found = {"before": before, "after": after, "row": code >> 3, "role": role, "copy": copy, "open": (np.maximum(before, after) < 0) & ~copy}
-    is_new = np.ones(size, bool)
+    found = {"before": before, "after": after, "number": after, "row": code >> 3, "role": role, "copy": copy, "open": (np.maximum(before, after) < 0) & ~copy}
+    is_new = np.ones(len(code), bool)
     is_new[1:] = (np.diff(before) != 0) | (np.diff(after) != 0) | (np.diff(copy.astype(np.int8)) != 0)
     pair = np.cumsum(is_new) - 1
     for name, chosen, listed in (("fitted", role == _FITTED, words.fitted), ("n", role > 0, words.counts)):
@@ -302,25 +322,6 @@ class Estimates:
         return pa.RecordBatch.from_arrays([*map(pa.array, keys), pa.array(np.bincount(at.ravel(), held, keys.shape[1]).astype(np.int64))], ["bucket", "step", "held"])
 
 
-_EVENTS = "bucket bigint, step bigint, held bigint"
-_OPEN = ["number", "row", "role", "fitted", "n", "before_fitted", "before_n"]
-
-
-def open_pairs(buckets: DataFrame, words, rare: DataFrame) -> DataFrame:
-    """The places of pairs of two unlisted words, with the counts of the word after from ``rare``."""
-
-    def rows(batches):
-        for batch in batches:
-            for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                found = _places(packed, size, words.value)
-                found["number"] = found["after"]
-                yield pa.RecordBatch.from_arrays([pa.array(found[c][found["open"]]) for c in _OPEN], _OPEN)
-
-    counts = rare.select("number", F.col("fitted").alias("after_fitted"), F.col("n").alias("after_n"))
-    return (buckets.mapInArrow(rows, ", ".join(f"{c} bigint" for c in _OPEN)).filter("n > 0")
-            .join(counts, "number").drop("number"))
-
-
 def context_weights(events: DataFrame, frequent: pa.RecordBatch, rounds: int) -> np.ndarray:
     """The weight of the pair's estimate, by how often the word before was seen (on a scale of powers of two).
 
@@ -368,15 +369,10 @@ def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelPar
 
     words = spark.sparkContext.broadcast(listed)
     frequent = min(params.frequent, len(listed.counts))
-    table = count_frequent_pairs(texts, words, frequent)
-    buckets = stored(bucket_pairs(texts, words, frequent, total // params.bucket_pairs + 1), "word-pairs")
-    unlisted = stored(open_pairs(buckets, words, rare), "unlisted-pairs")
-
-    def bucket_events(batches):
-        for batch in batches:
-            for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                p = _places(packed, size, words.value)
-                yield model.events(p["fitted"], p["before_fitted"], p["after_fitted"], (p["role"] == _HELD) & (np.maximum(p["before"], p["after"]) >= 0))
+    table = count_frequent_pairs(texts, listed.most_frequent(frequent))
+    buckets = stored(bucket_pairs(texts, words, model, frequent, total // params.bucket_pairs + 1), "word-pairs")
+    counts_after = rare.select("number", F.col("fitted").alias("after_fitted"), F.col("n").alias("after_n"))
+    unlisted = stored(buckets.select(F.inline("unlisted")).join(counts_after, "number").drop("number"), "unlisted-pairs")
 
     def unlisted_events(batches):
         for batch in batches:
@@ -384,9 +380,9 @@ def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelPar
             yield model.events(p["fitted"], p["before_fitted"], p["after_fitted"], p["role"] == _HELD)
 
     sides = [np.repeat(listed.fitted[:frequent], frequent), np.tile(listed.fitted[:frequent], frequent)]
-    events = buckets.mapInArrow(bucket_events, _EVENTS).unionByName(unlisted.mapInArrow(unlisted_events, _EVENTS))
+    events = buckets.select(F.inline("events")).unionByName(unlisted.mapInArrow(unlisted_events, _EVENTS))
     weights = context_weights(events, model.events(table[0].ravel(), *sides, table[1].ravel()), params.rounds)
-    model = Estimates(total, fitted, distinct, model.own, weights)
+    model = replace(model, weights=weights)
     gains = spark.sparkContext.broadcast(model.gain(table.sum(axis=0), listed.counts[:frequent, None], listed.counts[None, :frequent]))
 
     def judge(batches):
@@ -395,7 +391,7 @@ def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelPar
         for batch in batches:
             rows = []
             for text in batch.column(1).to_pylist():
-                numbers = words.value.place(_words(text))
+                numbers = words.value.place_listed(_words(text))
                 before, after = numbers[:-1], numbers[1:]
                 known = after[after >= 0]
                 often = (np.minimum(before, after) >= 0) & (np.maximum(before, after) < frequent)
@@ -408,7 +404,7 @@ def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelPar
     def more(batches):
         for batch in batches:
             for size, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                p = _places(packed, size, words.value)
+                p = _places(*_unpacked(packed, size), words.value)
                 alone = (p["after"] < 0) & ~p["open"]
                 seen = np.where(alone, p["after_n"], 0)
                 score = np.where(alone, np.log10(model.alone(seen, total)), 0)
@@ -425,7 +421,7 @@ def score_texts(docs: DataFrame, learned: Column, params: ModelParams = ModelPar
                                              ["row", "known", "base", "more"])
 
     sums = "row bigint, known bigint, base double, more double"
-    others = (buckets.mapInArrow(more, sums).unionByName(unlisted.mapInArrow(unlisted_more, sums))
+    others = (buckets.select("size", "packed").mapInArrow(more, sums).unionByName(unlisted.mapInArrow(unlisted_more, sums))
               .groupBy("row").agg(*[F.sum(c).alias(c) for c in ("known", "base", "more")]))
     judged = numbered.mapInArrow(judge, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
