@@ -29,7 +29,7 @@ from matchlog.llm.storage import stored
 
 END = b"\n"
 _FLUSH = 400_000
-_SCATTER = 2_000_000
+_SCATTER = 800_000
 _BUCKETS = 64
 _STEPS = 8
 _UNSEEN = -(1 << 20)
@@ -192,7 +192,7 @@ def count_frequent_pairs(texts: DataFrame, words: WordList) -> np.ndarray:
 
     def count(batches):
         counts = np.zeros(2 * frequent * frequent, np.int64)
-        for before, after, _, role in words.pairs(batches, _SCATTER, words.place_listed):
+        for before, after, _, role in words.pairs(batches, _FLUSH, words.place_listed):
             chosen = np.minimum(before, after) >= 0
             counts += np.bincount(((role - 1) * frequent + before)[chosen] * frequent + after[chosen], minlength=len(counts))
         found = np.flatnonzero(counts)
