@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlog.operators import form
+from matchlog.operators import form, streaks
 from matchlog.operators.clean import normalize
 from matchlog.operators.ordering import last_n
 from matchlog.plans.common import CLEAN_LOG_SQL, clean_lines, rated_lines, sql_rnd
@@ -121,3 +121,22 @@ SELECT team_id, row_id, CAST(recency AS INTEGER) AS recency, strftime(date, '%Y-
   false AS favored_loss, false AS underdog_win, map, score, ot, goals_for, goals_against
 FROM ({_RECENT_WINDOW_SQL}) WHERE recency <= 10
 """
+
+
+def result_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every winning and losing streak of each team, with its length and dates."""
+    return streaks.result_streaks(clean_lines(spark, tables_dir, ["row_id", "team_id", "date", "tournament_no", "game_no", "result"]))
+
+
+RESULT_STREAKS_SQL = f"""
+WITH numbered AS (
+  SELECT team_id, result, date, row_number() OVER (
+    PARTITION BY team_id ORDER BY date NULLS LAST, tournament_no NULLS LAST, game_no NULLS LAST, row_id) AS seq
+  FROM ({CLEAN_LOG_SQL})),
+grouped AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY team_id, result ORDER BY seq) AS streak, max(seq) OVER (PARTITION BY team_id) AS last_seq
+  FROM numbered)
+SELECT team_id, min(seq) AS start_seq, max(seq) AS end_seq, result, count(*) AS length,
+  min(date) AS first_date, max(date) AS last_date, max(seq) = any_value(last_seq) AS is_current
+FROM grouped WHERE result IS NOT NULL GROUP BY team_id, result, streak
+"""

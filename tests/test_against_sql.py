@@ -34,6 +34,7 @@ CASES = [
     ("scouting", form.scouting, form.SCOUTING_SQL, ["team_id", "opponent"]),
     ("rank_scouting", form.rank_scouting, form.RANK_SCOUTING_SQL, ["team_id", "opponent"]),
     ("recent_matches_unrated", form.recent_matches_unrated, form.RECENT_MATCHES_UNRATED_SQL, ["row_id"]),
+    ("result_streaks", form.result_streaks, form.RESULT_STREAKS_SQL, ["team_id", "start_seq"]),
     ("forecast_latest", incremental.forecast_latest, forecasts.FORECAST_LATEST_SQL, ["row_id", "model"]),
     ("forecast_in_force", forecasts.forecast_in_force, forecasts.FORECAST_IN_FORCE_SQL, ["row_id", "model"]),
     ("probability_clip", forecasts.probability_clip, forecasts.PROBABILITY_CLIP_SQL, ["row_id", "model"]),
