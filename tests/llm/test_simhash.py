@@ -71,6 +71,14 @@ def test_every_close_pair_is_linked_once(spark):
     assert {frozenset(x) for x in found} == expected
 
 
+def test_index_is_never_broadcast(spark, tmp_path):
+    # A stored table that looks small enough to broadcast, as it does before its entries are made.
+    spark.range(1000).selectExpr("xxhash64(id) as fingerprint").write.parquet(str(tmp_path / "prints"))
+    links = fingerprint_links(spark.read.parquet(str(tmp_path / "prints")), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i + 1, i) for i in range(0, 40)] + [(i, 100) for i in range(101, 160)] + [(300, 200), (300, 250)]
     got = dict(connected_components(spark.createDataFrame(links, "high bigint, low bigint")).collect())
