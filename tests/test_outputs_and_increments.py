@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchlog.operators.ratings import RatingParams
-from matchlog.plans import breakdowns, cleaning, incremental, outputs, ratings
+from matchlog.plans import breakdowns, cleaning, forecasts, incremental, outputs, ratings
 from matchlog.plans.incremental import landing_batches, update_ratings, upsert_clean
 from matchlog.sources.store import CommittedTable
 from matchlog.sources.tables import read_table
@@ -86,11 +87,20 @@ def test_streaming_jobs_equal_batch(spark, tables_small):
          ["team_id"])
     same(streaming.streaming_elo_ratings(spark, tables_small, fresh_dir()), ratings.elo_ratings(spark, tables_small),
          ["row_id"])
-    from matchlog.plans import forecasts
     same(streaming.streaming_forecast_latest(spark, tables_small, fresh_dir()), forecasts.latest(spark, tables_small),
          ["row_id", "model"])
 
 
+@pytest.mark.parametrize("job, table, name, full, keys", [
+    (streaming.streaming_team_kpis, "match_rows", "team_totals", breakdowns.overall_kpis, ["team_id"]),
+])
+def test_many_files_are_streamed_in_few_batches(spark, tables_small, job, table, name, full, keys):
+    tables, out = fresh_dir(), fresh_dir()
+    read_table(spark, tables_small, table).repartition(10).write.parquet(f"{tables}/{table}.parquet")
+    same(job(spark, tables, out), full(spark, tables), keys)
+    assert 1 < len(CommittedTable(spark, f"{out}/{name}")._commits()) <= 4
+
+
 def test_forecast_merge_is_idempotent(spark, tables_small):
     out = f"{fresh_dir()}/latest"
     first = incremental.forecast_latest(spark, tables_small, out)
