@@ -93,6 +93,7 @@ def test_streaming_jobs_equal_batch(spark, tables_small):
 
 @pytest.mark.parametrize("job, table, name, full, keys", [
     (streaming.streaming_team_kpis, "match_rows", "team_totals", breakdowns.overall_kpis, ["team_id"]),
+    (streaming.streaming_forecast_latest, "forecasts", "latest_forecasts", forecasts.latest, ["row_id", "model"]),
 ])
 def test_many_files_are_streamed_in_few_batches(spark, tables_small, job, table, name, full, keys):
     tables, out = fresh_dir(), fresh_dir()
