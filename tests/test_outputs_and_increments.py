@@ -92,6 +92,7 @@ def test_streaming_jobs_equal_batch(spark, tables_small):
 
 
 @pytest.mark.parametrize("job, table, name, full, keys", [
+    (streaming.streaming_elo_ratings, "match_rows", "rated_matches", ratings.elo_ratings, ["row_id"]),
     (streaming.streaming_team_kpis, "match_rows", "team_totals", breakdowns.overall_kpis, ["team_id"]),
     (streaming.streaming_forecast_latest, "forecasts", "latest_forecasts", forecasts.latest, ["row_id", "model"]),
 ])
