@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,6 +194,22 @@ def test_a_batch_for_one_team_writes_only_its_bucket(spark):
     assert set(again.inputFiles()) == after
 
 
+def test_a_stored_batch_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: set(disk.getAllFiles().mkString("\n").split("\n"))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    known, before = files(), spark.conf.get(setting)
+    table = CommittedTable(spark, f"{fresh_dir()}/rated")
+    table.replace_buckets(0, spark.range(1000).repartition(3, "id"), "id", list(range(32)))
+    # The first write's files go in the background; those of reading back the list of buckets are tiny.
+    deadline = time.time() + 10
+    left = lambda: sum(os.path.getsize(f) for f in files() - known if f.endswith(".data") and os.path.exists(f))
+    while left() > 2000 and time.time() < deadline:
+        time.sleep(0.2)
+    assert left() <= 2000 and spark.conf.get(setting) == before
+    assert table.current().count() == 1000
+
+
 def test_report_job_with_ratings_off(spark):
     files = spark.createDataFrame([(1, 10, GOOD)], "file_id bigint, team_id bigint, content string")
     paths = outputs.run_report_job(files, fresh_dir(), outputs.JobOptions(use_elo=False))
@@ -213,8 +231,6 @@ def test_streaming_restart_on_same_checkpoint_changes_nothing(spark, tables_smal
 
 
 def test_empty_summaries_are_not_written(spark):
-    import os
-
     full = spark.createDataFrame([(1, "x")], "team_id bigint, map string")
     empty = full.limit(0)
     folder = fresh_dir()
