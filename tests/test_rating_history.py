@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from matchlog.operators import rating_history
 from matchlog.plans import ratings
 from matchlog.plans.common import clean_lines
 from tests.brute_force import walk
@@ -49,3 +50,9 @@ def test_seeding_equals_a_search_through_the_log(spark, tables_small):
     assert len(found) == len(expected)
     for r in found:
         assert (r["team_rating"], r["opponent_rating"]) == pytest.approx(expected[r["team_id"], r["tournament_no"], r["opponent"] or "(none)"], abs=1e-9)
+
+
+def test_walks_over_few_days_equal_those_over_many(spark, tables_small):
+    clean = clean_lines(spark, tables_small, COLUMNS)
+    found = [rating_history.ratings_as_known(clean, span=span).toPandas().sort_values(["team_id", "known_on"], ignore_index=True) for span in (7, 4000)]
+    pd.testing.assert_frame_equal(*found, check_exact=False, rtol=1e-12)
