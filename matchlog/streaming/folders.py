@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ class FolderTable:
         if not self.rows.committed(batch_id):
             self.rows.commit(batch_id, csv_text.bind_by_name(lines), append=True)
 
+    @contextmanager
+    def _listed_in_few_tasks(self):
+        """Let Spark list many folders in a few tasks; by default it starts one per folder, which takes far longer than listing it."""
+        name, tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * self.spark.sparkContext.defaultParallelism
+        before = self.spark.conf.get(name)
+        self.spark.conf.set(name, str(tasks))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(name, before)
+
     def load_new(self, folder: str, files_per_batch: int = 100_000) -> DataFrame | None:
         """Load the files under ``folder`` that no earlier run has loaded; returns all rows, or None before the first file.
 
@@ -43,6 +56,11 @@ class FolderTable:
         ``team_id=7/file_id=12.csv``; other files are passed over. A file is
         known by its path: one that changes later isn't read again.
         """
+        with self._listed_in_few_tasks():
+            self._load(folder, files_per_batch)
+        return self.rows.current()
+
+    def _load(self, folder: str, files_per_batch: int) -> None:
         name = F.col("_metadata.file_path")
         number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("bigint")
         stream = (self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
@@ -50,4 +68,3 @@ class FolderTable:
         files = stream.select(number(FILE_IN_PATH).alias("file_id"), number(TEAM_IN_PATH).alias("team_id"), F.col("value").alias("content"))
         named = files.filter("file_id is not null and team_id is not null")
         run_available(named.writeStream.foreachBatch(self._publish), f"{self.path}/progress")
-        return self.rows.current()

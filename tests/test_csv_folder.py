@@ -7,6 +7,7 @@ import pytest
 from matchlog.plans import files
 from matchlog.sources.store import CommittedTable
 from matchlog.sources.tables import read_table
+from matchlog.streaming import folders
 from matchlog.streaming.folders import FolderTable
 from tests.conftest import assert_same_rows
 
@@ -47,3 +48,13 @@ def test_any_deliveries_and_a_stop_midway_load_each_file_once(spark, tables_smal
     bad = {r["file_id"] for r in files.schema_check(spark, tables_small).filter("not ok").collect()}
     assert loaded.rejected.current().count() == len(rejected) and set(rejected) == bad | {2} and rejected[2].startswith("missing: tournament_no")
     assert loaded.load_new(str(folder)).count() == rows.count()
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "files").mkdir()
+    write([{"team_id": i, "file_id": i, "content": "date\n"} for i in range(3)], tmp_path / "files")
+    name, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before, run = spark.conf.get(name), folders.run_available
+    monkeypatch.setattr(folders, "run_available", lambda *args: (seen.append(int(spark.conf.get(name))), run(*args)))
+    FolderTable(spark, str(tmp_path / "table")).load_new(str(tmp_path / "files"))
+    assert seen == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(name) == before
