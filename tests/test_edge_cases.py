@@ -135,3 +135,12 @@ def test_rerun_replaces_the_stored_match_table(spark, tables_small):
         outputs.matches_table_write(spark, tables_small, out)
     stored = CommittedTable(spark, out).current()
     assert stored.count() == read_table(spark, tables_small, "match_rows").select("row_id").distinct().count()
+
+
+def test_lines_without_copies_are_not_shuffled(spark, tmp_path):
+    from matchlog.sources.tables import match_lines
+
+    ids = [5, 3, None, 9, 1, 7, 3, None, 2, 8]
+    spark.createDataFrame([(i, "a") for i in ids], "row_id bigint, opponent string").coalesce(1).write.parquet(str(tmp_path / "match_rows.parquet"))
+    found = [r["row_id"] for r in match_lines(spark, str(tmp_path), ["opponent"]).collect()]
+    assert found[:6] == [5, 9, 1, 7, 2, 8] and set(found[6:]) == {3, None} and len(found) == 8
