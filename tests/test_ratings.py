@@ -239,3 +239,16 @@ def test_sweep_in_blocks_of_parameter_sets_equals_one_walk(spark, tables_small):
     whole = log_scores(lines, params).toPandas()
     assert len(whole)
     assert_same_rows(log_scores(lines, params, sets_per_walk=25).toPandas(), whole, ["team_id", "param_id"])
+
+
+def test_only_long_logs_are_cut(spark, tmp_path):
+    from matchlog.operators.long_logs import rate_with_long_logs
+
+    lengths = {1: 9, 2: 3, None: 8}
+    rows = [(i + 100 * (team or 0), team, i, "X", "H", "W") for team, n in lengths.items() for i in range(n)]
+    clean = spark.createDataFrame(rows, "row_id bigint, team_id bigint, game_no bigint, opponent string, home_or_away string, result string").selectExpr(
+        "*", "cast(null as timestamp_ntz) as date", "1L as tournament_no")
+    rated = rate_with_long_logs(clean, str(tmp_path), max_log_rows=4).toPandas()
+    assert sorted(rated["seq"]) == sorted(seq for n in lengths.values() for seq in range(1, n + 1))
+    cut = spark.read.parquet(str(next(tmp_path.glob("rounds-*")) / "rows"))
+    assert {r["team_id"] for r in cut.select("team_id").distinct().collect()} == {1, None}
