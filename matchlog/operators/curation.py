@@ -70,11 +70,11 @@ def repeated_uploads(lines: DataFrame, keys: Sequence[str] = ("team_id",)) -> Da
 
     Rows repeat each other if all required columns and ``notes`` are equal,
     null only equalling null. The one that landed first is kept, then the
-    smallest ``row_id``. Contents are compared by their SHA-256, so that wide
-    text isn't shuffled.
+    smallest ``row_id``. Contents are compared by their SHA-256, in binary form,
+    so that wide text isn't shuffled.
     """
     keys = list(keys)
-    content = F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS, "notes")), 256)
+    content = F.unhex(F.sha2(F.to_json(F.struct(*REQUIRED_COLUMNS, "notes")), 256))
     rows = lines.select("row_id", *keys, "loaded_at", content.alias("_content")).distinct()
     kept = (rows.groupBy(*keys, "_content").agg(F.min(F.struct("loaded_at", "row_id"))["row_id"].alias("kept_row_id"), F.count("*").alias("_n"))
             .filter("_n > 1"))

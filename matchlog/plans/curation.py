@@ -8,7 +8,7 @@ from matchlog.operators import curation
 from matchlog.operators.long_logs import rate_with_long_logs
 from matchlog.plans.common import CLEAN_LOG_SQL, MAX_LOG_ROWS, clean_lines, sql_date, sql_strip
 from matchlog.schema import REQUIRED_COLUMNS
-from matchlog.session import materialize, run_dir
+from matchlog.session import keep, run_dir
 from matchlog.sources.store import CommittedTable
 from matchlog.sources.tables import match_lines, read_table
 
@@ -53,7 +53,7 @@ def curated_match_log_job(spark: SparkSession, tables_dir: str, out: str | None
     log = clean_lines(spark, tables_dir, ["row_id", "team_id", "tournament_no", "game_no", "opponent", "home_or_away", "result"])
     log = (log.join(repeats, "row_id", "left_anti").join(dates, "row_id").join(names, "opponent", "left")
            .drop("opponent").withColumnRenamed("opponent_name", "opponent"))
-    rated = rate_with_long_logs(materialize(log), lambda: run_dir(spark, "long_logs"), max_log_rows=MAX_LOG_ROWS)
+    rated = rate_with_long_logs(keep(log, "curated-log"), lambda: run_dir(spark, "long_logs"), max_log_rows=MAX_LOG_ROWS)
     matches = CommittedTable(spark, f"{out}/matches")
     return matches.commit(matches.next_batch(), rated.select(*CURATED_COLUMNS))
 
