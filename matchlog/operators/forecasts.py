@@ -48,17 +48,21 @@ def merge_latest_state(stored: DataFrame | None, incoming: DataFrame) -> DataFra
 
     A later issued_at (then a larger forecast_id) replaces the stored value;
     revisions count distinct forecast_ids over everything merged so far.
+    ``stored`` has one row per match and model already, so it is joined with
+    the new messages' state and not aggregated again.
     """
     fresh = latest_state(incoming)
     if stored is None:
         return fresh
-    both = stored.select(*fresh.columns).unionByName(fresh)
-    agg = both.groupBy("row_id", "model").agg(
-        F.max(F.struct("issued_at", "forecast_id", "p_win")).alias("_best"),
-        F.array_distinct(F.flatten(F.collect_list("seen_ids"))).alias("seen_ids"),
-    )
-    return agg.select("row_id", "model", "_best.forecast_id", "_best.p_win", "_best.issued_at",
-                      F.size("seen_ids").cast("bigint").alias("revisions"), "seen_ids")
+    same = F.col("old.row_id").eqNullSafe(F.col("new.row_id")) & F.col("old.model").eqNullSafe(F.col("new.model"))
+    either = lambda c: F.coalesce(f"old.{c}", f"new.{c}").alias(c)
+    value = lambda side: F.struct(*[f"{side}.{c}" for c in ("issued_at", "forecast_id", "p_win")])
+    seen = lambda side: F.coalesce(f"{side}.seen_ids", F.array().cast("array<bigint>"))
+    both = stored.alias("old").join(fresh.alias("new"), same, "full").select(
+        either("row_id"), either("model"), F.greatest(value("old"), value("new")).alias("_best"),
+        F.array_union(seen("old"), seen("new")).alias("seen_ids"))
+    return both.select("row_id", "model", "_best.forecast_id", "_best.p_win", "_best.issued_at",
+                       F.size("seen_ids").cast("bigint").alias("revisions"), "seen_ids")
 
 
 def clipped_probabilities(latest: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from matchlog.operators.forecasts import latest_state, merge_latest_state
 from matchlog.operators.ratings import RatingParams
 from matchlog.plans import breakdowns, cleaning, forecasts, incremental, outputs, ratings
 from matchlog.plans.incremental import landing_batches, update_ratings, upsert_clean
@@ -105,6 +107,20 @@ def test_many_files_are_streamed_in_few_batches(spark, tables_small, job, table,
     assert 1 < len(CommittedTable(spark, f"{out}/{name}")._commits()) <= 4
 
 
+def test_forecast_merge_aggregates_only_new_messages(spark):
+    # Made-up messages, some without a match or model, resent or out of order.
+    schema = "row_id bigint, model string, forecast_id bigint, p_win double, issued_at timestamp"
+    at = [datetime(2024, 1, day) for day in range(1, 5)]
+    old = [(1, "m", 1, 0.1, at[2]), (1, "m", 2, None, at[1]), (2, "m", 3, float("nan"), at[0]), (None, "m", 4, 0.4, at[0]), (5, None, 5, 0.5, at[0])]
+    new = [(1, "m", 1, 0.1, at[2]), (1, "m", 6, 0.6, at[0]), (2, "m", 7, 0.7, at[0]), (None, "m", 8, 0.8, at[3]), (5, None, 5, 0.5, at[0]), (9, "m", 9, 0.9, at[0])]
+    stored = latest_state(spark.createDataFrame(old, schema))
+    table = spark.createDataFrame(stored.collect(), stored.schema)
+    merged = merge_latest_state(table, spark.createDataFrame(new, schema))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
+    found = {(r["row_id"], r["model"]): (r["forecast_id"], r["revisions"], sorted(r["seen_ids"])) for r in merged.collect()}
+    assert found == {(1, "m"): (1, 3, [1, 2, 6]), (2, "m"): (7, 2, [3, 7]), (None, "m"): (8, 2, [4, 8]), (5, None): (5, 1, [5]), (9, "m"): (9, 1, [9])}
+
+
 def test_forecast_merge_is_idempotent(spark, tables_small):
     out = f"{fresh_dir()}/latest"
     first = incremental.forecast_latest(spark, tables_small, out)
