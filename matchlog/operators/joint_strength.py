@@ -54,6 +54,15 @@ def _entities(meetings: DataFrame) -> DataFrame:
     return teams.unionByName(opponents).withColumn("entity", F.monotonically_increasing_id())
 
 
+def _joined(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the ``values`` of their entity, always by a shuffle.
+
+    Every step joins new values. Broadcasts would send each of them through
+    the driver, which adds up to many times the table.
+    """
+    return rows.join(values.hint("shuffle_hash"), key)
+
+
 class _Equations:
     """The equations at given ratings: what is left over of each, and how they change."""
 
@@ -62,10 +71,10 @@ class _Equations:
         p = expected_score(F.col("team_above") + F.col("offset"), F.col("other_above"))
         beyond, slope = F.col("wins") - F.col("n") * p, F.col("n") * p * (1 - p) * _SLOPE
         side = lambda a, b, sign: F.struct(F.col(a).alias("entity"), F.col(b).alias("met"), (sign * beyond).alias("beyond"), slope.alias("slope"))
-        both = edges.join(team, "team").join(other, "other").select(F.inline(F.array(side("team", "other", 1), side("other", "team", -1))))
+        both = _joined(_joined(edges, team, "team"), other, "other").select(F.inline(F.array(side("team", "other", 1), side("other", "team", -1))))
         self.links = keep(both, "joint-links")
         sums = self.links.groupBy("entity").agg(F.sum("beyond").alias("beyond"), F.sum("slope").alias("slope"))
-        self.state = keep(ratings.join(sums, "entity").select(
+        self.state = keep(_joined(ratings, sums, "entity").select(
             "entity", "above", (F.col("beyond") - F.col("above") / params.pull).alias("rest"), (F.col("slope") + 1 / params.pull).alias("diagonal")), "joint-state")
         self.rest = math.sqrt(self.state.agg(F.sum(F.col("rest") * F.col("rest"))).first()[0] or 0.0)
 
@@ -78,8 +87,8 @@ class _Equations:
         now = self.state.select("entity", "diagonal", "rest", (F.col("rest") / F.col("diagonal")).alias("u"), zero.alias("p"), zero.alias("s"), zero.alias("step"))
         last, rate = None, None
         for _ in range(_MOST_STEPS):
-            pulled = (self.links.join(now.select(F.col("entity").alias("met"), "u"), "met").groupBy("entity").agg(F.sum(F.col("slope") * F.col("u")).alias("pulled")))
-            now = keep(now.join(pulled, "entity").withColumn("w", F.col("diagonal") * F.col("u") - F.col("pulled")).drop("pulled"), "joint-direction")
+            pulled = _joined(self.links, now.select(F.col("entity").alias("met"), "u"), "met").groupBy("entity").agg(F.sum(F.col("slope") * F.col("u")).alias("pulled"))
+            now = keep(_joined(now, pulled, "entity").withColumn("w", F.col("diagonal") * F.col("u") - F.col("pulled")).drop("pulled"), "joint-direction")
             dot = lambda a, b: F.sum(F.col(a) * F.col(b))
             left, fall, bend = now.agg(dot("rest", "rest"), dot("rest", "u"), dot("w", "u")).first()
             if math.sqrt(left) <= enough:
@@ -110,7 +119,7 @@ def joint_ratings(matches: DataFrame, params: JointParams = JointParams()) -> Da
     while now.rest > enough:
         step, share = now.newton_step(max(0.01 * now.rest, 0.2 * enough)), 1.0
         while True:
-            moved = now.state.join(step, "entity").select("entity", (F.col("above") + share * F.col("step")).alias("above"))
+            moved = _joined(now.state, step, "entity").select("entity", (F.col("above") + share * F.col("step")).alias("above"))
             after = _Equations(edges, moved, params)
             if after.rest <= (1 - 0.1 * share) * now.rest:
                 break

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from matchlog.operators import joint_strength
 from matchlog.operators.joint_strength import JointParams, joint_ratings
 
 
@@ -44,3 +45,17 @@ def test_ratings_equal_the_direct_solution(spark, much):
 
 def test_no_matches_give_no_ratings(spark):
     assert joint_ratings(spark.createDataFrame([], "team_id bigint, opponent string, home_or_away string, result string, n bigint")).count() == 0
+
+
+def test_steps_send_no_table_through_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, name, keep=joint_strength.keep):
+        plans.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    monkeypatch.setattr(joint_strength, "keep", noted)
+    rows = [(1, "a", "H", "W", 3), (1, "b", "A", "L", 2), (2, "a", None, "L", 1)]
+    assert joint_ratings(spark.createDataFrame(rows, "team_id bigint, opponent string, home_or_away string, result string, n bigint")).count() == 4
+    steps = [p for name in ("joint-links", "joint-state", "joint-direction") for p in plans[name]]
+    assert all("Join" in p and "Broadcast" not in p for p in steps)
