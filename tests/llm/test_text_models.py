@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,16 @@ def test_word_model_sums_to_one(spark):
         assert math.isclose(first.sum() + got[0], 1, abs_tol=1e-6)
 
 
+def test_word_model_adds_scores_by_ranges_of_texts(spark):
+    """Each of 5 buckets adds to all of 20,000 texts of two files, but makes few rows."""
+    rows = np.concatenate([np.arange(10_000), (1 << 33) + np.arange(10_000)])
+    parts = pa.Table.from_batches([language_model.sums_by_range(np.repeat(rows, 2), np.ones(40_000), np.full(40_000, -0.5), np.full(40_000, k)) for k in range(5)])
+    assert parts.num_rows == 5 * 4
+    got = language_model.add_ranges(spark.createDataFrame(parts)).toPandas().sort_values("row")
+    assert got["row"].tolist() == rows.tolist()
+    assert {tuple(r) for r in got[["known", "base", "more"]].to_numpy()} == {(10, -5, 20)}
+
+
 def mixed(pairs, weights):
     """Expectation-maximisation over (context, first estimate, second estimate) of every event, one weight per context."""
     for _ in range(40):
